@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewhouse.plans import activity, business_facts, dimensions, insights, user_facts
+from reviewhouse.plans import activity, business_facts, dimensions, insights, keyphrases, user_facts
 from reviewhouse.plans import warehouse
 from reviewhouse.sources.raw import read_raw
 
@@ -238,3 +238,31 @@ def keyword_sidecar_violations(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.keyword_sidecar_violations(
         _raw(spark, folder, "review_keywords"), _raw(spark, folder, "raw_review")
     )
+
+
+# --- review texts and keyphrases ------------------------------------------------------------
+
+def keyphrase_gate(spark: SparkSession, folder: str) -> DataFrame:
+    return keyphrases.keyphrase_gate(_raw(spark, folder, "review_text"))
+
+
+def first_n_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return keyphrases.first_n_reviews(_raw(spark, folder, "review_text"))
+
+
+def review_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return keyphrases.review_token_counts(_raw(spark, folder, "review_text"))
+
+
+def review_token_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return keyphrases.review_token_pairs(_raw(spark, folder, "review_text"))
+
+
+def keyphrase_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return keyphrases.keyphrase_rank(_raw(spark, folder, "review_text"))
+
+
+def business_facts_from_text(spark: SparkSession, folder: str) -> DataFrame:
+    sidecar = keyphrases.extract_keyphrases(_raw(spark, folder, "review_text"))
+    attached = business_facts.review_keywords_attached(_reviews(spark, folder), sidecar)
+    return business_facts.business_facts(attached, _location(spark, folder))

@@ -26,6 +26,11 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.ui.enabled": "false",
 }
 
+# Settings that only take effect when the session starts its own JVM.
+LAUNCH_CONF: dict[str, str] = {
+    "spark.driver.memory": "8g",
+}
+
 
 def build_session(
     app_name: str = "reviewhouse",
@@ -37,7 +42,8 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    conf = dict(RECOMMENDED_CONF)
+    conf = dict(LAUNCH_CONF)
+    conf.update(RECOMMENDED_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
