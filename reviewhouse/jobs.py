@@ -8,11 +8,19 @@ to write (round trips, loads, merges and streams).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reviewhouse.operators.contracts import conform
 from reviewhouse.plans import activity, business_facts, dimensions, insights, keyphrases, user_facts
 from reviewhouse.plans import warehouse
+from reviewhouse.schemas import REVIEW_KEYWORDS, REVIEWS
+from reviewhouse.session import new_work_dir
+from reviewhouse.sources import files, jdbc
 from reviewhouse.sources.raw import read_raw
+from reviewhouse.sources.store import TableStore
 
 
 def _raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -266,3 +274,64 @@ def business_facts_from_text(spark: SparkSession, folder: str) -> DataFrame:
     sidecar = keyphrases.extract_keyphrases(_raw(spark, folder, "review_text"))
     attached = business_facts.review_keywords_attached(_reviews(spark, folder), sidecar)
     return business_facts.business_facts(attached, _location(spark, folder))
+
+
+# --- sources, sinks and loads -----------------------------------------------------------------
+
+def tip_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw tips written as CSV with a header and read back by header name."""
+    path = new_work_dir(spark, "tips-csv")
+    raw = _raw(spark, folder, "raw_tip")
+    # Written with the columns in a different order than read, to show the
+    # reader goes by header names.
+    files.write_csv(raw.select("text", "date", "compliment_count", "business_id", "user_id"), path)
+    return files.read_csv(spark, path, activity.RAW_TIP_COLUMNS)
+
+
+def keyword_sidecar_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyphrase sidecar written as JSON Lines and as JSON arrays, read back."""
+    sidecar = _raw(spark, folder, "review_keywords")
+    base = new_work_dir(spark, "sidecar")
+    files.write_json_lines(sidecar, f"{base}/lines")
+    files.write_json_array(sidecar, f"{base}/array")
+    lines = files.read_json_any(spark, f"{base}/lines", REVIEW_KEYWORDS)
+    arrays = files.read_json_any(spark, f"{base}/array", REVIEW_KEYWORDS)
+    return lines.select(F.lit("lines").alias("layout"), "review_id", "keywords").unionByName(
+        arrays.select(F.lit("array").alias("layout"), "review_id", "keywords")
+    )
+
+
+def review_jdbc_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """The reviews table appended to a database and read back in parallel slices.
+
+    Uses an in-memory Derby database inside the job's own JVM, so no server
+    or port is involved; on a cluster point ``url`` at a real database.
+    """
+    reviews = conform(_reviews(spark, folder), REVIEWS)
+    url = f"jdbc:derby:memory:reviews_{uuid.uuid4().hex[:12]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    jdbc.append_table(reviews, url, "reviews", props)
+    years = reviews.agg(F.min(F.year("date")).alias("lo"), F.max(F.year("date")).alias("hi")).first()
+    slices = ['"date" IS NULL']
+    if years["lo"] is not None:
+        for year in range(years["lo"], years["hi"] + 1):
+            slices.append(
+                f'"date" >= TIMESTAMP(\'{year}-01-01 00:00:00\') AND "date" < TIMESTAMP(\'{year + 1}-01-01 00:00:00\')'
+            )
+    back = jdbc.read_table(spark, url, "reviews", props, predicates=slices)
+    return conform(back, REVIEWS)
+
+
+def keyphrase_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyphrases of every review text, written as the JSON Lines sidecar and read back."""
+    sidecar = keyphrases.extract_keyphrases(_raw(spark, folder, "review_text"))
+    path = new_work_dir(spark, "keyphrases")
+    files.write_json_lines(sidecar, path)
+    return files.read_json_lines(spark, path, REVIEW_KEYWORDS)
+
+
+def warehouse_load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The full warehouse load into a fresh store, as its per-table row report."""
+    store = TableStore(spark, new_work_dir(spark, "warehouse"))
+    report, _ = warehouse.load_warehouse(warehouse.RawInputs.from_folder(spark, folder), store)
+    return report

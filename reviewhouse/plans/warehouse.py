@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewhouse.operators.contracts import key_violations, orphans
+from reviewhouse.operators.contracts import conform, key_violations, orphans
 from reviewhouse.plans import activity, business_facts, dimensions, user_facts
 from reviewhouse.plans.activity import DAILY_CHECKINS_SQL, REVIEW_EXTRACT_SQL
 from reviewhouse.plans.business_facts import BUSINESS_FACTS_SQL
@@ -26,6 +26,7 @@ from reviewhouse.plans.dimensions import (
 from reviewhouse.plans.user_facts import USERS_FACTS_SQL, _KEPT_TIPS_SQL
 from reviewhouse.schemas import FOREIGN_KEYS, PRIMARY_KEYS, TABLE_SCHEMAS
 from reviewhouse.sources.raw import read_raw
+from reviewhouse.sources.store import TableStore
 
 
 @dataclass
@@ -98,6 +99,60 @@ def table_orphans(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+LOAD_ORDER = list(TABLE_SCHEMAS)
+VIOLATIONS_TABLE = "load_violations"
+VIOLATIONS_DDL = "table_name string, check_name string, column_name string, key_value array<string>, rows bigint"
+
+
+def _table_checks(name: str, staged: DataFrame, store: TableStore) -> DataFrame:
+    """Key and reference violations of one staged table, in one report shape."""
+    keys = key_violations(staged, name, PRIMARY_KEYS[name]).select(
+        "table_name",
+        F.lit("primary_key").alias("check_name"),
+        F.lit(",".join(PRIMARY_KEYS[name])).alias("column_name"),
+        "key_value",
+        F.col("occurrences").alias("rows"),
+    )
+    parts = [keys]
+    for child, col, parent, parent_col in FOREIGN_KEYS:
+        if child == name:
+            refs = orphans(staged, child, col, store.read(parent), parent_col).select(
+                "table_name",
+                F.lit("foreign_key").alias("check_name"),
+                "column_name",
+                F.array("key_value").alias("key_value"),
+                "rows",
+            )
+            parts.append(refs)
+    return reduce(DataFrame.unionByName, parts)
+
+
+def load_warehouse(raw: RawInputs, store: TableStore) -> tuple[DataFrame, DataFrame]:
+    """Build and write all eight tables; return the load report and violations.
+
+    All eight targets are reset first, so a rerun after a stop starts from
+    empty tables and ends exactly like one clean run.  Each table is
+    conformed to its declared schema, staged, checked (primary key, and
+    references to the parents written before it) and only then committed;
+    violations are recorded in ``load_violations``, not raised.  Parents are
+    written before children.  The report counts the rows stored per table.
+    """
+    spark = raw.business.sparkSession
+    for name in LOAD_ORDER:
+        store.overwrite(name, spark.createDataFrame([], TABLE_SCHEMAS[name]))
+    store.overwrite(VIOLATIONS_TABLE, spark.createDataFrame([], VIOLATIONS_DDL))
+    tables = build_tables(raw, loadable=True)
+    written: dict[str, int] = {}
+    for name in LOAD_ORDER:
+        staged = store.stage(name, conform(tables[name], TABLE_SCHEMAS[name]))
+        store.append(VIOLATIONS_TABLE, _table_checks(name, store.staged_rows(staged), store), token=name)
+        written[name] = store.commit(staged)
+    report = spark.createDataFrame(
+        [(name, written[name]) for name in LOAD_ORDER], "table_name string, rows_written bigint"
+    )
+    return report, store.read(VIOLATIONS_TABLE)
+
+
 def keyword_sidecar_violations(review_keywords: DataFrame, raw_review: DataFrame) -> DataFrame:
     """Sidecar review ids listed more than once, or naming no known review."""
     counted = review_keywords.groupBy("review_id").agg(F.count(F.lit(1)).alias("sidecar_rows"))
