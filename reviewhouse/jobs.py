@@ -332,6 +332,6 @@ def keyphrase_extraction(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_load_report(spark: SparkSession, folder: str) -> DataFrame:
     """The full warehouse load into a fresh store, as its per-table row report."""
-    store = TableStore(spark, new_work_dir(spark, "warehouse"))
+    store = TableStore(spark, new_work_dir(spark, "warehouse"), fresh=True)
     report, _ = warehouse.load_warehouse(warehouse.RawInputs.from_folder(spark, folder), store)
     return report

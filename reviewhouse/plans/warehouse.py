@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewhouse.operators.contracts import conform, key_violations, orphans
 from reviewhouse.plans import activity, business_facts, dimensions, user_facts
@@ -101,7 +102,13 @@ def table_orphans(tables: dict[str, DataFrame]) -> DataFrame:
 
 LOAD_ORDER = list(TABLE_SCHEMAS)
 VIOLATIONS_TABLE = "load_violations"
-VIOLATIONS_DDL = "table_name string, check_name string, column_name string, key_value array<string>, rows bigint"
+VIOLATIONS_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("check_name", T.StringType()),
+    T.StructField("column_name", T.StringType()),
+    T.StructField("key_value", T.ArrayType(T.StringType())),
+    T.StructField("rows", T.LongType()),
+])
 
 
 def _table_checks(name: str, staged: DataFrame, store: TableStore) -> DataFrame:
@@ -138,9 +145,7 @@ def load_warehouse(raw: RawInputs, store: TableStore) -> tuple[DataFrame, DataFr
     written before children.  The report counts the rows stored per table.
     """
     spark = raw.business.sparkSession
-    for name in LOAD_ORDER:
-        store.overwrite(name, spark.createDataFrame([], TABLE_SCHEMAS[name]))
-    store.overwrite(VIOLATIONS_TABLE, spark.createDataFrame([], VIOLATIONS_DDL))
+    store.reset({**TABLE_SCHEMAS, VIOLATIONS_TABLE: VIOLATIONS_SCHEMA})
     tables = build_tables(raw, loadable=True)
     written: dict[str, int] = {}
     for name in LOAD_ORDER:

@@ -29,6 +29,9 @@ RECOMMENDED_CONF: dict[str, str] = {
 # Settings that only take effect when the session starts its own JVM.
 LAUNCH_CONF: dict[str, str] = {
     "spark.driver.memory": "8g",
+    # Per-document plans (keyphrases) pipeline many aggregates and joins in
+    # one task; small pages keep each operator's first allocation small.
+    "spark.buffer.pageSize": "2m",
 }
 
 

@@ -1,18 +1,20 @@
 """A folder of versioned Parquet tables, replaced and appended by commit.
 
-Each write goes to a folder of its own, and the table only changes when a
-small commit record naming that folder is written afterwards.  Readers use
-the committed folders only, so
+Each write goes to a data folder of its own, and a table only changes when
+a small commit record naming that folder is added to the store's log.
+Readers use committed folders only, so
 
 * a job that stops half-way leaves the previous contents in place, and a
   rerun simply commits a complete new version ("replace" never deletes);
-* an append can carry a token (a batch id), and an append whose token is
-  already committed is skipped, which makes replays exactly-once;
+* a write can carry a token (a batch id); a token already applied since the
+  table was last reset is skipped, which makes replays exactly-once;
 * nothing is ever removed, so a path handed to the store is never emptied.
 
-Commit records are tiny JSON files written through Spark, so the store
-works on any file system Spark can write to.  Writing a record uses
-``errorifexists``, so two writers cannot commit the same version.
+The log is one folder of tiny JSON records written through Spark, so the
+store works on any file system Spark can write to.  Each record is written
+with ``errorifexists`` under its version number, so two writers cannot
+commit the same version.  Several tables can be committed in one record
+(a reset of the whole warehouse is a single commit).
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from pyspark.sql import types as T
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
+    T.StructField("table", T.StringType()),
     T.StructField("mode", T.StringType()),
     T.StructField("folder", T.StringType()),
     T.StructField("token", T.StringType()),
@@ -39,8 +42,9 @@ COMMIT_SCHEMA = T.StructType([
 @dataclass(frozen=True)
 class Commit:
     version: int
+    table: str
     mode: str
-    folder: str
+    folder: str | None
     token: str | None
     rows: int
     schema: str
@@ -58,23 +62,33 @@ class Staged:
 class TableStore:
     """Versioned tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
+        """``fresh`` says the root was just made for this store, so no log exists yet."""
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def _table(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        # The log as this store last read or wrote it.  The store is the
+        # only writer of its tables within a run; a second writer racing for
+        # the same version fails on the commit record instead.
+        self._log: list[Commit] | None = [] if fresh else None
+
+    def _log_path(self) -> str:
+        return f"{self.root}/_log"
+
+    def log(self, refresh: bool = False) -> list[Commit]:
+        """Every commit record of the store, oldest first (one small read)."""
+        if self._log is None or refresh:
+            try:
+                rows = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self._log_path()}/*").collect()
+            except AnalysisException:
+                rows = []
+            self._log = sorted((Commit(**r.asDict()) for r in rows), key=lambda c: c.version)
+        return list(self._log)
 
     def commits(self, name: str) -> list[Commit]:
-        """All commit records of a table, oldest first (a small driver read)."""
-        try:
-            rows = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self._table(name)}/_commits/*").collect()
-        except AnalysisException:
-            return []
-        found = [Commit(r.version, r.mode, r.folder, r.token, r.rows, r.schema) for r in rows]
-        return sorted(found, key=lambda c: c.version)
-
-    def _live(self, commits: list[Commit]) -> list[Commit]:
+        return [c for c in self.log() if c.table == name]
+
+    @staticmethod
+    def _live(commits: list[Commit]) -> list[Commit]:
         """Commits that make up the current contents: the last overwrite on."""
         start = 0
         for i, c in enumerate(commits):
@@ -82,7 +96,8 @@ class TableStore:
                 start = i
         return commits[start:]
 
-    def _since_reset(self, commits: list[Commit]) -> list[Commit]:
+    @staticmethod
+    def _since_reset(commits: list[Commit]) -> list[Commit]:
         """Commits since the table was last replaced without a token."""
         start = 0
         for i, c in enumerate(commits):
@@ -107,12 +122,12 @@ class TableStore:
         if not live:
             raise KeyError(f"table {name} has no committed contents under {self.root}")
         schema = T.StructType.fromJson(json.loads(live[-1].schema))
-        folders = [f"{self._table(name)}/{c.folder}" for c in live if c.rows > 0]
+        folders = [f"{self.root}/{name}/{c.folder}" for c in live if c.folder and c.rows > 0]
         if not folders:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def stage(self, name: str, df: DataFrame) -> "Staged":
+    def stage(self, name: str, df: DataFrame) -> Staged:
         """Write ``df`` into a new, not yet committed folder of the table.
 
         Readers do not see staged rows until ``commit`` is called, so the
@@ -120,25 +135,30 @@ class TableStore:
         """
         folder = f"data-{uuid.uuid4().hex}"
         observed = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        path = f"{self._table(name)}/{folder}"
+        path = f"{self.root}/{name}/{folder}"
         df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
         return Staged(name, folder, path, int(observed.get["rows"]), df.schema)
 
-    def staged_rows(self, staged: "Staged") -> DataFrame:
+    def staged_rows(self, staged: Staged) -> DataFrame:
         return self.spark.read.schema(staged.schema).parquet(staged.path)
 
-    def commit(self, staged: "Staged", mode: str = "overwrite", token: str | None = None) -> int:
-        """Publish a staged folder as the table's new contents (or an append)."""
-        commits = self.commits(staged.name)
-        version = (commits[-1].version + 1) if commits else 0
-        record = [(version, mode, staged.folder, token, staged.rows, staged.schema.json())]
-        self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").json(
-            f"{self._table(staged.name)}/_commits/{version:012d}"
+    def _append_log(self, entries: list[tuple]) -> None:
+        log = self.log()
+        version = (log[-1].version + 1) if log else 0
+        records = [(version, *entry) for entry in entries]
+        self.spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").json(
+            f"{self._log_path()}/{version:012d}"
         )
+        self._log = log + [Commit(*r) for r in records]
+
+    def commit(self, staged: Staged, mode: str = "overwrite", token: str | None = None) -> int:
+        """Publish a staged folder as the table's new contents (or an append)."""
+        self._append_log([(staged.name, mode, staged.folder, token, staged.rows, staged.schema.json())])
         return staged.rows
 
-    def _write(self, name: str, df: DataFrame, mode: str, token: str | None) -> int:
-        return self.commit(self.stage(name, df), mode, token)
+    def reset(self, schemas: dict[str, T.StructType]) -> None:
+        """Empty several tables at once, in one commit, without writing data."""
+        self._append_log([(name, "overwrite", None, None, 0, schema.json()) for name, schema in schemas.items()])
 
     def overwrite(self, name: str, df: DataFrame, token: str | None = None) -> int:
         """Replace the table's contents with ``df``; returns rows written.
@@ -149,13 +169,13 @@ class TableStore:
         """
         if token is not None and token in self.tokens(name):
             return 0
-        return self._write(name, df, "overwrite", token)
+        return self.commit(self.stage(name, df), "overwrite", token)
 
     def append(self, name: str, df: DataFrame, token: str | None = None) -> int:
-        """Add ``df`` to the table; an already committed ``token`` is skipped.
+        """Add ``df`` to the table; an already applied ``token`` is skipped.
 
         Returns the rows this call wrote (0 when skipped).
         """
         if token is not None and token in self.tokens(name):
             return 0
-        return self._write(name, df, "append", token)
+        return self.commit(self.stage(name, df), "append", token)
