@@ -151,6 +151,10 @@ def business_facts_with_checkins(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def business_top_words_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return business_facts.business_top_words_approx(_attached(spark, folder), _location(spark, folder))
+
+
 def city_top_words(spark: SparkSession, folder: str) -> DataFrame:
     return business_facts.city_top_words(business_word_counts(spark, folder), _location(spark, folder))
 

@@ -1,0 +1,89 @@
+"""Approximate top-k items per group with bounded memory (Misra-Gries).
+
+Each input partition summarises every group it sees with at most
+``capacity`` counters: counts are added batch by batch and, whenever a group
+holds more than ``capacity`` items, the (capacity+1)-th largest count is
+subtracted from all of its counters and items at or below zero are
+dropped.  The subtracted amount is the group's error in that partition: an
+item's summary count is never above its true count and at most the error
+below it.  Only the summaries are shuffled, ``capacity`` rows per group and
+partition however large the group is, and they merge by adding counts and
+errors.
+
+Groups with at most ``capacity`` distinct items are counted exactly.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from reviewhouse.operators.ranking import top_k_per_group
+
+
+def approx_top_k(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    item_col: str,
+    k: int,
+    capacity: int = 256,
+) -> DataFrame:
+    """Top ``k`` items per group by estimated count, ties by item.
+
+    Columns: the group columns, ``rank``, the item, ``count_estimate`` (a
+    lower bound of the true count) and ``max_error`` (true count is at most
+    ``count_estimate + max_error``).
+    """
+    groups = list(group_cols)
+    keys = groups + [item_col]
+    fields = [df.schema[c] for c in keys]
+    summary_schema = T.StructType(
+        [T.StructField(f.name, f.dataType, True) for f in fields]
+        + [T.StructField("count", T.LongType()), T.StructField("error", T.LongType())]
+    )
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Runs per partition; defined here so it ships to workers by value.
+        state = pd.DataFrame({c: [] for c in keys + ["count"]})
+        errors = pd.DataFrame({c: [] for c in groups + ["error"]})
+        for batch in batches:
+            counted = batch.groupby(keys, dropna=False).size().rename("count").reset_index()
+            state = pd.concat([state, counted]).groupby(keys, dropna=False)["count"].sum().reset_index()
+            sizes = state.groupby(groups, dropna=False)["count"].transform("size")
+            if (sizes > capacity).any():
+                order = state.sort_values(groups + ["count"], ascending=[True] * len(groups) + [False])
+                order["_pos"] = order.groupby(groups, dropna=False).cumcount()
+                cut = order[order["_pos"] == capacity][groups + ["count"]].rename(columns={"count": "_cut"})
+                state = state.merge(cut, on=groups, how="left")
+                state["_cut"] = state["_cut"].fillna(0)
+                errors = pd.concat([errors, cut.rename(columns={"_cut": "error"})])
+                state["count"] = state["count"] - state["_cut"]
+                state = state[state["count"] > 0].drop(columns=["_cut"])
+        if not len(state):
+            return
+        err = errors.groupby(groups, dropna=False)["error"].sum().reset_index() if len(errors) else None
+        out = state if err is None else state.merge(err, on=groups, how="left")
+        if "error" not in out:
+            out["error"] = 0
+        out["error"] = out["error"].fillna(0).astype("int64")
+        out["count"] = out["count"].astype("int64")
+        yield out[keys + ["count", "error"]]
+
+    summaries = df.select(*keys).mapInPandas(summarise, summary_schema)
+    merged = summaries.groupBy(*keys).agg(F.sum("count").alias("count_estimate"))
+    errors = (
+        summaries.groupBy(*groups, F.spark_partition_id().alias("_p"))
+        .agg(F.max("error").alias("error"))
+        .groupBy(*groups)
+        .agg(F.sum("error").alias("max_error"))
+    )
+    ranked = top_k_per_group(
+        merged, groups, [F.col("count_estimate").desc(), F.col(item_col).asc()], k
+    )
+    return ranked.join(errors, groups).select(
+        *groups, F.col("rank").cast("int"), item_col, "count_estimate", F.col("max_error").cast("long")
+    )

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewhouse.operators.heavy_hitters import approx_top_k
 from reviewhouse.operators.ranking import ordered_array, top_k_per_group
 from reviewhouse.plans.activity import DAILY_CHECKINS_VALID_SQL, REVIEW_EXTRACT_SQL
 from reviewhouse.plans.dimensions import BUSINESS_LOCATION_SQL
@@ -106,7 +107,8 @@ def _located(attached: DataFrame, business_location: DataFrame) -> DataFrame:
     return _dated(attached).join(business_location.select("business_id"), "business_id", "left_semi")
 
 
-def _word_counts_of(located: DataFrame) -> DataFrame:
+def _word_occurrences(located: DataFrame) -> DataFrame:
+    """One row per word occurrence among the distinct phrases of each group."""
     phrases = _distinct_phrases(located)
     present = phrases.where(F.col("phrase").isNotNull())
     words = present.select(*GROUP, F.explode(F.split(F.col("phrase"), " ", -1)).alias("word"))
@@ -116,7 +118,11 @@ def _word_counts_of(located: DataFrame) -> DataFrame:
         .join(present.select(*GROUP).distinct(), GROUP, "left_anti")
         .withColumn("word", F.lit(""))
     )
-    return words.unionByName(bare).groupBy(*GROUP, "word").agg(F.count(F.lit(1)).alias("word_count"))
+    return words.unionByName(bare)
+
+
+def _word_counts_of(located: DataFrame) -> DataFrame:
+    return _word_occurrences(located).groupBy(*GROUP, "word").agg(F.count(F.lit(1)).alias("word_count"))
 
 
 def business_word_counts(attached: DataFrame, business_location: DataFrame) -> DataFrame:
@@ -291,3 +297,20 @@ SELECT geolocation_id, year, rank, word, word_count FROM (
   FROM c
 ) r WHERE rank <= {TOP_WORDS}
 """
+
+
+def business_top_words_approx(
+    attached: DataFrame, business_location: DataFrame, capacity: int = 256
+) -> DataFrame:
+    """Estimated fifteen most frequent words per located business-year.
+
+    Memory and shuffle per group are bounded by ``capacity`` counters per
+    input partition (a Misra-Gries summary), so a business-year with a vast
+    vocabulary never has all its words gathered in one place.  Groups with
+    at most ``capacity`` distinct words come out exactly as in
+    ``business_top_words``; for larger ones ``word_count`` is a lower bound
+    within ``max_error`` of the true count.
+    """
+    words = _word_occurrences(_located(attached, business_location))
+    top = approx_top_k(words, GROUP, "word", TOP_WORDS, capacity)
+    return top.select(*GROUP, "rank", "word", F.col("count_estimate").alias("word_count"), "max_error")
