@@ -17,7 +17,7 @@ from reviewhouse.operators.contracts import conform
 from reviewhouse.plans import activity, business_facts, dimensions, insights, keyphrases, user_facts
 from reviewhouse.plans import warehouse
 from reviewhouse.schemas import REVIEW_KEYWORDS, REVIEWS
-from reviewhouse.session import new_work_dir
+from reviewhouse.session import new_work_dir, shared_dir
 from reviewhouse.sources import files, jdbc
 from reviewhouse.sources.raw import read_raw
 from reviewhouse.sources.store import TableStore
@@ -275,7 +275,10 @@ def keyphrase_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def business_facts_from_text(spark: SparkSession, folder: str) -> DataFrame:
-    sidecar = keyphrases.extract_keyphrases(_raw(spark, folder, "review_text"))
+    # The extracted sidecar (one short list per review) feeds two branches of
+    # the fact plan; it is checkpointed so the extraction runs once.
+    shared_dir(spark)
+    sidecar = keyphrases.extract_keyphrases(_raw(spark, folder, "review_text")).checkpoint()
     attached = business_facts.review_keywords_attached(_reviews(spark, folder), sidecar)
     return business_facts.business_facts(attached, _location(spark, folder))
 

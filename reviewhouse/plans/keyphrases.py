@@ -144,42 +144,39 @@ SELECT review_id, first_token, second_token, count(*) AS pair_count FROM (
 
 
 def _token_sequence(texts: DataFrame, stop_words: Iterable[str]) -> DataFrame:
-    stops = F.array(*[F.lit(w) for w in sorted(set(stop_words))])
-    kept = F.filter(tokens("text"), lambda t: ~F.array_contains(stops, t))
+    stops = sorted(set(stop_words))
+    kept = F.filter(tokens("text"), lambda t: ~t.isin(stops))
     return texts.select("review_id", kept.alias("seq"))
 
 
 def keyphrase_units(texts: DataFrame, stop_words: Iterable[str] = STOP_WORDS) -> DataFrame:
-    """Word units of each text in order: (review_id, pos, unit)."""
-    seq = _token_sequence(texts, stop_words)
-    toks = seq.select("review_id", F.posexplode("seq").alias("pos", "token"))
-    pairs = seq.select("review_id", F.posexplode(adjacent_pairs("seq")).alias("pos", "pair")).select(
-        "review_id", "pos", F.col("pair.first").alias("a"), F.col("pair.second").alias("b")
+    """Word units of each text in order: (review_id, pos, unit).
+
+    Counts come from window functions partitioned by review_id first, so a
+    text partitioned by review_id needs no join and no further shuffle: one
+    sort per window order.
+    """
+    toks = _token_sequence(texts, stop_words).select("review_id", F.posexplode("seq").alias("pos", "token"))
+    in_order = Window.partitionBy("review_id").orderBy("pos")
+    counted = (
+        toks.withColumn("n_token", F.count(F.lit(1)).over(Window.partitionBy("review_id", "token")))
+        .withColumn("next_token", F.lead("token", 1).over(in_order))
+        .withColumn("n_next", F.lead("n_token", 1).over(in_order))
+        .withColumn("n_pair", F.count(F.lit(1)).over(Window.partitionBy("review_id", "token", "next_token")))
     )
-    token_n = toks.groupBy("review_id", "token").agg(F.count(F.lit(1)).alias("n"))
-    pair_n = pairs.groupBy("review_id", "a", "b").agg(F.count(F.lit(1)).alias("n_ab"))
-    na = token_n.select("review_id", F.col("token").alias("a"), F.col("n").alias("n_a"))
-    nb = token_n.select("review_id", F.col("token").alias("b"), F.col("n").alias("n_b"))
     strong = (
-        pair_n.join(na, ["review_id", "a"]).join(nb, ["review_id", "b"])
-        .where((F.col("n_ab") >= 2) & (F.col("n_ab") * 4 > F.col("n_a") + F.col("n_b")))
-        .select("review_id", "a", "b", F.lit(True).alias("strong"))
+        F.col("next_token").isNotNull()
+        & (F.col("n_pair") >= 2)
+        & (F.col("n_pair") * 4 > F.col("n_token") + F.col("n_next"))
     )
     flagged = (
-        pairs.join(strong, ["review_id", "a", "b"], "left")
-        .select("review_id", "pos", F.coalesce(F.col("strong"), F.lit(False)).alias("strong"))
-    )
-    by_pos = Window.partitionBy("review_id").orderBy("pos")
-    seq_flags = (
-        toks.join(flagged, ["review_id", "pos"], "left")
-        .withColumn("strong", F.coalesce(F.col("strong"), F.lit(False)))
-        .withColumn("prev1", F.coalesce(F.lag("strong", 1).over(by_pos), F.lit(False)))
-        .withColumn("prev2", F.coalesce(F.lag("strong", 2).over(by_pos), F.lit(False)))
-        .withColumn("next_token", F.lead("token", 1).over(by_pos))
+        counted.withColumn("strong", strong)
+        .withColumn("prev1", F.coalesce(F.lag("strong", 1).over(in_order), F.lit(False)))
+        .withColumn("prev2", F.coalesce(F.lag("strong", 2).over(in_order), F.lit(False)))
     )
     merged = F.col("strong") & ~F.col("prev1")
     consumed = F.col("prev1") & ~F.col("prev2")
-    return seq_flags.where(~consumed).select(
+    return flagged.where(~consumed).select(
         "review_id",
         "pos",
         F.when(merged, F.concat_ws(" ", "token", "next_token")).otherwise(F.col("token")).alias("unit"),
@@ -195,38 +192,52 @@ def keyphrase_rank(
     """Rank of every unit of every eligible text: (review_id, unit, unit_count, rank).
 
     ``rank`` is a scaled integer (``SCALE`` is one whole text's worth).
+    Each round reads the previous ranks once: every unit meets its
+    out-edges in one left join and emits its own prior plus one share per
+    edge, and one aggregate per (review_id, unit) forms the new rank.
     """
     texts = eligible_texts(review_text, min_words).repartition("review_id")
-    # The unit sequence is the expensive part (token and pair counts, the
-    # merge rule); it is written once to the checkpoint folder, so the graph,
-    # the priors and every round read it instead of recomputing it, and a lost
-    # executor only replays the rounds.
+    # The unit sequences, then the graph and the priors, are written once
+    # to the checkpoint folder: every round reads them instead of deriving
+    # them again, and a lost executor replays only the rounds.
     shared_dir(texts.sparkSession)
     units = keyphrase_units(texts, stop_words).checkpoint().repartition("review_id")
-    by_pos = Window.partitionBy("review_id").orderBy("pos")
-    links = units.withColumn("dst", F.lead("unit", 1).over(by_pos)).where(F.col("dst").isNotNull())
-    edges = links.groupBy("review_id", F.col("unit").alias("src"), "dst").agg(F.count(F.lit(1)).alias("w"))
-    out_weight = edges.groupBy("review_id", "src").agg(F.sum("w").alias("w_out"))
-    edges = edges.join(out_weight, ["review_id", "src"])
-
+    in_order = Window.partitionBy("review_id").orderBy("pos")
+    links = units.withColumn("dst", F.lead("unit", 1).over(in_order)).where(F.col("dst").isNotNull())
+    edges = (
+        links.groupBy("review_id", F.col("unit").alias("src"), "dst")
+        .agg(F.count(F.lit(1)).alias("w"))
+        .withColumn("w_out", F.sum("w").over(Window.partitionBy("review_id", "src")))
+    )
     freq = units.groupBy("review_id", "unit").agg(F.count(F.lit(1)).alias("unit_count"))
     total = F.sum("unit_count").over(Window.partitionBy("review_id"))
-    prior = freq.withColumn("prior", ((F.col("unit_count") * F.lit(SCALE)) / total).cast("long"))
-    ranks = prior.select("review_id", "unit", "unit_count", "prior", F.col("prior").alias("rank"))
+    ranks = freq.withColumn("prior", ((F.col("unit_count") * F.lit(SCALE)) / total).cast("long")).withColumn(
+        "rank", F.col("prior")
+    )
+    edges = edges.checkpoint().repartition("review_id")
+    ranks = ranks.checkpoint().repartition("review_id")
+    own = F.struct(
+        F.col("unit").alias("unit"), F.col("unit_count").alias("unit_count"),
+        F.col("prior").alias("prior"), F.lit(0).cast("long").alias("share"),
+    )
+    passed = F.struct(
+        F.col("dst").alias("unit"), F.lit(None).cast("long").alias("unit_count"),
+        F.lit(None).cast("long").alias("prior"),
+        ((F.col("rank") * F.col("w")) / F.col("w_out")).cast("long").alias("share"),
+    )
     for _ in range(rounds):
-        flow = (
-            edges.join(ranks.select("review_id", F.col("unit").alias("src"), "rank"), ["review_id", "src"])
-            .select(
-                "review_id",
-                F.col("dst").alias("unit"),
-                ((F.col("rank") * F.col("w")) / F.col("w_out")).cast("long").alias("share"),
-            )
-            .groupBy("review_id", "unit")
-            .agg(F.sum("share").alias("inflow"))
-        )
-        ranks = ranks.drop("rank").join(flow, ["review_id", "unit"], "left").select(
+        out = ranks.join(edges.withColumnRenamed("src", "unit"), ["review_id", "unit"], "left")
+        parts = out.select(
+            "review_id",
+            F.explode(F.when(F.col("dst").isNull(), F.array(own)).otherwise(F.array(own, passed))).alias("p"),
+        ).select("review_id", "p.*")
+        ranks = parts.groupBy("review_id", "unit").agg(
+            F.max("unit_count").alias("unit_count"),
+            F.max("prior").alias("prior"),
+            F.sum("share").alias("inflow"),
+        ).select(
             "review_id", "unit", "unit_count", "prior",
-            ((F.col("prior") * 15 + F.coalesce(F.col("inflow"), F.lit(0)) * 85) / 100).cast("long").alias("rank"),
+            ((F.col("prior") * 15 + F.col("inflow") * 85) / 100).cast("long").alias("rank"),
         )
     return ranks.select("review_id", "unit", "unit_count", "rank")
 
