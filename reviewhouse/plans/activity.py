@@ -30,12 +30,15 @@ WHOLE_NUMBER_SQL = (
 def review_extract(raw_review: DataFrame) -> DataFrame:
     """The reviews table: one row per review_id, all eight columns unchanged.
 
-    Repeated deliveries of a review are copies, so one row per id is kept;
-    nothing else is filtered.
+    Repeated deliveries of a review are copies, so removing duplicate rows
+    leaves one row per id; nothing else is filtered.  ``distinct`` runs as a
+    hash aggregate (``dropDuplicates`` on a key would sort every row), and
+    over a fixed column set it cannot be pruned, so every branch of a plan
+    that reads reviews shares one deduplicating shuffle.
     """
     return raw_review.select(
         "review_id", "user_id", "business_id", "date", "stars", "cool", "funny", "useful"
-    ).dropDuplicates(["review_id"])
+    ).distinct()
 
 
 REVIEW_EXTRACT_SQL = """

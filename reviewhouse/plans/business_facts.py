@@ -107,15 +107,18 @@ def _located(attached: DataFrame, business_location: DataFrame) -> DataFrame:
     return _dated(attached).join(business_location.select("business_id"), "business_id", "left_semi")
 
 
+def _phrase_words(located: DataFrame) -> DataFrame:
+    """One row per word occurrence among the non-NULL distinct phrases of each group."""
+    present = _distinct_phrases(located).where(F.col("phrase").isNotNull())
+    return present.select(*GROUP, F.explode(F.split(F.col("phrase"), " ", -1)).alias("word"))
+
+
 def _word_occurrences(located: DataFrame) -> DataFrame:
-    """One row per word occurrence among the distinct phrases of each group."""
-    phrases = _distinct_phrases(located)
-    present = phrases.where(F.col("phrase").isNotNull())
-    words = present.select(*GROUP, F.explode(F.split(F.col("phrase"), " ", -1)).alias("word"))
-    # A group whose phrases are all missing still yields one empty word.
+    """Word occurrences, plus one empty word for each group without a phrase."""
+    words = _phrase_words(located)
     bare = (
         located.select(*GROUP).distinct()
-        .join(present.select(*GROUP).distinct(), GROUP, "left_anti")
+        .join(words.select(*GROUP).distinct(), GROUP, "left_anti")
         .withColumn("word", F.lit(""))
     )
     return words.unionByName(bare)
@@ -192,8 +195,10 @@ def business_facts(attached: DataFrame, business_location: DataFrame) -> DataFra
     no phrase gets [''] (its one empty word).
     """
     located = _located(attached, business_location)
-    top = business_top_words(_word_counts_of(located))
-    return _facts(located, business_location, top, F.array(F.lit("")))
+    # A group without phrases has exactly one word, the empty one, so its
+    # list is the [''] default of the join; only real words are counted.
+    counts = _phrase_words(located).groupBy(*GROUP, "word").agg(F.count(F.lit(1)).alias("word_count"))
+    return _facts(located, business_location, business_top_words(counts), F.array(F.lit("")))
 
 
 BUSINESS_FACTS_SQL = f"""
@@ -216,7 +221,10 @@ def business_facts_drop_empty(attached: DataFrame, business_location: DataFrame)
     keywords [].
     """
     located = _located(attached, business_location)
-    counts = _word_counts_of(located).where(F.col("word") != "")
+    counts = (
+        _phrase_words(located).where(F.col("word") != "")
+        .groupBy(*GROUP, "word").agg(F.count(F.lit(1)).alias("word_count"))
+    )
     return _facts(located, business_location, business_top_words(counts), _no_words())
 
 

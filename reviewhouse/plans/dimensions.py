@@ -13,14 +13,15 @@ def business_dimension(raw_business: DataFrame) -> DataFrame:
     """One row per business, opening hours flattened to seven weekday columns.
 
     Values are copied unchanged; a NULL ``hours`` gives NULL in all seven
-    columns.  Repeated source rows of a business are copies, so keeping one
-    row per ``business_id`` removes them (a map-side partial aggregate).
+    columns.  Repeated source rows of a business are copies, so removing
+    duplicate rows leaves one row per ``business_id`` (a hash aggregate,
+    combined map-side).
     """
     return raw_business.select(
         "business_id", "address", "categories", "is_open", "latitude", "longitude",
         "name", "postal_code",
         *[F.col("hours").getField(day).alias(day) for day in WEEKDAYS],
-    ).dropDuplicates(["business_id"])
+    ).distinct()
 
 
 BUSINESS_DIMENSION_SQL = """
@@ -69,7 +70,7 @@ def business_location(raw_business: DataFrame, geolocation: DataFrame) -> DataFr
     located = (
         raw_business.where(F.col("state").isNotNull() & _usable_city())
         .select("business_id", "state", "city")
-        .dropDuplicates(["business_id"])
+        .distinct()
     )
     return located.join(geolocation, ["state", "city"]).select("business_id", "geolocation_id")
 
@@ -84,7 +85,7 @@ WHERE b.city <> ''
 
 def user_dimension(raw_user: DataFrame) -> DataFrame:
     """Users as delivered: id, name and sign-up time, copied unchanged."""
-    return raw_user.select("user_id", "name", "member_since").dropDuplicates(["user_id"])
+    return raw_user.select("user_id", "name", "member_since").distinct()
 
 
 USER_DIMENSION_SQL = """

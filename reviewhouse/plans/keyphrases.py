@@ -59,7 +59,7 @@ ROUNDS = 5
 
 def distinct_texts(review_text: DataFrame) -> DataFrame:
     """One row per review_id (repeated deliveries of a text are copies)."""
-    return review_text.select("review_id", "text").dropDuplicates(["review_id"])
+    return review_text.select("review_id", "text").distinct()
 
 
 def keyphrase_gate(review_text: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
