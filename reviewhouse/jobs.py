@@ -295,6 +295,11 @@ def tip_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return files.read_csv(spark, path, activity.RAW_TIP_COLUMNS)
 
 
+TIP_CSV_ROUNDTRIP_SQL = """
+SELECT user_id, business_id, compliment_count, date, text FROM raw_tip
+"""
+
+
 def keyword_sidecar_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """The keyphrase sidecar written as JSON Lines and as JSON arrays, read back."""
     sidecar = _raw(spark, folder, "review_keywords")
@@ -308,6 +313,13 @@ def keyword_sidecar_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+KEYWORD_SIDECAR_ROUNDTRIP_SQL = """
+SELECT 'lines' AS layout, review_id, keywords FROM review_keywords
+UNION ALL
+SELECT 'array' AS layout, review_id, keywords FROM review_keywords
+"""
+
+
 def review_jdbc_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """The reviews table appended to a database and read back in parallel slices.
 
@@ -329,6 +341,9 @@ def review_jdbc_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return conform(back, REVIEWS)
 
 
+REVIEW_JDBC_ROUNDTRIP_SQL = activity.REVIEW_EXTRACT_SQL
+
+
 def keyphrase_extraction(spark: SparkSession, folder: str) -> DataFrame:
     """Keyphrases of every review text, written as the JSON Lines sidecar and read back."""
     sidecar = keyphrases.extract_keyphrases(_raw(spark, folder, "review_text"))

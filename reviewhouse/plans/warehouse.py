@@ -17,14 +17,14 @@ from pyspark.sql import types as T
 
 from reviewhouse.operators.contracts import conform, key_violations, orphans
 from reviewhouse.plans import activity, business_facts, dimensions, user_facts
-from reviewhouse.plans.activity import DAILY_CHECKINS_SQL, REVIEW_EXTRACT_SQL
+from reviewhouse.plans.activity import DAILY_CHECKINS_SQL, DAILY_CHECKINS_VALID_SQL, REVIEW_EXTRACT_SQL
 from reviewhouse.plans.business_facts import BUSINESS_FACTS_SQL
 from reviewhouse.plans.dimensions import (
     BUSINESS_DIMENSION_SQL,
     GEOLOCATION_DIMENSION_SQL,
     USER_DIMENSION_SQL,
 )
-from reviewhouse.plans.user_facts import USERS_FACTS_SQL, _KEPT_TIPS_SQL
+from reviewhouse.plans.user_facts import USERS_FACTS_LOADABLE_SQL, USERS_FACTS_SQL, _KEPT_TIPS_SQL
 from reviewhouse.schemas import FOREIGN_KEYS, PRIMARY_KEYS, TABLE_SCHEMAS
 from reviewhouse.sources.raw import read_raw
 from reviewhouse.sources.store import TableStore
@@ -158,6 +158,21 @@ def load_warehouse(raw: RawInputs, store: TableStore) -> tuple[DataFrame, DataFr
     return report, store.read(VIOLATIONS_TABLE)
 
 
+WAREHOUSE_LOAD_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows_written FROM ({sql}) t"
+    for name, sql in [
+        ("business", BUSINESS_DIMENSION_SQL),
+        ("geolocation", GEOLOCATION_DIMENSION_SQL),
+        ("checkins", DAILY_CHECKINS_VALID_SQL),
+        ("users", USER_DIMENSION_SQL),
+        ("tips", _KEPT_TIPS_SQL),
+        ("reviews", REVIEW_EXTRACT_SQL),
+        ("business_facts", BUSINESS_FACTS_SQL),
+        ("users_facts", USERS_FACTS_LOADABLE_SQL),
+    ]
+)
+
+
 def keyword_sidecar_violations(review_keywords: DataFrame, raw_review: DataFrame) -> DataFrame:
     """Sidecar review ids listed more than once, or naming no known review."""
     counted = review_keywords.groupBy("review_id").agg(F.count(F.lit(1)).alias("sidecar_rows"))
