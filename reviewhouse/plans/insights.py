@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewhouse.functions.parsing import floor_days_between
+from reviewhouse.plans.user_facts import approx_distinct
 from reviewhouse.plans.activity import REVIEW_EXTRACT_SQL
 from reviewhouse.plans.dimensions import (
     BUSINESS_DIMENSION_SQL,
@@ -232,18 +233,18 @@ FROM u JOIN f ON u.user_id = f.user_id
 """
 
 
-def business_distinct_reviewers_approx(reviews: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def business_distinct_reviewers_approx(reviews: DataFrame, lg_k: int = 14) -> DataFrame:
     """Reviews and estimated distinct reviewers per business and year.
 
-    HyperLogLog++ sketches merge map-side, so the busiest business needs no
-    (business, year, user) shuffle; at 1% relative standard deviation the
-    estimate stays within 5% of the exact count.
+    HLL sketches merge map-side, so the busiest business needs no
+    (business, year, user) shuffle; at the default size the estimate stays
+    within 5% of the exact count.
     """
     return (
         reviews.where(F.col("date").isNotNull())
         .groupBy("business_id", F.year("date").alias("year"))
         .agg(
             F.count(F.lit(1)).alias("review_count"),
-            F.approx_count_distinct("user_id", relative_error).alias("reviewers_estimate"),
+            approx_distinct("user_id", lg_k).alias("reviewers_estimate"),
         )
     )

@@ -220,18 +220,29 @@ SELECT year, rank, user_id, review_count, average_stars FROM (
 """
 
 
-def user_business_count_approx(reviews: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """user_review_year with the distinct-business count estimated by HyperLogLog++.
+def approx_distinct(col: str, lg_k: int = 14):
+    """Estimated number of distinct non-NULL values, from a DataSketches HLL sketch.
 
-    The sketch is merged map-side, so no (user, year, business) shuffle is
-    needed; with 1% relative standard deviation the estimate stays within
-    5% (or within 1 for small groups, where the sketch counts linearly).
+    With ``2 ** lg_k`` buckets the relative standard error is about
+    ``1.04 / sqrt(2 ** lg_k)`` (0.8% at the default), and small groups are
+    kept in a sparse form, so millions of tiny groups cost little memory.
+    Sketches merge map-side, and could be stored and unioned later.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
+def user_business_count_approx(reviews: DataFrame, lg_k: int = 14) -> DataFrame:
+    """user_review_year with the distinct-business count estimated by a sketch.
+
+    No (user, year, business) shuffle is needed: each group's sketch is
+    built map-side and merged.  At the default size the estimate stays
+    within 5% of the exact count (within 1 for small groups).
     """
     grouped = reviews.groupBy("user_id", F.year("date").alias("year")).agg(
         F.count(F.lit(1)).alias("review_count"),
         F.sum("stars").cast("long").alias("_stars_total"),
         F.count("stars").alias("_stars_n"),
-        F.approx_count_distinct("business_id", relative_error).alias("business_count_estimate"),
+        approx_distinct("business_id", lg_k).alias("business_count_estimate"),
         F.sum(_reactions()).alias("reactions_count"),
     )
     return grouped.select(
