@@ -111,9 +111,9 @@ VIOLATIONS_SCHEMA = T.StructType([
 ])
 
 
-def _table_checks(name: str, staged: DataFrame, store: TableStore) -> DataFrame:
-    """Key and reference violations of one staged table, in one report shape."""
-    keys = key_violations(staged, name, PRIMARY_KEYS[name]).select(
+def _table_checks(name: str, table: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """Key and reference violations of one table, in one report shape."""
+    keys = key_violations(table, name, PRIMARY_KEYS[name]).select(
         "table_name",
         F.lit("primary_key").alias("check_name"),
         F.lit(",".join(PRIMARY_KEYS[name])).alias("column_name"),
@@ -123,7 +123,7 @@ def _table_checks(name: str, staged: DataFrame, store: TableStore) -> DataFrame:
     parts = [keys]
     for child, col, parent, parent_col in FOREIGN_KEYS:
         if child == name:
-            refs = orphans(staged, child, col, store.read(parent), parent_col).select(
+            refs = orphans(table, child, col, parents[parent], parent_col).select(
                 "table_name",
                 F.lit("foreign_key").alias("check_name"),
                 "column_name",
@@ -139,21 +139,27 @@ def load_warehouse(raw: RawInputs, store: TableStore) -> tuple[DataFrame, DataFr
 
     All eight targets are reset first, so a rerun after a stop starts from
     empty tables and ends exactly like one clean run.  Each table is
-    conformed to its declared schema, staged, checked (primary key, and
-    references to the parents written before it) and only then committed;
-    violations are recorded in ``load_violations``, not raised.  Parents are
-    written before children.  The report counts the rows stored per table.
+    conformed to its declared schema and written, parents before children,
+    into staged folders that readers do not see yet.  The key checks and
+    the reference checks (against the staged parents) then run as one job
+    over the written files, so no table is computed twice, and their
+    findings go to ``load_violations`` rather than failing the load.
+    Finally all tables are published in one commit: readers see the old
+    warehouse or the new one, never a mix.  The report gives the rows
+    stored per table.
     """
-    spark = raw.business.sparkSession
     store.reset({**TABLE_SCHEMAS, VIOLATIONS_TABLE: VIOLATIONS_SCHEMA})
     tables = build_tables(raw, loadable=True)
-    written: dict[str, int] = {}
+    staged = {}
     for name in LOAD_ORDER:
-        staged = store.stage(name, conform(tables[name], TABLE_SCHEMAS[name]))
-        store.append(VIOLATIONS_TABLE, _table_checks(name, store.staged_rows(staged), store), token=name)
-        written[name] = store.commit(staged)
+        staged[name] = store.stage(name, conform(tables[name], TABLE_SCHEMAS[name]))
+    written = {name: store.staged_rows(staged[name]) for name in LOAD_ORDER}
+    checks = reduce(DataFrame.unionByName, [_table_checks(name, written[name], written) for name in LOAD_ORDER])
+    violations = store.stage(VIOLATIONS_TABLE, checks)
+    rows = store.commit_all([staged[name] for name in LOAD_ORDER] + [violations])
+    spark = raw.business.sparkSession
     report = spark.createDataFrame(
-        [(name, written[name]) for name in LOAD_ORDER], "table_name string, rows_written bigint"
+        [(name, rows[name]) for name in LOAD_ORDER], "table_name string, rows_written bigint"
     )
     return report, store.read(VIOLATIONS_TABLE)
 
