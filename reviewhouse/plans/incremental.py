@@ -1,14 +1,15 @@
 """Incremental maintenance of stored tables, batch by batch.
 
-Each batch is merged into the stored table and committed as a new version
-carrying the batch id, so a replayed batch id is skipped and a stop in the
-middle of a merge leaves the previous version in place.
+Each batch is committed as a new version carrying the batch id, so a
+replayed batch id is skipped and a stop in the middle of a merge leaves the
+previous version in place.  Additive tables (daily check-in counts) append
+per-batch partials and are summed on read, with periodic compaction; the
+reviews table is rewritten per delivery, which makes any repeated delivery
+a no-op by construction.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,24 +35,38 @@ def upsert_reviews(store: TableStore, table: str, batch: DataFrame, token: str |
     return store.overwrite(table, merged, token=token)
 
 
-def add_checkin_batch(store: TableStore, table: str, batch: DataFrame, token: str) -> int:
-    """Add one batch of raw check-in rows into the stored daily counts.
+# Appended partial versions a merge-on-read table collects before the next
+# batch folds them into one compacted version.
+COMPACT_EVERY = 8
 
-    The batch's valid daily counts are added to existing (business, day)
-    keys and new keys are inserted.  The batch id is recorded with the new
-    version; a batch id that was already applied is skipped.
-    """
-    counts = daily_checkins_valid(batch)
-    if store.exists(table):
-        both = store.read(table).unionByName(conform(counts, CHECKINS))
-    else:
-        both = counts
-    merged = both.groupBy("business_id", "date").agg(F.sum("checkins_count").cast("int").alias("checkins_count"))
-    return store.overwrite(table, conform(merged, CHECKINS), token=token)
+
+def _sum_by_key(df: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    return df.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
 
 
-def apply_batches(store: TableStore, table: str, batches: Iterable[tuple[str, DataFrame]], merge) -> DataFrame:
-    """Apply ``(token, batch)`` pairs in order with ``merge``; return the stored table."""
-    for token, batch in batches:
-        merge(store, table, batch, token)
-    return store.read(table)
+def read_daily_checkins(store: TableStore, table: str = "checkins") -> DataFrame:
+    """The stored daily counts: partial counts of all batches summed per key."""
+    merged = _sum_by_key(store.read(table), ["business_id", "date"], ["checkins_count"])
+    return conform(merged, CHECKINS)
+
+
+def add_checkin_batch(
+    store: TableStore, table: str, batch: DataFrame, token: str, compact_every: int = COMPACT_EVERY
+) -> int:
+    """Add one batch of raw check-in rows into the stored daily counts.
+
+    The batch's valid daily counts are appended as a partial version, so a
+    batch costs work in proportion to the batch, not to the table; readers
+    (``read_daily_checkins``) add the partials up per (business, day), which
+    increases existing keys and inserts new ones.  Every ``compact_every``
+    batches the partials are folded into one version.  The batch id is
+    recorded with the commit; a batch id already applied is skipped.
+    """
+    if token in store.tokens(table):
+        return 0
+    counts = conform(daily_checkins_valid(batch), CHECKINS)
+    if store.exists(table) and store.pending(table) + 1 >= compact_every:
+        both = store.read(table).unionByName(counts)
+        folded = conform(_sum_by_key(both, ["business_id", "date"], ["checkins_count"]), CHECKINS)
+        return store.overwrite(table, folded, token=token)
+    return store.append(table, counts, token=token)

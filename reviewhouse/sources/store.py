@@ -112,6 +112,10 @@ class TableStore:
         """Tokens (batch ids) applied since the table was last reset."""
         return {c.token for c in self._since_reset(self.commits(name)) if c.token is not None}
 
+    def pending(self, name: str) -> int:
+        """Appends committed since the table's last overwrite."""
+        return len(self._live(self.commits(name))) - 1 if self.exists(name) else 0
+
     def rows(self, name: str) -> int:
         """Rows in the current contents, from the commit records."""
         return sum(c.rows for c in self._live(self.commits(name)))

@@ -85,7 +85,12 @@ def daily_checkins_stream(
 
 def review_partials_table(store: TableStore, table: str = "business_year_partials") -> DataFrame:
     """Per-business yearly review count and mean rating from the stored partials."""
-    return store.read(table).select(
+    partials = store.read(table).groupBy("business_id", "year").agg(
+        F.sum("review_count").alias("review_count"),
+        F.sum("stars_total").alias("stars_total"),
+        F.sum("stars_n").alias("stars_n"),
+    )
+    return partials.select(
         "business_id", "year", "review_count",
         F.when(F.col("stars_n") > 0, F.col("stars_total").cast("double") / F.col("stars_n")).alias("stars"),
     )
@@ -100,25 +105,31 @@ def business_year_stream(
     Redelivered reviews are dropped by streaming deduplication on
     (review_id, date) under a watermark, so the dedup state only holds
     reviews of the last ``REVIEW_LATENESS`` and late rows still count.  Each
-    batch adds its additive partials (count, star total, star count) to the
-    stored table; the mean is taken when the table is read.
+    batch appends its additive partials (count, star total, star count);
+    readers add them up, and every few batches they are folded into one
+    version, so a batch costs work in proportion to the batch.
     """
     reviews = read_landing(spark, landing, RAW_REVIEW).where(F.col("date").isNotNull())
     fresh = _deduplicated_reviews(reviews)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        token = _token(batch_id)
+        if token in store.tokens(table):
+            return
         partials = batch.groupBy("business_id", F.year("date").alias("year")).agg(
             F.count(F.lit(1)).alias("review_count"),
             F.sum("stars").cast("long").alias("stars_total"),
             F.count("stars").alias("stars_n"),
         )
-        if store.exists(table):
-            partials = store.read(table).unionByName(partials).groupBy("business_id", "year").agg(
+        if store.exists(table) and store.pending(table) + 1 >= incremental.COMPACT_EVERY:
+            folded = store.read(table).unionByName(partials).groupBy("business_id", "year").agg(
                 F.sum("review_count").alias("review_count"),
                 F.sum("stars_total").alias("stars_total"),
                 F.sum("stars_n").alias("stars_n"),
             )
-        store.overwrite(table, partials, token=_token(batch_id))
+            store.overwrite(table, folded, token=token)
+        else:
+            store.append(table, partials, token=token)
 
     return _start(fresh, merge, checkpoint, available_now)
 
