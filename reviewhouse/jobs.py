@@ -242,7 +242,8 @@ def key_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
-    tables = warehouse.build_tables(warehouse.RawInputs.from_folder(spark, folder))
+    raw = warehouse.RawInputs.from_folder(spark, folder)
+    tables = warehouse.build_tables(raw, key_tips=False)
     return warehouse.table_orphans(tables)
 
 

@@ -55,8 +55,12 @@ class RawInputs:
         )
 
 
-def build_tables(raw: RawInputs, loadable: bool = False) -> dict[str, DataFrame]:
-    """The eight warehouse tables, in load order (parents first)."""
+def build_tables(raw: RawInputs, loadable: bool = False, key_tips: bool = True) -> dict[str, DataFrame]:
+    """The eight warehouse tables, in load order (parents first).
+
+    ``key_tips=False`` leaves ``tip_id`` NULL, for checks that only look at
+    the tips' references and need not pay for numbering them.
+    """
     business = dimensions.business_dimension(raw.business)
     geolocation = dimensions.geolocation_dimension(raw.business)
     location = dimensions.business_location(raw.business, geolocation)
@@ -65,7 +69,10 @@ def build_tables(raw: RawInputs, loadable: bool = False) -> dict[str, DataFrame]
     checkins = (
         activity.daily_checkins_valid(raw.checkin) if loadable else activity.daily_checkins(raw.checkin)
     )
-    tips = activity.clean_tips(raw.tip, location)
+    if key_tips:
+        tips = activity.clean_tips(raw.tip, location)
+    else:
+        tips = activity.typed_kept_tips(raw.tip, location).withColumn("tip_id", F.lit(None).cast("long"))
     attached = business_facts.review_keywords_attached(reviews, raw.keywords)
     facts = business_facts.business_facts(attached, location)
     review_year = user_facts.user_review_year(reviews)
