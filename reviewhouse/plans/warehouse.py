@@ -25,7 +25,8 @@ from reviewhouse.plans.dimensions import (
     USER_DIMENSION_SQL,
 )
 from reviewhouse.plans.user_facts import USERS_FACTS_LOADABLE_SQL, USERS_FACTS_SQL, _KEPT_TIPS_SQL
-from reviewhouse.schemas import FOREIGN_KEYS, PRIMARY_KEYS, TABLE_SCHEMAS
+from reviewhouse.schemas import FOREIGN_KEYS, PRIMARY_KEYS, RAW_SCHEMAS, TABLE_SCHEMAS
+from reviewhouse.sources import files, jdbc
 from reviewhouse.sources.raw import read_raw
 from reviewhouse.sources.store import TableStore
 
@@ -42,6 +43,46 @@ class RawInputs:
     keywords: DataFrame
     text: DataFrame | None = None
 
+    @classmethod
+    def from_sources(
+        cls,
+        spark: SparkSession,
+        business_json: str,
+        checkin_json: str,
+        tip_csv: str,
+        keywords_json: str,
+        jdbc_url: str | None = None,
+        jdbc_properties: dict[str, str] | None = None,
+        users: DataFrame | None = None,
+        reviews: DataFrame | None = None,
+        review_text_json: str | None = None,
+    ) -> "RawInputs":
+        """The inputs in their delivery formats.
+
+        Businesses and check-ins are JSON Lines, tips CSV with a header, the
+        keyphrase sidecar JSON Lines or JSON arrays, review texts JSON
+        arrays; users and reviews come from database tables ``user`` and
+        ``review`` at ``jdbc_url`` (or as DataFrames).  Every file source
+        is read with its declared schema.
+        """
+        if users is None or reviews is None:
+            if jdbc_url is None:
+                raise ValueError("pass jdbc_url, or users and reviews as DataFrames")
+            users = users if users is not None else jdbc.read_table(spark, jdbc_url, "user", jdbc_properties)
+            reviews = reviews if reviews is not None else jdbc.read_table(spark, jdbc_url, "review", jdbc_properties)
+        return cls(
+            business=files.read_json_lines(spark, business_json, RAW_SCHEMAS["raw_business"]),
+            checkin=files.read_json_lines(spark, checkin_json, RAW_SCHEMAS["raw_checkin"]),
+            user=conform(users, RAW_SCHEMAS["raw_user"]),
+            tip=files.read_csv(spark, tip_csv, [f.name for f in RAW_SCHEMAS["raw_tip"].fields]),
+            review=conform(reviews, RAW_SCHEMAS["raw_review"]),
+            keywords=files.read_json_any(spark, keywords_json, RAW_SCHEMAS["review_keywords"]),
+            text=(
+                files.read_json_array(spark, review_text_json, RAW_SCHEMAS["review_text"])
+                if review_text_json else None
+            ),
+        )
+
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, with_text: bool = False) -> "RawInputs":
         return cls(
@@ -171,6 +212,20 @@ def load_warehouse(raw: RawInputs, store: TableStore) -> tuple[DataFrame, DataFr
     return report, store.read(VIOLATIONS_TABLE)
 
 
+def register_views(store: TableStore, names: list[str] | None = None) -> list[str]:
+    """Expose the stored warehouse tables to Spark SQL as temporary views.
+
+    Views are replaced if they exist, so registering twice is harmless.
+    Returns the names registered.
+    """
+    registered = []
+    for name in names or LOAD_ORDER:
+        if store.exists(name):
+            store.read(name).createOrReplaceTempView(name)
+            registered.append(name)
+    return registered
+
+
 WAREHOUSE_LOAD_REPORT_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS rows_written FROM ({sql}) t"
     for name, sql in [

@@ -179,3 +179,37 @@ def test_store_replaces_appends_and_skips_replayed_tokens(spark, tmp_path):
     assert [r.x for r in reopened.read("t").collect()] == [3]
     reopened.reset({"t": a.schema})
     assert reopened.read("t").count() == 0 and reopened.tokens("t") == set()
+
+
+def test_loading_from_delivery_formats_builds_the_same_warehouse(spark, small_dir, tmp_path):
+    from reviewhouse.plans import warehouse
+    from reviewhouse.schemas import REVIEW_TEXT
+
+    raw = warehouse.RawInputs.from_folder(spark, small_dir, with_text=True)
+    base = str(tmp_path)
+    files.write_json_lines(raw.business, f"{base}/business")
+    files.write_json_lines(raw.checkin, f"{base}/checkin")
+    files.write_csv(raw.tip, f"{base}/tip")
+    files.write_json_array(raw.keywords, f"{base}/keywords")
+    files.write_json_array(raw.text, f"{base}/text", single_file=True)
+    delivered = warehouse.RawInputs.from_sources(
+        spark, f"{base}/business", f"{base}/checkin", f"{base}/tip", f"{base}/keywords",
+        users=raw.user, reviews=raw.review, review_text_json=f"{base}/text",
+    )
+    assert Counter(tuple(r) for r in delivered.text.collect()) == Counter(tuple(r) for r in raw.text.collect())
+    assert delivered.text.schema == REVIEW_TEXT
+    want = warehouse.build_tables(raw)
+    got = warehouse.build_tables(delivered)
+    for name in ("business", "geolocation", "checkins", "tips", "business_facts", "users_facts"):
+        assert Counter(str(tuple(r)) for r in got[name].collect()) == Counter(
+            str(tuple(r)) for r in want[name].collect()
+        ), name
+
+
+def test_stored_tables_can_be_queried_with_sql(spark, tmp_path):
+    from reviewhouse.plans import warehouse
+
+    store = TableStore(spark, str(tmp_path / "wh"), fresh=True)
+    store.overwrite("business", spark.createDataFrame([("b1",), ("b2",)], "business_id string"))
+    assert warehouse.register_views(store) == ["business"]
+    assert spark.sql("SELECT count(*) AS n FROM business").first().n == 2
