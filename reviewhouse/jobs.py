@@ -206,6 +206,17 @@ def city_year_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return insights.city_year_ratings(_reviews(spark, folder), location, geolocation)
 
 
+def location_rating_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    business = _raw(spark, folder, "raw_business")
+    geolocation = dimensions.geolocation_dimension(business)
+    location = dimensions.business_location(business, geolocation)
+    return insights.location_rating_rollup(_reviews(spark, folder), location, geolocation)
+
+
+def business_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.business_rating_trend(_reviews(spark, folder))
+
+
 def category_year_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return insights.category_year_ratings(business_dimension(spark, folder), _reviews(spark, folder))
 

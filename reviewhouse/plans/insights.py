@@ -248,3 +248,73 @@ def business_distinct_reviewers_approx(reviews: DataFrame, lg_k: int = 14) -> Da
             approx_distinct("user_id", lg_k).alias("reviewers_estimate"),
         )
     )
+
+
+def location_rating_rollup(reviews: DataFrame, business_location: DataFrame, geolocation: DataFrame) -> DataFrame:
+    """Reviewed businesses, reviews and mean rating per year at three levels.
+
+    One row per (year, state, city), per (year, state) and per year, from
+    grouping sets over the located yearly partials; ``level`` says which
+    ('city', 'state' or 'all'), so a subtotal is never mistaken for a NULL
+    name.  Reviews with NULL dates or of unlocated businesses are left out.
+    """
+    partials = (
+        _yearly_partials(reviews, "business_id")
+        .join(business_location, "business_id")
+        .join(geolocation, "geolocation_id")
+    )
+    rolled = partials.groupingSets(
+        [["year", "state", "city"], ["year", "state"], ["year"]], "year", "state", "city"
+    ).agg(
+        F.grouping_id().alias("_gid"),
+        F.count(F.lit(1)).alias("business_count"),
+        F.sum("n").cast("long").alias("review_count"),
+        _mean().alias("mean_stars"),
+    )
+    level = F.when(F.col("_gid") == 0, "city").when(F.col("_gid") == 1, "state").otherwise("all")
+    return rolled.select(
+        level.alias("level"), "state", "city", "year", "business_count", "review_count", "mean_stars"
+    )
+
+
+LOCATION_RATING_ROLLUP_SQL = f"""
+WITH loc AS ({BUSINESS_LOCATION_SQL}), g AS ({GEOLOCATION_DIMENSION_SQL}), r AS ({REVIEW_EXTRACT_SQL})
+SELECT CASE grouping(g.state, g.city) WHEN 0 THEN 'city' WHEN 1 THEN 'state' ELSE 'all' END AS level,
+       g.state, g.city, CAST(year(r.date) AS INTEGER) AS year,
+       count(DISTINCT r.business_id) AS business_count, count(*) AS review_count, avg(r.stars) AS mean_stars
+FROM r JOIN loc ON r.business_id = loc.business_id JOIN g ON loc.geolocation_id = g.geolocation_id
+WHERE r.date IS NOT NULL
+GROUP BY GROUPING SETS ((year(r.date), g.state, g.city), (year(r.date), g.state), (year(r.date)))
+"""
+
+
+def business_rating_trend(reviews: DataFrame) -> DataFrame:
+    """Each business's mean rating per review year next to its previous review year.
+
+    ``previous_year`` is the latest earlier year in which the business had
+    reviews; ``change`` is the difference of the two means (NULL for the
+    first year, or when either mean is NULL).  The window covers one row per
+    year of one business.
+    """
+    partials = _yearly_partials(reviews, "business_id").withColumn(
+        "mean_stars", F.when(F.col("stars_n") > 0, F.col("stars_total").cast("double") / F.col("stars_n"))
+    )
+    by_year = Window.partitionBy("business_id").orderBy("year")
+    return partials.select(
+        "business_id", "year", F.col("n").cast("long").alias("review_count"), "mean_stars",
+        F.lag("year").over(by_year).alias("previous_year"),
+        F.lag("mean_stars").over(by_year).alias("previous_mean_stars"),
+    ).withColumn("change", F.col("mean_stars") - F.col("previous_mean_stars"))
+
+
+BUSINESS_RATING_TREND_SQL = f"""
+WITH p AS (
+  SELECT business_id, CAST(year(date) AS INTEGER) AS year, count(*) AS review_count,
+         CASE WHEN count(stars) > 0 THEN CAST(sum(stars) AS DOUBLE) / count(stars) END AS mean_stars
+  FROM ({REVIEW_EXTRACT_SQL}) r WHERE date IS NOT NULL GROUP BY 1, 2
+)
+SELECT business_id, year, review_count, mean_stars,
+       lag(year) OVER w AS previous_year, lag(mean_stars) OVER w AS previous_mean_stars,
+       mean_stars - lag(mean_stars) OVER w AS change
+FROM p WINDOW w AS (PARTITION BY business_id ORDER BY year)
+"""
