@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewhouse.operators.contracts import conform
+from reviewhouse.operators.constraints import conform
 from reviewhouse.plans import activity, business_facts, dimensions, insights, keyphrases, user_facts
 from reviewhouse.plans import warehouse
 from reviewhouse.schemas import REVIEW_KEYWORDS, REVIEWS

@@ -1,4 +1,4 @@
-"""Table contracts: declared schemas, primary keys and references.
+"""Table constraints: declared schemas, primary keys and foreign keys.
 
 Files carry no constraints, so the warehouse checks its own keys before it
 writes a table.  The checks are aggregations, never self-joins: duplicate

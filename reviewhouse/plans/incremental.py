@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewhouse.operators.contracts import conform
+from reviewhouse.operators.constraints import conform
 from reviewhouse.plans.activity import daily_checkins_valid, review_extract
 from reviewhouse.schemas import CHECKINS, REVIEWS
 from reviewhouse.sources.store import TableStore

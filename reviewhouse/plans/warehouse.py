@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewhouse.operators.contracts import conform, key_violations, orphans
+from reviewhouse.operators.constraints import conform, key_violations, orphans
 from reviewhouse.plans import activity, business_facts, dimensions, user_facts
 from reviewhouse.plans.activity import DAILY_CHECKINS_SQL, DAILY_CHECKINS_VALID_SQL, REVIEW_EXTRACT_SQL
 from reviewhouse.plans.business_facts import BUSINESS_FACTS_SQL

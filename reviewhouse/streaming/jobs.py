@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewhouse.functions.parsing import parse_datetime, parse_whole_number
-from reviewhouse.operators.contracts import conform
+from reviewhouse.operators.constraints import conform
 from reviewhouse.operators.keys import occurrence_keys
 from reviewhouse.plans import activity, incremental, keyphrases
 from reviewhouse.schemas import RAW_CHECKIN, RAW_REVIEW, RAW_TIP, REVIEW_KEYWORDS, REVIEW_TEXT, REVIEWS, TIPS

@@ -8,7 +8,7 @@ from pyspark.sql import Row
 
 from reviewhouse.functions.parsing import parse_datetime, parse_whole_number
 from reviewhouse.functions.text import word_count
-from reviewhouse.operators.contracts import orphans
+from reviewhouse.operators.constraints import orphans
 from reviewhouse.plans import activity, business_facts, dimensions, keyphrases, user_facts
 from reviewhouse.schemas import RAW_BUSINESS, RAW_CHECKIN, RAW_REVIEW, RAW_TIP, RAW_USER, REVIEW_KEYWORDS, REVIEW_TEXT
 
@@ -140,7 +140,7 @@ def test_user_facts_tip_years_rounding_and_reactions(spark):
 
 
 def test_word_count_gate(spark):
-    nbsp = " "
+    nbsp = "\u00a0"
     texts = [
         ("n", None), ("b", "  \n\t "), ("w29", " ".join(["w"] * 29)), ("w30", " ".join(["w"] * 30)),
         ("nb30", nbsp.join(["w"] * 30)), ("sep", "\x1c".join(["w"] * 30)),
