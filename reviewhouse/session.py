@@ -26,6 +26,19 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.ui.enabled": "false",
 }
 
+# Additional settings for a large cluster reading tens of terabytes.  Many
+# shuffle partitions that AQE coalesces at run time keep every reduce task
+# near the advisory size whatever the input; RocksDB keeps streaming state
+# (deduplication keys) off the JVM heap and spills it to local disk.
+CLUSTER_CONF: dict[str, str] = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
 # Settings that only take effect when the session starts its own JVM.
 LAUNCH_CONF: dict[str, str] = {
     "spark.driver.memory": "8g",
