@@ -342,14 +342,7 @@ def review_jdbc_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     url = f"jdbc:derby:memory:reviews_{uuid.uuid4().hex[:12]};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     jdbc.append_table(reviews, url, "reviews", props)
-    years = reviews.agg(F.min(F.year("date")).alias("lo"), F.max(F.year("date")).alias("hi")).first()
-    slices = ['"date" IS NULL']
-    if years["lo"] is not None:
-        for year in range(years["lo"], years["hi"] + 1):
-            slices.append(
-                f'"date" >= TIMESTAMP(\'{year}-01-01 00:00:00\') AND "date" < TIMESTAMP(\'{year + 1}-01-01 00:00:00\')'
-            )
-    back = jdbc.read_table(spark, url, "reviews", props, predicates=slices)
+    back = jdbc.read_table_by_year(spark, url, "reviews", "date", props)
     return conform(back, REVIEWS)
 
 

@@ -62,14 +62,17 @@ class RawInputs:
         Businesses and check-ins are JSON Lines, tips CSV with a header, the
         keyphrase sidecar JSON Lines or JSON arrays, review texts JSON
         arrays; users and reviews come from database tables ``user`` and
-        ``review`` at ``jdbc_url`` (or as DataFrames).  Every file source
-        is read with its declared schema.
+        ``review`` at ``jdbc_url`` (or as DataFrames), read in parallel
+        slices by year of sign-up and review date.  Every file source is
+        read with its declared schema.
         """
         if users is None or reviews is None:
             if jdbc_url is None:
                 raise ValueError("pass jdbc_url, or users and reviews as DataFrames")
-            users = users if users is not None else jdbc.read_table(spark, jdbc_url, "user", jdbc_properties)
-            reviews = reviews if reviews is not None else jdbc.read_table(spark, jdbc_url, "review", jdbc_properties)
+            if users is None:
+                users = jdbc.read_table_by_year(spark, jdbc_url, "user", "member_since", jdbc_properties)
+            if reviews is None:
+                reviews = jdbc.read_table_by_year(spark, jdbc_url, "review", "date", jdbc_properties)
         return cls(
             business=files.read_json_lines(spark, business_json, RAW_SCHEMAS["raw_business"]),
             checkin=files.read_json_lines(spark, checkin_json, RAW_SCHEMAS["raw_checkin"]),

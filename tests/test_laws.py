@@ -213,3 +213,19 @@ def test_stored_tables_can_be_queried_with_sql(spark, tmp_path):
     store.overwrite("business", spark.createDataFrame([("b1",), ("b2",)], "business_id string"))
     assert warehouse.register_views(store) == ["business"]
     assert spark.sql("SELECT count(*) AS n FROM business").first().n == 2
+
+
+def test_jdbc_reads_in_year_slices_cover_every_row_once(spark, small_dir):
+    import uuid
+
+    from reviewhouse.sources import jdbc
+
+    users = jobs._raw(spark, small_dir, "raw_user")
+    # An in-memory database inside this process; nothing listens on a port.
+    url = f"jdbc:derby:memory:users_{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    jdbc.append_table(users, url, "users", props)
+    back = jdbc.read_table_by_year(spark, url, "users", "member_since", props)
+    assert back.rdd.getNumPartitions() > 2
+    assert Counter(tuple(r) for r in back.collect()) == Counter(tuple(r) for r in users.collect())
+    assert jdbc.year_slices("d", None, None) == ['"d" IS NULL', '"d" IS NOT NULL']
