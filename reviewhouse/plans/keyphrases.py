@@ -58,8 +58,13 @@ ROUNDS = 5
 
 
 def distinct_texts(review_text: DataFrame) -> DataFrame:
-    """One row per review_id (repeated deliveries of a text are copies)."""
-    return review_text.select("review_id", "text").distinct()
+    """One row per review_id (repeated deliveries of a text are copies).
+
+    The texts are hash-partitioned by review_id before duplicates are
+    removed, so the corpus is shuffled once and every later aggregate,
+    window or join keyed by (review_id, ...) reuses that partitioning.
+    """
+    return review_text.select("review_id", "text").repartition("review_id").distinct()
 
 
 def keyphrase_gate(review_text: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -196,7 +201,7 @@ def keyphrase_rank(
     out-edges in one left join and emits its own prior plus one share per
     edge, and one aggregate per (review_id, unit) forms the new rank.
     """
-    texts = eligible_texts(review_text, min_words).repartition("review_id")
+    texts = eligible_texts(review_text, min_words)
     # The unit sequences, then the graph and the priors, are written once
     # to the checkpoint folder: every round reads them instead of deriving
     # them again, and a lost executor replays only the rounds.
