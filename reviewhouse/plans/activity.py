@@ -32,9 +32,10 @@ def review_extract(raw_review: DataFrame) -> DataFrame:
 
     Repeated deliveries of a review are copies, so removing duplicate rows
     leaves one row per id; nothing else is filtered.  ``distinct`` runs as a
-    hash aggregate (``dropDuplicates`` on a key would sort every row), and
-    over a fixed column set it cannot be pruned, so every branch of a plan
-    that reads reviews shares one deduplicating shuffle.
+    hash aggregate combined map-side; ``dropDuplicates`` on the key would
+    prune unused columns from the shuffle but sorts every row twice (its
+    ``first`` of a string forces a sort-based aggregate), and measured
+    slower.
     """
     return raw_review.select(
         "review_id", "user_id", "business_id", "date", "stars", "cool", "funny", "useful"
