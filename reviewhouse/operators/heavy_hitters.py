@@ -1,10 +1,10 @@
 """Approximate top-k items per group with bounded memory (Misra-Gries).
 
 Each input partition summarises every group it sees with at most
-``capacity`` counters: counts are added batch by batch and, whenever a group
-holds more than ``capacity`` items, the (capacity+1)-th largest count is
-subtracted from all of its counters and items at or below zero are
-dropped.  The subtracted amount is the group's error in that partition: an
+``capacity`` counters: batch counts are buffered up to a fixed number of
+rows and then added in, and whenever a group holds more than ``capacity``
+items, the (capacity+1)-th largest count is subtracted from all of its
+counters and items at or below zero are dropped.  The subtracted amount is the group's error in that partition: an
 item's summary count is never above its true count and at most the error
 below it.  Only the summaries are shuffled, ``capacity`` rows per group and
 partition however large the group is, and they merge by adding counts and
@@ -49,24 +49,44 @@ def approx_top_k(
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Runs per partition; defined here so it ships to workers by value.
         state = pd.DataFrame({c: [] for c in keys + ["count"]})
-        errors = pd.DataFrame({c: [] for c in groups + ["error"]})
+        errors = []
+        pending = []
+        pending_rows = 0
+
+        def fold(state, pending):
+            merged = pd.concat([state] + pending).groupby(keys, dropna=False)["count"].sum().reset_index()
+            sizes = merged.groupby(groups, dropna=False)["count"].transform("size")
+            if not (sizes > capacity).any():
+                return merged, None
+            order = merged.sort_values(groups + ["count"], ascending=[True] * len(groups) + [False])
+            order["_pos"] = order.groupby(groups, dropna=False).cumcount()
+            cut = order[order["_pos"] == capacity][groups + ["count"]].rename(columns={"count": "_cut"})
+            merged = merged.merge(cut, on=groups, how="left")
+            merged["count"] = merged["count"] - merged["_cut"].fillna(0)
+            merged = merged[merged["count"] > 0].drop(columns=["_cut"])
+            return merged, cut.rename(columns={"_cut": "error"})
+
         for batch in batches:
             counted = batch.groupby(keys, dropna=False).size().rename("count").reset_index()
-            state = pd.concat([state, counted]).groupby(keys, dropna=False)["count"].sum().reset_index()
-            sizes = state.groupby(groups, dropna=False)["count"].transform("size")
-            if (sizes > capacity).any():
-                order = state.sort_values(groups + ["count"], ascending=[True] * len(groups) + [False])
-                order["_pos"] = order.groupby(groups, dropna=False).cumcount()
-                cut = order[order["_pos"] == capacity][groups + ["count"]].rename(columns={"count": "_cut"})
-                state = state.merge(cut, on=groups, how="left")
-                state["_cut"] = state["_cut"].fillna(0)
-                errors = pd.concat([errors, cut.rename(columns={"_cut": "error"})])
-                state["count"] = state["count"] - state["_cut"]
-                state = state[state["count"] > 0].drop(columns=["_cut"])
+            pending.append(counted)
+            pending_rows += len(counted)
+            # Fold only when the buffered counts outgrow the summary, so each
+            # row is re-aggregated a bounded number of times.
+            if pending_rows > max(100_000, 2 * len(state)):
+                state, cut = fold(state, pending)
+                if cut is not None:
+                    errors.append(cut)
+                pending, pending_rows = [], 0
+        if pending:
+            state, cut = fold(state, pending)
+            if cut is not None:
+                errors.append(cut)
         if not len(state):
             return
-        err = errors.groupby(groups, dropna=False)["error"].sum().reset_index() if len(errors) else None
-        out = state if err is None else state.merge(err, on=groups, how="left")
+        out = state
+        if errors:
+            err = pd.concat(errors).groupby(groups, dropna=False)["error"].sum().reset_index()
+            out = state.merge(err, on=groups, how="left")
         if "error" not in out:
             out["error"] = 0
         out["error"] = out["error"].fillna(0).astype("int64")
