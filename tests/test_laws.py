@@ -229,3 +229,13 @@ def test_jdbc_reads_in_year_slices_cover_every_row_once(spark, small_dir):
     assert back.rdd.getNumPartitions() > 2
     assert Counter(tuple(r) for r in back.collect()) == Counter(tuple(r) for r in users.collect())
     assert jdbc.year_slices("d", None, None) == ['"d" IS NULL', '"d" IS NOT NULL']
+
+
+def test_command_line_lists_every_job(capsys):
+    from reviewhouse.__main__ import job_names, main
+
+    names = job_names()
+    assert "business_facts_table" in names and "warehouse_load_report" in names
+    assert "_raw" not in names and "new_work_dir" not in names
+    assert main(["list"]) == 0
+    assert capsys.readouterr().out.split() == names
