@@ -23,21 +23,23 @@ from reviewhouse.plans import activity, incremental, keyphrases
 from reviewhouse.schemas import RAW_CHECKIN, RAW_REVIEW, RAW_TIP, REVIEW_KEYWORDS, REVIEW_TEXT, REVIEWS, TIPS
 from reviewhouse.sources.store import TableStore
 
-# Reviews arrive up to 900 days after their date; the watermark trails the
-# latest date seen by more than that, so no such row is ever dropped as late.
-REVIEW_LATENESS = "1000 days"
-
-
-def _deduplicated_reviews(reviews: DataFrame) -> DataFrame:
-    """Drop redelivered reviews, keeping dedup state bounded by a watermark.
-
-    Watermarks need a zoned timestamp, so the wall-clock ``date`` is read in
-    the session zone as ``event_time``; copies of a review share their date
-    and therefore their event time.
+def _deduplicated_reviews(reviews: DataFrame, max_lateness: str | None = None) -> DataFrame:
+    """Drop redelivered reviews, keeping the first delivery of each review_id.
+
+    By default the deduplication state keeps every review id seen, which is
+    exact whatever order rows arrive in (on a cluster, keep that state in
+    RocksDB: ``session.CLUSTER_CONF``).  When the input guarantees that no
+    row arrives more than ``max_lateness`` (for example ``"900 days"``)
+    after a later-dated one, passing it bounds the state with a watermark;
+    rows later than that would then be dropped as late.  Watermarks need a
+    zoned timestamp, so the wall-clock ``date`` is read in the session zone
+    as ``event_time``; copies of a review share their date.
     """
+    if max_lateness is None:
+        return reviews.dropDuplicates(["review_id"])
     timed = reviews.withColumn("event_time", F.col("date").cast("timestamp"))
     return (
-        timed.withWatermark("event_time", REVIEW_LATENESS)
+        timed.withWatermark("event_time", max_lateness)
         .dropDuplicates(["review_id", "event_time"])
         .drop("event_time")
     )
@@ -98,19 +100,19 @@ def review_partials_table(store: TableStore, table: str = "business_year_partial
 
 def business_year_stream(
     spark: SparkSession, landing: str, store: TableStore, checkpoint: str,
-    table: str = "business_year_partials", available_now: bool = True,
+    table: str = "business_year_partials", available_now: bool = True, max_lateness: str | None = None,
 ) -> StreamingQuery:
     """Keep per-business yearly review counts and mean ratings current.
 
     Redelivered reviews are dropped by streaming deduplication on
-    (review_id, date) under a watermark, so the dedup state only holds
-    reviews of the last ``REVIEW_LATENESS`` and late rows still count.  Each
-    batch appends its additive partials (count, star total, star count);
+    review_id, so late rows count once whenever they arrive (see
+    ``_deduplicated_reviews`` for bounding the state).  Each batch appends
+    its additive partials (count, star total, star count);
     readers add them up, and every few batches they are folded into one
     version, so a batch costs work in proportion to the batch.
     """
     reviews = read_landing(spark, landing, RAW_REVIEW).where(F.col("date").isNotNull())
-    fresh = _deduplicated_reviews(reviews)
+    fresh = _deduplicated_reviews(reviews, max_lateness)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         token = _token(batch_id)
@@ -136,16 +138,15 @@ def business_year_stream(
 
 def review_landing_stream(
     spark: SparkSession, landing: str, store: TableStore, checkpoint: str,
-    table: str = "reviews", available_now: bool = True,
+    table: str = "reviews", available_now: bool = True, max_lateness: str | None = None,
 ) -> StreamingQuery:
     """Land streamed review deliveries in the reviews table exactly once each.
 
-    Streaming deduplication on (review_id, date) drops redeliveries, also
-    across restarts because its state lives in the checkpoint; the
-    watermark bounds that state.  Reviews without a date are kept, and stay
-    in the state.
+    Streaming deduplication on review_id drops redeliveries, also across
+    restarts because its state lives in the checkpoint.  Reviews without a
+    date are kept.
     """
-    fresh = _deduplicated_reviews(read_landing(spark, landing, RAW_REVIEW))
+    fresh = _deduplicated_reviews(read_landing(spark, landing, RAW_REVIEW), max_lateness)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         store.append(table, conform(batch, REVIEWS), token=_token(batch_id))

@@ -58,3 +58,15 @@ def test_review_stream_lands_each_review_once(spark, tmp_path):
     streams.review_landing_stream(spark, landing, store, checkpoint).awaitTermination()
     stored = sorted(r.review_id for r in store.read("reviews").collect())
     assert stored == ["r1", "r2", "r3", "r4"]
+
+
+def test_bounded_dedup_state_keeps_rows_within_the_lateness(spark, tmp_path):
+    early, mid, later = dt.datetime(2020, 1, 1), dt.datetime(2021, 6, 1), dt.datetime(2022, 1, 1)
+    first = [("r1", "u1", "b1", mid, 5, 0, 0, 0), ("r2", "u1", "b1", later, 4, 0, 0, 0)]
+    # r3 arrives about two years after a later-dated review; r1 arrives again.
+    second = [("r3", "u2", "b1", early, 3, 0, 0, 0), ("r1", "u1", "b1", mid, 5, 0, 0, 0)]
+    landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
+    store = TableStore(spark, str(tmp_path / "store"), fresh=True)
+    _land(spark, [first, second], RAW_REVIEW, landing, 0)
+    streams.review_landing_stream(spark, landing, store, checkpoint, max_lateness="900 days").awaitTermination()
+    assert sorted(r.review_id for r in store.read("reviews").collect()) == ["r1", "r2", "r3"]
