@@ -8,6 +8,7 @@ drops them and is what the load writes.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -152,6 +153,12 @@ def table_orphans(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 LOAD_ORDER = list(TABLE_SCHEMAS)
+# Parents, then the tables that refer to them, then the facts.
+LOAD_WAVES = [
+    ["business", "geolocation", "users"],
+    ["checkins", "tips", "reviews"],
+    ["business_facts", "users_facts"],
+]
 VIOLATIONS_TABLE = "load_violations"
 VIOLATIONS_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -190,8 +197,9 @@ def load_warehouse(raw: RawInputs, store: TableStore) -> tuple[DataFrame, DataFr
 
     All eight targets are reset first, so a rerun after a stop starts from
     empty tables and ends exactly like one clean run.  Each table is
-    conformed to its declared schema and written, parents before children,
-    into staged folders that readers do not see yet.  The key checks and
+    conformed to its declared schema and written into staged folders that
+    readers do not see yet, in waves: parents, then the tables that refer to
+    them, then the facts (tables of one wave are written side by side).  The key checks and
     the reference checks (against the staged parents) then run as one job
     over the written files, so no table is computed twice, and their
     findings go to ``load_violations`` rather than failing the load.
@@ -202,8 +210,15 @@ def load_warehouse(raw: RawInputs, store: TableStore) -> tuple[DataFrame, DataFr
     store.reset({**TABLE_SCHEMAS, VIOLATIONS_TABLE: VIOLATIONS_SCHEMA})
     tables = build_tables(raw, loadable=True)
     staged = {}
-    for name in LOAD_ORDER:
-        staged[name] = store.stage(name, conform(tables[name], TABLE_SCHEMAS[name]))
+    # Tables of one wave do not refer to each other, so their Spark jobs run
+    # side by side; a wave starts only when the previous one is written.
+    with ThreadPoolExecutor(max_workers=max(len(w) for w in LOAD_WAVES)) as pool:
+        for wave in LOAD_WAVES:
+            futures = {
+                name: pool.submit(store.stage, name, conform(tables[name], TABLE_SCHEMAS[name])) for name in wave
+            }
+            for name, future in futures.items():
+                staged[name] = future.result()
     written = {name: store.staged_rows(staged[name]) for name in LOAD_ORDER}
     checks = reduce(DataFrame.unionByName, [_table_checks(name, written[name], written) for name in LOAD_ORDER])
     violations = store.stage(VIOLATIONS_TABLE, checks)
