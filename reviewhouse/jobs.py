@@ -58,148 +58,181 @@ def _users(spark: SparkSession, folder: str) -> DataFrame:
 # --- dimensions ----------------------------------------------------------------
 
 def business_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The business table: one row per business, opening hours as seven weekday columns."""
     return dimensions.business_dimension(_raw(spark, folder, "raw_business"))
 
 
 def geolocation_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The geolocation table: distinct (state, city) pairs numbered in sorted order."""
     return dimensions.geolocation_dimension(_raw(spark, folder, "raw_business"))
 
 
 def business_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Location key of each business with a usable state and city."""
     return _location(spark, folder)
 
 
 def user_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The users table, copied from the user source."""
     return _users(spark, folder)
 
 
 # --- reviews, check-ins, tips -------------------------------------------------------
 
 def review_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The reviews table (without text): one row per review id."""
     return _reviews(spark, folder)
 
 
 def daily_checkins(spark: SparkSession, folder: str) -> DataFrame:
+    """Check-ins per business and day, with one NULL-day row per business with invalid tokens."""
     return activity.daily_checkins(_raw(spark, folder, "raw_checkin"))
 
 
 def daily_checkins_valid(spark: SparkSession, folder: str) -> DataFrame:
+    """Check-ins per business and day over valid tokens only (the loadable checkins table)."""
     return activity.daily_checkins_valid(_raw(spark, folder, "raw_checkin"))
 
 
 def checkin_events(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per packed check-in token with its parsed time."""
     return activity.checkin_events(_raw(spark, folder, "raw_checkin"))
 
 
 def checkin_token_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Invalid check-in tokens per business and how often they occur."""
     return activity.checkin_token_quarantine(_raw(spark, folder, "raw_checkin"))
 
 
 def business_monthly_checkins(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid check-ins per business and calendar month."""
     return activity.business_monthly_checkins(daily_checkins_valid(spark, folder))
 
 
 def checkin_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid check-ins and distinct businesses per weekday and hour of day."""
     return activity.checkin_hour_profile(checkin_events(spark, folder))
 
 
 def tip_typed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw tip with its count and date typed next to the original text."""
     return activity.tip_typed(_raw(spark, folder, "raw_tip"))
 
 
 def tip_content_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw tip with a 64-bit key derived from its content."""
     return activity.tip_content_key(_raw(spark, folder, "raw_tip"))
 
 
 def clean_tips(spark: SparkSession, folder: str) -> DataFrame:
+    """The tips table: tips by non-empty users on located businesses, keyed and typed."""
     return activity.clean_tips(_raw(spark, folder, "raw_tip"), _location(spark, folder))
 
 
 def tip_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw tips the tips table rejects, with the reason."""
     return activity.tip_quarantine(_raw(spark, folder, "raw_tip"), _location(spark, folder))
 
 
 # --- business facts ------------------------------------------------------------------
 
 def review_keywords_attached(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews with their sidecar phrase lists ([] when there is none)."""
     return _attached(spark, folder)
 
 
 def business_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Review count, mean rating and distinct phrases per business and year."""
     return business_facts.business_year(_attached(spark, folder))
 
 
 def business_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts over the distinct phrases of each located business-year."""
     return business_facts.business_word_counts(_attached(spark, folder), _location(spark, folder))
 
 
 def business_top_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifteen most frequent words of each located business-year."""
     return business_facts.business_top_words(business_word_counts(spark, folder))
 
 
 def business_facts_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The business_facts table: review count, mean rating and top keywords per located business-year."""
     return business_facts.business_facts(_attached(spark, folder), _location(spark, folder))
 
 
 def business_facts_drop_empty(spark: SparkSession, folder: str) -> DataFrame:
+    """Business facts that never count the empty word; groups without words get []."""
     return business_facts.business_facts_drop_empty(_attached(spark, folder), _location(spark, folder))
 
 
 def business_facts_with_checkins(spark: SparkSession, folder: str) -> DataFrame:
+    """Located business-years with review measures and valid check-ins."""
     return business_facts.business_facts_with_checkins(
         _reviews(spark, folder), _location(spark, folder), daily_checkins_valid(spark, folder)
     )
 
 
 def business_top_words_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Bounded-memory estimate of each located business-year's top fifteen words."""
     return business_facts.business_top_words_approx(_attached(spark, folder), _location(spark, folder))
 
 
 def city_top_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifteen most frequent keyphrase words of each location and year."""
     return business_facts.city_top_words(business_word_counts(spark, folder), _location(spark, folder))
 
 
 # --- user facts --------------------------------------------------------------------------
 
 def user_review_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Review count, rounded mean rating, distinct businesses and reactions per user and year."""
     return _review_year(spark, folder)
 
 
 def user_tip_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Tip count and compliment total of kept tips per user and year."""
     return _tip_year(spark, folder)
 
 
 def users_facts_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The users_facts table as built by default (tips only in review years)."""
     return user_facts.users_facts(_users(spark, folder), _review_year(spark, folder), _tip_year(spark, folder))
 
 
 def users_facts_all_years(spark: SparkSession, folder: str) -> DataFrame:
+    """User facts over both review years and tip-only years."""
     return user_facts.users_facts_all_years(
         _users(spark, folder), _review_year(spark, folder), _tip_year(spark, folder)
     )
 
 
 def users_facts_loadable(spark: SparkSession, folder: str) -> DataFrame:
+    """User facts without NULL years (the loadable users_facts table)."""
     return user_facts.users_facts_loadable(users_facts_table(spark, folder))
 
 
 def tip_only_user_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Tip groups of known users that the default user facts leave out."""
     return user_facts.tip_only_user_years(
         _users(spark, folder), _review_year(spark, folder), _tip_year(spark, folder)
     )
 
 
 def top_reviewers_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten users with most reviews in each year."""
     return user_facts.top_reviewers_by_year(users_facts_loadable(spark, folder))
 
 
 def user_business_count_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """user_review_year with the distinct-business count estimated by a sketch."""
     return user_facts.user_business_count_approx(_reviews(spark, folder))
 
 
 # --- summaries ----------------------------------------------------------------------------
 
 def city_year_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviewed businesses, reviews and mean rating per location and year."""
     business = _raw(spark, folder, "raw_business")
     geolocation = dimensions.geolocation_dimension(business)
     location = dimensions.business_location(business, geolocation)
@@ -207,6 +240,7 @@ def city_year_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def location_rating_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviewed businesses, reviews and mean rating per year at city, state and overall level."""
     business = _raw(spark, folder, "raw_business")
     geolocation = dimensions.geolocation_dimension(business)
     location = dimensions.business_location(business, geolocation)
@@ -214,51 +248,62 @@ def location_rating_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def business_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each business's yearly mean rating next to its previous review year's."""
     return insights.business_rating_trend(_reviews(spark, folder))
 
 
 def category_year_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviewed businesses, reviews and mean rating per business category and year."""
     return insights.category_year_ratings(business_dimension(spark, folder), _reviews(spark, folder))
 
 
 def open_closed_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Review volume and mean rating of open versus closed businesses per year."""
     return insights.open_closed_ratings(business_dimension(spark, folder), _reviews(spark, folder))
 
 
 def signup_cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Active users and reviews per sign-up year and review year."""
     return insights.signup_cohort_activity(_users(spark, folder), _reviews(spark, folder))
 
 
 def business_reaction_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Cool, funny and useful totals per business and review year."""
     return insights.business_reaction_totals(_reviews(spark, folder))
 
 
 def business_cumulative_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Running review count and running mean rating per business by year."""
     return insights.business_cumulative_rating(_reviews(spark, folder))
 
 
 def user_first_review_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole days from each user's sign-up to their first dated review."""
     return insights.user_first_review_lag(_users(spark, folder), _reviews(spark, folder))
 
 
 def business_distinct_reviewers_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews and estimated distinct reviewers per business and year."""
     return insights.business_distinct_reviewers_approx(_reviews(spark, folder))
 
 
 # --- checks -----------------------------------------------------------------------------------
 
 def key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Duplicate and NULL primary keys in the eight tables as built by default."""
     tables = warehouse.build_tables(warehouse.RawInputs.from_folder(spark, folder))
     return warehouse.table_key_violations(tables)
 
 
 def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Child rows whose foreign key has no parent, for the eight references."""
     raw = warehouse.RawInputs.from_folder(spark, folder)
     tables = warehouse.build_tables(raw, key_tips=False)
     return warehouse.table_orphans(tables)
 
 
 def keyword_sidecar_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Sidecar review ids listed more than once or naming no known review."""
     return warehouse.keyword_sidecar_violations(
         _raw(spark, folder, "review_keywords"), _raw(spark, folder, "raw_review")
     )
@@ -267,26 +312,32 @@ def keyword_sidecar_violations(spark: SparkSession, folder: str) -> DataFrame:
 # --- review texts and keyphrases ------------------------------------------------------------
 
 def keyphrase_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Word count of each review text and whether it is long enough for keyphrases."""
     return keyphrases.keyphrase_gate(_raw(spark, folder, "review_text"))
 
 
 def first_n_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The first thousand distinct review texts by review id, for a trial run."""
     return keyphrases.first_n_reviews(_raw(spark, folder, "review_text"))
 
 
 def review_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of each lower-cased token per eligible review text."""
     return keyphrases.review_token_counts(_raw(spark, folder, "review_text"))
 
 
 def review_token_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of each ordered pair of neighbouring tokens per eligible review text."""
     return keyphrases.review_token_pairs(_raw(spark, folder, "review_text"))
 
 
 def keyphrase_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank of every word unit of every eligible review text."""
     return keyphrases.keyphrase_rank(_raw(spark, folder, "review_text"))
 
 
 def business_facts_from_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Business facts built from review texts through the keyphrase job instead of the sidecar."""
     # The extracted sidecar (one short list per review) feeds two branches of
     # the fact plan; it is checkpointed so the extraction runs once.
     shared_dir(spark)
