@@ -2,10 +2,10 @@
 
 Each batch is committed as a new version carrying the batch id, so a
 replayed batch id is skipped and a stop in the middle of a merge leaves the
-previous version in place.  Additive tables (daily check-in counts) append
-per-batch partials and are summed on read, with periodic compaction; the
-reviews table is rewritten per delivery, which makes any repeated delivery
-a no-op by construction.
+previous version in place.  Tables append each batch as a new version and
+are merged on read (daily check-in counts are summed per key, reviews keep
+the latest delivery of each id), with periodic compaction, so a batch costs
+work in proportion to the batch rather than to the table.
 """
 
 from __future__ import annotations
@@ -19,20 +19,39 @@ from reviewhouse.schemas import CHECKINS, REVIEWS
 from reviewhouse.sources.store import TableStore
 
 
-def upsert_reviews(store: TableStore, table: str, batch: DataFrame, token: str | None = None) -> int:
+def read_reviews(store: TableStore, table: str = "reviews") -> DataFrame:
+    """The stored reviews: for each review id, the row of the latest delivery."""
+    versioned = store.read_with_versions(table)
+    latest = versioned.groupBy("review_id").agg(
+        F.max_by(F.struct(*[c for c in REVIEWS.fieldNames() if c != "review_id"]), "commit_version").alias("row")
+    )
+    return conform(latest.select("review_id", "row.*"), REVIEWS)
+
+
+def upsert_reviews(
+    store: TableStore, table: str, batch: DataFrame, token: str | None = None, compact_every: int = 8
+) -> int:
     """Merge a delivery of raw reviews into the stored reviews table by review_id.
 
-    New ids are inserted and present ids replaced by the delivered row;
-    repeated deliveries inside the batch are copies and count once.  Merging
-    the same batch again leaves the table as it was.
+    The delivery's rows (repeats inside it are copies and count once) are
+    appended as a new version, so a delivery costs work in proportion to
+    its size; readers (``read_reviews``) keep each review id's row from the
+    latest version, which inserts new ids and replaces present ones.
+    Merging the same delivery again leaves the result as it was.  Every
+    ``compact_every`` deliveries the versions are folded into one.
     """
+    if token is not None and token in store.tokens(table):
+        return 0
     incoming = conform(review_extract(batch), REVIEWS)
-    if store.exists(table):
-        kept = store.read(table).join(incoming.select("review_id"), "review_id", "left_anti")
-        merged = kept.unionByName(incoming)
-    else:
-        merged = incoming
-    return store.overwrite(table, merged, token=token)
+    if store.exists(table) and store.pending(table) + 1 >= compact_every:
+        versioned = store.read_with_versions(table)
+        newest = F.lit(store.log()[-1].version + 1).cast("long")
+        both = versioned.unionByName(incoming.withColumn("commit_version", newest))
+        folded = both.groupBy("review_id").agg(
+            F.max_by(F.struct(*[c for c in REVIEWS.fieldNames() if c != "review_id"]), "commit_version").alias("row")
+        )
+        return store.overwrite(table, conform(folded.select("review_id", "row.*"), REVIEWS), token=token)
+    return store.append(table, incoming, token=token)
 
 
 # Appended partial versions a merge-on-read table collects before the next

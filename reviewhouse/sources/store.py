@@ -131,6 +131,25 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def read_with_versions(self, name: str, column: str = "commit_version") -> DataFrame:
+        """The committed contents with the version that wrote each row."""
+        live = self._live(self.commits(name))
+        if not live:
+            raise KeyError(f"table {name} has no committed contents under {self.root}")
+        schema = T.StructType.fromJson(json.loads(live[-1].schema))
+        parts = [
+            self.spark.read.schema(schema).parquet(f"{self.root}/{name}/{c.folder}").withColumn(
+                column, F.lit(c.version).cast("long")
+            )
+            for c in live if c.folder and c.rows > 0
+        ]
+        if not parts:
+            return self.spark.createDataFrame([], schema).withColumn(column, F.lit(None).cast("long"))
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
     def stage(self, name: str, df: DataFrame) -> Staged:
         """Write ``df`` into a new, not yet committed folder of the table.
 

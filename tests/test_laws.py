@@ -239,3 +239,23 @@ def test_command_line_lists_every_job(capsys):
     assert "_raw" not in names and "new_work_dir" not in names
     assert main(["list"]) == 0
     assert capsys.readouterr().out.split() == names
+
+
+def test_review_upserts_replace_rows_and_ignore_repeats(spark, tmp_path):
+    import datetime as dt
+
+    from reviewhouse.plans import incremental
+    from reviewhouse.schemas import RAW_REVIEW
+
+    day = dt.datetime(2020, 1, 1)
+    first = spark.createDataFrame([("r1", "u1", "b1", day, 3, 0, 0, 0), ("r2", "u2", "b1", day, 4, 0, 0, 0)], RAW_REVIEW)
+    second = spark.createDataFrame([("r1", "u1", "b1", day, 5, 1, 1, 1), ("r3", "u3", "b2", None, 2, 0, 0, 0)], RAW_REVIEW)
+    store = TableStore(spark, str(tmp_path / "store"), fresh=True)
+    deliveries = [second, second, first, first.where("review_id = 'r2'")] * 3
+    for i, delivery in enumerate(deliveries):
+        incremental.upsert_reviews(store, "reviews", delivery, token=f"d{i}", compact_every=4)
+    got = {r.review_id: r.stars for r in incremental.read_reviews(store).collect()}
+    assert got == {"r1": 3, "r2": 4, "r3": 2}
+    incremental.upsert_reviews(store, "reviews", second, token="last")
+    got = {r.review_id: r.stars for r in incremental.read_reviews(store).collect()}
+    assert got == {"r1": 5, "r2": 4, "r3": 2}
