@@ -121,7 +121,11 @@ class TableStore:
         return sum(c.rows for c in self._live(self.commits(name)))
 
     def read(self, name: str) -> DataFrame:
-        """The committed contents of a table."""
+        """The committed contents of a table.
+
+        For a merge-on-read table (one that batches append versions to) this
+        is every appended row; its own reader merges them.
+        """
         live = self._live(self.commits(name))
         if not live:
             raise KeyError(f"table {name} has no committed contents under {self.root}")
