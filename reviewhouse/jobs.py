@@ -336,6 +336,12 @@ def keyphrase_rank(spark: SparkSession, folder: str) -> DataFrame:
     return keyphrases.keyphrase_rank(_raw(spark, folder, "review_text"))
 
 
+def keyphrase_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per review, the word overlap between the delivered sidecar and extracted keyphrases."""
+    extracted = keyphrases.extract_keyphrases(_raw(spark, folder, "review_text"))
+    return keyphrases.keyphrase_agreement(_raw(spark, folder, "review_keywords"), extracted)
+
+
 def business_facts_from_text(spark: SparkSession, folder: str) -> DataFrame:
     """Business facts built from review texts through the keyphrase job instead of the sidecar."""
     # The extracted sidecar (one short list per review) feeds two branches of

@@ -271,3 +271,34 @@ def extract_keyphrases(
     return ids.join(phrases, "review_id", "left").select(
         "review_id", F.coalesce(F.col("keywords"), F.array().cast("array<string>")).alias("keywords")
     )
+
+
+def _phrase_word_set(sidecar: DataFrame, flag: str) -> DataFrame:
+    """Distinct lower-cased words of each review's phrases, with a presence flag."""
+    words = sidecar.select("review_id", F.explode("keywords").alias("phrase")).select(
+        "review_id", F.explode(F.split(F.lower(F.col("phrase")), " ")).alias("word")
+    )
+    return words.where(F.col("word") != "").distinct().withColumn(flag, F.lit(True))
+
+
+def keyphrase_agreement(sidecar: DataFrame, extracted: DataFrame) -> DataFrame:
+    """How far extracted keyphrases agree with a delivered sidecar, per review.
+
+    Both sides are reduced to the distinct lower-cased words of their
+    phrases (a review listed twice in the sidecar contributes both lists).
+    One row per review with words on both sides: sidecar_words,
+    extracted_words, shared_words and their Jaccard overlap
+    ``shared / (sidecar + extracted - shared)``.
+    """
+    a = _phrase_word_set(sidecar, "in_sidecar")
+    b = _phrase_word_set(extracted, "in_extracted")
+    both = a.join(b, ["review_id", "word"], "full")
+    counted = both.groupBy("review_id").agg(
+        F.count("in_sidecar").alias("sidecar_words"),
+        F.count("in_extracted").alias("extracted_words"),
+        F.count(F.when(F.col("in_sidecar") & F.col("in_extracted"), 1)).alias("shared_words"),
+    )
+    union = F.col("sidecar_words") + F.col("extracted_words") - F.col("shared_words")
+    return counted.where((F.col("sidecar_words") > 0) & (F.col("extracted_words") > 0)).withColumn(
+        "jaccard", F.col("shared_words") / union
+    )

@@ -259,3 +259,27 @@ def test_review_upserts_replace_rows_and_ignore_repeats(spark, tmp_path):
     incremental.upsert_reviews(store, "reviews", second, token="last")
     got = {r.review_id: r.stars for r in incremental.read_reviews(store).collect()}
     assert got == {"r1": 5, "r2": 4, "r3": 2}
+
+
+def test_keyphrase_agreement_matches_word_sets(spark, small_dir):
+    sidecar = jobs._raw(spark, small_dir, "review_keywords")
+    extracted = keyphrases.extract_keyphrases(jobs._raw(spark, small_dir, "review_text"))
+
+    def word_sets(df):
+        sets = {}
+        for r in df.collect():
+            for phrase in r.keywords or []:
+                if phrase is not None:
+                    sets.setdefault(r.review_id, set()).update(w for w in phrase.lower().split(" ") if w)
+        return sets
+
+    a, b = word_sets(sidecar), word_sets(extracted)
+    expected = {
+        rid: (len(a[rid]), len(b[rid]), len(a[rid] & b[rid]), len(a[rid] & b[rid]) / len(a[rid] | b[rid]))
+        for rid in set(a) & set(b) if a[rid] and b[rid]
+    }
+    got = {
+        r.review_id: (r.sidecar_words, r.extracted_words, r.shared_words, r.jaccard)
+        for r in keyphrases.keyphrase_agreement(sidecar, extracted).collect()
+    }
+    assert got == expected
