@@ -346,8 +346,11 @@ def business_facts_from_text(spark: SparkSession, folder: str) -> DataFrame:
     """Business facts built from review texts through the keyphrase job instead of the sidecar."""
     # The extracted sidecar (one short list per review) feeds two branches of
     # the fact plan; it is checkpointed so the extraction runs once.
+    # Reviews without extracted phrases get [] when phrases are attached, so
+    # only the extracted lists are needed, not a row for every review id.
     shared_dir(spark)
-    sidecar = keyphrases.extract_keyphrases(_raw(spark, folder, "review_text")).checkpoint()
+    ranks = keyphrases.keyphrase_rank(_raw(spark, folder, "review_text"))
+    sidecar = keyphrases.select_keyphrases(ranks).checkpoint()
     attached = business_facts.review_keywords_attached(_reviews(spark, folder), sidecar)
     return business_facts.business_facts(attached, _location(spark, folder))
 
