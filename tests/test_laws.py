@@ -283,3 +283,14 @@ def test_keyphrase_agreement_matches_word_sets(spark, small_dir):
         for r in keyphrases.keyphrase_agreement(sidecar, extracted).collect()
     }
     assert got == expected
+
+
+def test_command_line_load_and_run(spark, small_dir, tmp_path, capsys):
+    from reviewhouse.__main__ import main
+
+    assert main(["--local", "load", small_dir, str(tmp_path / "store")]) == 0
+    report = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    expected = {r.table_name: str(r.rows_written) for r in jobs.warehouse_load_report(spark, small_dir).collect()}
+    assert {k: v for k, v in report.items() if k != "violations"} == expected
+    assert main(["--local", "run", "business_year", small_dir, str(tmp_path / "out")]) == 0
+    assert spark.read.parquet(str(tmp_path / "out")).count() == jobs.business_year(spark, small_dir).count()
