@@ -68,6 +68,19 @@ def _token(batch_id: int) -> str:
     return f"batch-{batch_id:012d}"
 
 
+def _replayed(store: TableStore, table: str, batch: DataFrame, token: str) -> bool:
+    """True when ``token`` is already committed to ``table``.
+
+    A replayed micro-batch is still run through Spark's ``noop`` sink, so
+    stateful operators upstream (deduplication) commit their state for
+    that batch as Spark expects; nothing is written again.
+    """
+    if token not in store.tokens(table):
+        return False
+    batch.write.format("noop").mode("overwrite").save()
+    return True
+
+
 def daily_checkins_stream(
     spark: SparkSession, landing: str, store: TableStore, checkpoint: str,
     table: str = "checkins", available_now: bool = True,
@@ -116,7 +129,7 @@ def business_year_stream(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         token = _token(batch_id)
-        if token in store.tokens(table):
+        if _replayed(store, table, batch, token):
             return
         partials = batch.groupBy("business_id", F.year("date").alias("year")).agg(
             F.count(F.lit(1)).alias("review_count"),
@@ -149,7 +162,9 @@ def review_landing_stream(
     fresh = _deduplicated_reviews(read_landing(spark, landing, RAW_REVIEW), max_lateness)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        store.append(table, conform(batch, REVIEWS), token=_token(batch_id))
+        token = _token(batch_id)
+        if not _replayed(store, table, batch, token):
+            store.append(table, conform(batch, REVIEWS), token=token)
 
     return _start(fresh, append, checkpoint, available_now)
 
@@ -194,6 +209,15 @@ def keyphrase_stream(
     texts = read_landing(spark, landing, REVIEW_TEXT).dropDuplicates(["review_id"])
 
     def extract(batch: DataFrame, batch_id: int) -> None:
-        store.append(table, conform(keyphrases.extract_keyphrases(batch), REVIEW_KEYWORDS), token=_token(batch_id))
+        token = _token(batch_id)
+        if _replayed(store, table, batch, token):
+            return
+        # The extraction reads the batch more than once; keeping it cached
+        # runs the upstream deduplication once per batch.
+        batch.persist()
+        try:
+            store.append(table, conform(keyphrases.extract_keyphrases(batch), REVIEW_KEYWORDS), token=token)
+        finally:
+            batch.unpersist()
 
     return _start(texts, extract, checkpoint, available_now)

@@ -70,3 +70,24 @@ def test_bounded_dedup_state_keeps_rows_within_the_lateness(spark, tmp_path):
     _land(spark, [first, second], RAW_REVIEW, landing, 0)
     streams.review_landing_stream(spark, landing, store, checkpoint, max_lateness="900 days").awaitTermination()
     assert sorted(r.review_id for r in store.read("reviews").collect()) == ["r1", "r2", "r3"]
+
+
+def test_business_year_stream_counts_each_review_once_across_a_replay(spark, tmp_path):
+    d1, d2 = dt.datetime(2020, 5, 1), dt.datetime(2021, 2, 1)
+    batches = [
+        [("r1", "u1", "b1", d1, 5, 0, 0, 0), ("r2", "u2", "b1", d1, None, 0, 0, 0)],
+        [("r3", "u1", "b1", d2, 3, 0, 0, 0), ("r1", "u1", "b1", d1, 5, 0, 0, 0)],
+        [("r4", "u3", "b2", None, 4, 0, 0, 0), ("r5", "u3", "b2", d2, 2, 0, 0, 0)],
+    ]
+    landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
+    store = TableStore(spark, str(tmp_path / "store"), fresh=True)
+    _land(spark, batches[:2], RAW_REVIEW, landing, 0)
+    streams.business_year_stream(spark, landing, store, checkpoint).awaitTermination()
+    for marker in ("1", ".1.crc"):
+        path = os.path.join(checkpoint, "commits", marker)
+        if os.path.exists(path):
+            os.remove(path)
+    _land(spark, batches[2:], RAW_REVIEW, landing, 2)
+    streams.business_year_stream(spark, landing, store, checkpoint).awaitTermination()
+    got = {(r.business_id, r.year): (r.review_count, r.stars) for r in streams.review_partials_table(store).collect()}
+    assert got == {("b1", 2020): (2, 5.0), ("b1", 2021): (1, 3.0), ("b2", 2021): (1, 2.0)}
