@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewhouse.llm import fingerprints, language_id, packing, token_counts, toxicity, url_filters, warc
+from reviewhouse.llm import (
+    decontamination, fingerprints, language_id, ngram_join, packing, substring_dedup, token_counts, toxicity, url_filters, warc,
+)
 from reviewhouse.session import new_work_dir
 
 
@@ -61,8 +63,28 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of those that are not held out."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")
     labels = _table(spark, source_dir, "labels").select("doc_id", "toxic").where(~held_out())
-    found = toxicity.score(docs, toxicity.train(docs.join(labels, "doc_id")))
-    return found.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    model = toxicity.train(docs.join(labels, "doc_id"))
+    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.toxicity(F.col("text"), model, spark).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def benchmark_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item or a passage nearly like one."""
+    return decontamination.find_items(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents grouped by three-word n-gram sets that are at least 90 % alike."""
+    found = ngram_join.near_duplicates(_table(spark, source_dir, "documents"), words=3, percent=90)
+    return found.withColumnRenamed("n_ngrams", "n_shingles")
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without the 13-word passages that an earlier one holds."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    return substring_dedup.cut_repeats(docs, window=13).select(
+        "doc_id", "cut.n_words", "cut.n_removed", F.sha2("cut.kept", 256).alias("kept_sha256")
+    )
 
 
 def page_archive_records(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewhouse.llm.char_models import CharModel, WordCosts, fit
@@ -43,27 +44,23 @@ def evidence(words: list[str], costs: np.ndarray) -> tuple[float, float, float,
     )
 
 
-def _evidence(docs: DataFrame, characters: CharModel) -> DataFrame:
-    """``doc_id`` and the evidence of every text."""
-    shared = docs.sparkSession.sparkContext.broadcast(characters)
+def _evidence(text: Column, characters: Broadcast) -> Column:
+    """The evidence of a text column as a struct."""
 
-    def weigh(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pricing = WordCosts(shared.value)
-        for frame in frames:
-            rows = [evidence(words, costs) for words, costs in pricing.texts(frame["text"].tolist())]
-            found = pd.DataFrame(rows, columns=EVIDENCE)
-            found.insert(0, "doc_id", frame["doc_id"].to_numpy())
-            yield found
+    @F.pandas_udf(", ".join(f"{name} double" for name in EVIDENCE))
+    def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        pricing = WordCosts(characters.value)
+        for texts in batches:
+            rows = [evidence(words, costs) for words, costs in pricing.texts(texts.tolist())]
+            yield pd.DataFrame(rows, columns=EVIDENCE)
 
-    rows = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    id_type = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInPandas(weigh, f"doc_id {id_type}, " + ", ".join(f"{name} double" for name in EVIDENCE))
+    return weigh(F.coalesce(text, F.lit("")))
 
 
 def _fit_weights(found: pd.DataFrame, steps: int = 30) -> np.ndarray:
     """Logistic regression by Newton's method with a weak pull to zero."""
     x = np.column_stack([np.ones(len(found)), found[EVIDENCE].to_numpy(float)])
-    y = (found["doc_id"] == TOXIC).to_numpy(float)
+    y = (found["label"] == TOXIC).to_numpy(float)
     weights = np.zeros(x.shape[1])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
@@ -87,20 +84,20 @@ def train(docs: DataFrame, order: int = 5, calibration_docs: int = 20_000) -> To
         share = 1.0 if characters and characters.labels == [TOXIC] else 0.0
         return ToxicityModel(None, np.array([30.0 if share else -30.0]))
     sample = labelled.where(held).orderBy(F.xxhash64("text"), "label").limit(calibration_docs)
-    return ToxicityModel(
-        characters, _fit_weights(_evidence(sample.withColumnRenamed("label", "doc_id"), characters).toPandas())
-    )
+    shared = docs.sparkSession.sparkContext.broadcast(characters)
+    found = sample.select("label", _evidence(F.col("text"), shared).alias("found")).select("label", "found.*")
+    return ToxicityModel(characters, _fit_weights(found.toPandas()))
 
 
-def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The probability that each whole text is toxic: ``doc_id, score``.
+def toxicity(text: Column, model: ToxicityModel, spark: SparkSession) -> Column:
+    """The probability that a whole text is toxic.
 
     A NULL text, or one without words, gets the score of a text without any
-    evidence.  Repeated rows give repeated results; other columns are ignored.
+    evidence.
     """
-    if model.characters is None:
-        return docs.select("doc_id", F.lit(float(1 / (1 + np.exp(-model.weights[0])))).alias("score"))
     logit = F.lit(float(model.weights[0]))
-    for name, weight in zip(EVIDENCE, model.weights[1:], strict=True):
-        logit += F.col(name) * float(weight)
-    return _evidence(docs, model.characters).select("doc_id", (1 / (1 + F.exp(-logit))).alias("score"))
+    if model.characters:
+        found = _evidence(text, spark.sparkContext.broadcast(model.characters))
+        terms = F.array(*(found[name] * float(weight) for name, weight in zip(EVIDENCE, model.weights[1:], strict=True)))
+        logit += F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    return 1 / (1 + F.exp(-logit))

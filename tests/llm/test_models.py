@@ -48,6 +48,6 @@ def test_odd_texts_and_nothing_learned(spark, documents):
     assert {row["lang_pred"] for row in language_id.identify(docs, nothing).collect()} == {"und"}
     for toxic in (0, 1):
         one_class = toxicity.train(docs.withColumn("toxic", F.lit(toxic)))
-        scores = [row["score"] for row in toxicity.score(docs, one_class).collect()]
+        score = toxicity.toxicity(F.col("text"), one_class, spark).alias("found")
+        scores = [row["found"] for row in docs.select(score).collect()]
         assert len(scores) == 6 and all(round(score) == toxic for score in scores)
-    assert toxicity.score(docs.limit(0), one_class).count() == 0
