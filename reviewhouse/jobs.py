@@ -173,11 +173,6 @@ def business_facts_with_checkins(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def business_top_words_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Bounded-memory estimate of each located business-year's top fifteen words."""
-    return business_facts.business_top_words_approx(_attached(spark, folder), _location(spark, folder))
-
-
 def city_top_words(spark: SparkSession, folder: str) -> DataFrame:
     """The fifteen most frequent keyphrase words of each location and year."""
     return business_facts.city_top_words(business_word_counts(spark, folder), _location(spark, folder))

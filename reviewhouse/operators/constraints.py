@@ -21,8 +21,11 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def key_text(col: Column, dtype: T.DataType) -> Column:
-    """A key value as text: timestamps as 'yyyy-MM-dd HH:mm:ss', numbers in decimal."""
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+    """A key value as text: timestamps as 'yyyy-MM-dd HH:mm:ss', numbers in decimal.
+
+    Time-zone-free timestamps keep their wall-clock time in every session zone.
+   """
+    if isinstance(dtype, T.TimestampType):
         return F.date_format(col, "yyyy-MM-dd HH:mm:ss")
     return col.cast("string")
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewhouse.operators.heavy_hitters import approx_top_k
 from reviewhouse.operators.ranking import ordered_array, top_k_per_group
 from reviewhouse.plans.activity import DAILY_CHECKINS_VALID_SQL, REVIEW_EXTRACT_SQL
 from reviewhouse.plans.dimensions import BUSINESS_LOCATION_SQL
@@ -102,30 +101,25 @@ FROM m LEFT JOIN pc ON m.business_id IS NOT DISTINCT FROM pc.business_id AND m.y
 """
 
 
-def _located(attached: DataFrame, business_location: DataFrame) -> DataFrame:
-    """Dated attached reviews of located businesses (semi join: filter first)."""
-    return _dated(attached).join(business_location.select("business_id"), "business_id", "left_semi")
-
-
-def _phrase_words(located: DataFrame) -> DataFrame:
+def _phrase_words(dated: DataFrame) -> DataFrame:
     """One row per word occurrence among the non-NULL distinct phrases of each group."""
-    present = _distinct_phrases(located).where(F.col("phrase").isNotNull())
+    present = _distinct_phrases(dated).where(F.col("phrase").isNotNull())
     return present.select(*GROUP, F.explode(F.split(F.col("phrase"), " ", -1)).alias("word"))
 
 
-def _word_occurrences(located: DataFrame) -> DataFrame:
+def _word_occurrences(dated: DataFrame) -> DataFrame:
     """Word occurrences, plus one empty word for each group without a phrase."""
-    words = _phrase_words(located)
+    words = _phrase_words(dated)
     bare = (
-        located.select(*GROUP).distinct()
+        dated.select(*GROUP).distinct()
         .join(words.select(*GROUP).distinct(), GROUP, "left_anti")
         .withColumn("word", F.lit(""))
     )
     return words.unionByName(bare)
 
 
-def _word_counts_of(located: DataFrame) -> DataFrame:
-    return _word_occurrences(located).groupBy(*GROUP, "word").agg(F.count(F.lit(1)).alias("word_count"))
+def _word_counts_of(dated: DataFrame) -> DataFrame:
+    return _word_occurrences(dated).groupBy(*GROUP, "word").agg(F.count(F.lit(1)).alias("word_count"))
 
 
 def business_word_counts(attached: DataFrame, business_location: DataFrame) -> DataFrame:
@@ -135,7 +129,8 @@ def business_word_counts(attached: DataFrame, business_location: DataFrame) -> D
     give empty words; a group without phrases gives one empty word.
     Counts are occurrences among distinct phrases, not among reviews.
     """
-    return _word_counts_of(_located(attached, business_location))
+    # Counted before the join, so that the busiest business is spread over tasks.
+    return _word_counts_of(_dated(attached)).join(business_location.select("business_id"), "business_id", "left_semi")
 
 
 _LOCATED_SQL = f"""
@@ -179,8 +174,8 @@ SELECT business_id, year, rank, word, word_count FROM (
 """
 
 
-def _facts(located: DataFrame, business_location: DataFrame, top_words: DataFrame, default: Column) -> DataFrame:
-    measures = _measures(located).join(business_location, "business_id")
+def _facts(dated: DataFrame, business_location: DataFrame, top_words: DataFrame, default: Column) -> DataFrame:
+    measures = _measures(dated).join(business_location, "business_id")
     keywords = ordered_array(top_words, GROUP, "rank", "word", "keywords")
     return measures.join(keywords, GROUP, "left").select(
         "business_id", "geolocation_id", "year", "review_count", "stars",
@@ -194,11 +189,11 @@ def business_facts(attached: DataFrame, business_location: DataFrame) -> DataFra
     keywords lists the group's top fifteen words in rank order; a group with
     no phrase gets [''] (its one empty word).
     """
-    located = _located(attached, business_location)
+    dated = _dated(attached)
     # A group without phrases has exactly one word, the empty one, so its
     # list is the [''] default of the join; only real words are counted.
-    counts = _phrase_words(located).groupBy(*GROUP, "word").agg(F.count(F.lit(1)).alias("word_count"))
-    return _facts(located, business_location, business_top_words(counts), F.array(F.lit("")))
+    counts = _phrase_words(dated).groupBy(*GROUP, "word").agg(F.count(F.lit(1)).alias("word_count"))
+    return _facts(dated, business_location, business_top_words(counts), F.array(F.lit("")))
 
 
 BUSINESS_FACTS_SQL = f"""
@@ -220,12 +215,12 @@ def business_facts_drop_empty(attached: DataFrame, business_location: DataFrame)
     A business-year whose phrases give no non-empty word keeps its row with
     keywords [].
     """
-    located = _located(attached, business_location)
+    dated = _dated(attached)
     counts = (
-        _phrase_words(located).where(F.col("word") != "")
+        _phrase_words(dated).where(F.col("word") != "")
         .groupBy(*GROUP, "word").agg(F.count(F.lit(1)).alias("word_count"))
     )
-    return _facts(located, business_location, business_top_words(counts), _no_words())
+    return _facts(dated, business_location, business_top_words(counts), _no_words())
 
 
 BUSINESS_FACTS_DROP_EMPTY_SQL = f"""
@@ -255,8 +250,7 @@ def business_facts_with_checkins(
     join sees one row per business-year on both sides.
     """
     dated = reviews.where(F.col("date").isNotNull()).withColumn("year", F.year("date"))
-    located = dated.join(business_location.select("business_id"), "business_id", "left_semi")
-    measures = _measures(located).join(business_location, "business_id")
+    measures = _measures(dated).join(business_location, "business_id")
     checkins = daily_valid.groupBy("business_id", F.year("date").alias("year")).agg(
         F.sum("checkins_count").cast("long").alias("checkins_count")
     )
@@ -305,20 +299,3 @@ SELECT geolocation_id, year, rank, word, word_count FROM (
   FROM c
 ) r WHERE rank <= {TOP_WORDS}
 """
-
-
-def business_top_words_approx(
-    attached: DataFrame, business_location: DataFrame, capacity: int = 256
-) -> DataFrame:
-    """Estimated fifteen most frequent words per located business-year.
-
-    Memory and shuffle per group are bounded by ``capacity`` counters per
-    input partition (a Misra-Gries summary), so a business-year with a vast
-    vocabulary never has all its words gathered in one place.  Groups with
-    at most ``capacity`` distinct words come out exactly as in
-    ``business_top_words``; for larger ones ``word_count`` is a lower bound
-    within ``max_error`` of the true count.
-    """
-    words = _word_occurrences(_located(attached, business_location))
-    top = approx_top_k(words, GROUP, "word", TOP_WORDS, capacity)
-    return top.select(*GROUP, "rank", "word", F.col("count_estimate").alias("word_count"), "max_error")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewhouse.operators.constraints import conform, key_violations, orphans
-from reviewhouse.plans import activity, business_facts, dimensions, user_facts
+from reviewhouse.plans import activity, business_facts, dimensions, incremental, user_facts
 from reviewhouse.plans.activity import DAILY_CHECKINS_SQL, DAILY_CHECKINS_VALID_SQL, REVIEW_EXTRACT_SQL
 from reviewhouse.plans.business_facts import BUSINESS_FACTS_SQL
 from reviewhouse.plans.dimensions import (
@@ -233,13 +233,18 @@ def load_warehouse(raw: RawInputs, store: TableStore) -> tuple[DataFrame, DataFr
 def register_views(store: TableStore, names: list[str] | None = None) -> list[str]:
     """Expose the stored warehouse tables to Spark SQL as temporary views.
 
+    Tables that incremental loads keep as several versions are merged on read.
     Views are replaced if they exist, so registering twice is harmless.
     Returns the names registered.
     """
+    readers = {
+        "reviews": lambda name: incremental.read_reviews(store, name),
+        "checkins": lambda name: incremental.read_daily_checkins(store, name),
+    }
     registered = []
     for name in names or LOAD_ORDER:
         if store.exists(name):
-            store.read(name).createOrReplaceTempView(name)
+            readers.get(name, store.read)(name).createOrReplaceTempView(name)
             registered.append(name)
     return registered
 

@@ -8,6 +8,7 @@ produce one file per partition so both sides stay parallel.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -29,9 +30,8 @@ CSV_OPTIONS = {
 }
 # On read, an unquoted empty field is NULL and a quoted "" the empty string.
 # Spark maps a field to NULL when it equals nullValue, and a quoted empty
-# field reads as "", so nullValue is set to a marker no text holds (a lone
-# NUL character) instead of "", which would turn "" into NULL too.
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+# field reads as "", so every read sets nullValue to a new random marker, which
+# no file can hold, instead of "", which would turn "" into NULL too.
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -115,7 +115,7 @@ def read_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     columns and the result is projected to ``columns``.  Quoted line breaks
     make the files unsplittable, so rows are spread after the scan.
     """
-    rows = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    rows = spark.read.options(**CSV_OPTIONS, nullValue=uuid.uuid4().hex).csv(path)
     return rows.select(*[F.col(c).cast("string") for c in columns]).repartition(
         spark.sparkContext.defaultParallelism
     )

@@ -2,7 +2,7 @@
 
 Every stream reads files as they land in a folder, processes each
 micro-batch with ``foreachBatch`` and commits the result to the table store
-with the batch id as token.  Spark records the files of each batch in the
+with the stream's checkpoint and the batch id as token.  Spark records the files of each batch in the
 checkpoint before running it, so after a stop the restarted query replays
 an unfinished batch with the same id and the same files; the store skips
 ids it already committed.  Together that gives exactly-once tables without
@@ -11,6 +11,8 @@ any manual clean-up.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,27 +25,6 @@ from reviewhouse.plans import activity, incremental, keyphrases
 from reviewhouse.schemas import RAW_CHECKIN, RAW_REVIEW, RAW_TIP, REVIEW_KEYWORDS, REVIEW_TEXT, REVIEWS, TIPS
 from reviewhouse.sources.store import TableStore
 
-def _deduplicated_reviews(reviews: DataFrame, max_lateness: str | None = None) -> DataFrame:
-    """Drop redelivered reviews, keeping the first delivery of each review_id.
-
-    By default the deduplication state keeps every review id seen, which is
-    exact whatever order rows arrive in (on a cluster, keep that state in
-    RocksDB: ``session.CLUSTER_CONF``).  When the input guarantees that no
-    row arrives more than ``max_lateness`` (for example ``"900 days"``)
-    after a later-dated one, passing it bounds the state with a watermark;
-    rows later than that would then be dropped as late.  Watermarks need a
-    zoned timestamp, so the wall-clock ``date`` is read in the session zone
-    as ``event_time``; copies of a review share their date.
-    """
-    if max_lateness is None:
-        return reviews.dropDuplicates(["review_id"])
-    timed = reviews.withColumn("event_time", F.col("date").cast("timestamp"))
-    return (
-        timed.withWatermark("event_time", max_lateness)
-        .dropDuplicates(["review_id", "event_time"])
-        .drop("event_time")
-    )
-
 
 def read_landing(
     spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int = 1, fmt: str = "parquet"
@@ -64,8 +45,10 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) ->
     return writer.start()
 
 
-def _token(batch_id: int) -> str:
-    return f"batch-{batch_id:012d}"
+def _token(checkpoint: str, batch_id: int) -> str:
+    """A batch's identity: batch numbers start anew with every checkpoint."""
+    stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+    return f"stream-{stream}-batch-{batch_id:012d}"
 
 
 def _replayed(store: TableStore, table: str, batch: DataFrame, token: str) -> bool:
@@ -93,7 +76,7 @@ def daily_checkins_stream(
     stream = read_landing(spark, landing, RAW_CHECKIN)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incremental.add_checkin_batch(store, table, batch, _token(batch_id))
+        incremental.add_checkin_batch(store, table, batch, _token(checkpoint, batch_id))
 
     return _start(stream, merge, checkpoint, available_now)
 
@@ -113,22 +96,23 @@ def review_partials_table(store: TableStore, table: str = "business_year_partial
 
 def business_year_stream(
     spark: SparkSession, landing: str, store: TableStore, checkpoint: str,
-    table: str = "business_year_partials", available_now: bool = True, max_lateness: str | None = None,
+    table: str = "business_year_partials", available_now: bool = True,
 ) -> StreamingQuery:
     """Keep per-business yearly review counts and mean ratings current.
 
     Redelivered reviews are dropped by streaming deduplication on
-    review_id, so late rows count once whenever they arrive (see
-    ``_deduplicated_reviews`` for bounding the state).  Each batch appends
+    review_id, so late rows count once whenever they arrive.  Its state keeps
+    every review id (on a cluster, in RocksDB: ``session.CLUSTER_CONF``).
+    Each batch appends
     its additive partials (count, star total, star count);
     readers add them up, and every few batches they are folded into one
     version, so a batch costs work in proportion to the batch.
     """
     reviews = read_landing(spark, landing, RAW_REVIEW).where(F.col("date").isNotNull())
-    fresh = _deduplicated_reviews(reviews, max_lateness)
+    fresh = reviews.dropDuplicates(["review_id"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        token = _token(batch_id)
+        token = _token(checkpoint, batch_id)
         if _replayed(store, table, batch, token):
             return
         partials = batch.groupBy("business_id", F.year("date").alias("year")).agg(
@@ -151,7 +135,7 @@ def business_year_stream(
 
 def review_landing_stream(
     spark: SparkSession, landing: str, store: TableStore, checkpoint: str,
-    table: str = "reviews", available_now: bool = True, max_lateness: str | None = None,
+    table: str = "reviews", available_now: bool = True,
 ) -> StreamingQuery:
     """Land streamed review deliveries in the reviews table exactly once each.
 
@@ -159,10 +143,10 @@ def review_landing_stream(
     restarts because its state lives in the checkpoint.  Reviews without a
     date are kept.
     """
-    fresh = _deduplicated_reviews(read_landing(spark, landing, RAW_REVIEW), max_lateness)
+    fresh = read_landing(spark, landing, RAW_REVIEW).dropDuplicates(["review_id"])
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        token = _token(batch_id)
+        token = _token(checkpoint, batch_id)
         if not _replayed(store, table, batch, token):
             store.append(table, conform(batch, REVIEWS), token=token)
 
@@ -176,15 +160,15 @@ def clean_tips_stream(
     """Clean, key and check tips as they land, setting rejected tips aside.
 
     ``business_location`` is a fixed table.  Tip ids are content keys salted
-    with the batch id, so identical tips in different batches get different
+    with the stream and batch id, so identical tips in different batches get different
     ids and a replayed batch gets the same ids again.
     """
     stream = read_landing(spark, landing, RAW_TIP)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        token = _token(batch_id)
+        token = _token(checkpoint, batch_id)
         kept = activity.kept_tips(batch, business_location).select(*activity.RAW_TIP_COLUMNS)
-        keyed = occurrence_keys(kept, activity.RAW_TIP_COLUMNS, "tip_id", salt=F.lit(batch_id))
+        keyed = occurrence_keys(kept, activity.RAW_TIP_COLUMNS, "tip_id", salt=F.lit(token))
         typed = keyed.select(
             "tip_id", "business_id",
             parse_whole_number("compliment_count").alias("compliment_count"),
@@ -209,7 +193,7 @@ def keyphrase_stream(
     texts = read_landing(spark, landing, REVIEW_TEXT).dropDuplicates(["review_id"])
 
     def extract(batch: DataFrame, batch_id: int) -> None:
-        token = _token(batch_id)
+        token = _token(checkpoint, batch_id)
         if _replayed(store, table, batch, token):
             return
         # The extraction reads the batch more than once; keeping it cached

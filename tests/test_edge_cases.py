@@ -8,9 +8,10 @@ from pyspark.sql import Row
 
 from reviewhouse.functions.parsing import parse_datetime, parse_whole_number
 from reviewhouse.functions.text import word_count
-from reviewhouse.operators.constraints import orphans
+from reviewhouse.operators.constraints import key_violations, orphans
 from reviewhouse.plans import activity, business_facts, dimensions, keyphrases, user_facts
 from reviewhouse.schemas import RAW_BUSINESS, RAW_CHECKIN, RAW_REVIEW, RAW_TIP, RAW_USER, REVIEW_KEYWORDS, REVIEW_TEXT
+from reviewhouse.sources import files
 
 
 def _business(spark, rows):
@@ -184,3 +185,26 @@ def test_business_dimension_flattens_hours(spark):
     got = {r.business_id: r for r in dimensions.business_dimension(raw).collect()}
     assert got["b1"].Friday == "9:0-17:0" and got["b1"].Saturday == "0:0-0:0" and got["b1"].Monday is None
     assert got["b2"].Friday is None and got["b2"].categories is None
+
+
+def test_trailing_line_breaks_are_not_part_of_values(spark):
+    df = spark.createDataFrame([("2020-01-01\n", "3\n"), ("2020-01-01", "3")], "d string, n string")
+    got = df.select(parse_datetime("d").alias("d"), parse_whole_number("n").alias("n")).collect()
+    assert (got[0].d, got[0].n) == (None, None) and got[1].n == 3
+
+
+def test_key_text_ignores_the_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        # Midnight did not exist in this zone on that day.
+        rows = spark.sql("SELECT TIMESTAMP_NTZ'2017-10-15 00:00:00' AS k UNION ALL SELECT TIMESTAMP_NTZ'2017-10-15 00:00:00'")
+        assert key_violations(rows, "t", ["k"]).first().key_value == ["2017-10-15 00:00:00"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_csv_keeps_a_lone_nul_character(spark, tmp_path):
+    rows = [("\x00", "a"), ("", "b"), (None, "c")]
+    files.write_csv(spark.createDataFrame(rows, "x string, y string"), str(tmp_path / "csv"))
+    assert sorted(map(tuple, files.read_csv(spark, str(tmp_path / "csv"), ["x", "y"]).collect()), key=lambda r: r[1]) == rows

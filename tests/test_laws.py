@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewhouse import jobs
-from reviewhouse.operators.heavy_hitters import approx_top_k
 from reviewhouse.operators.keys import occurrence_keys
 from reviewhouse.plans import activity, keyphrases
 from reviewhouse.schemas import RAW_TIP, REVIEW_TEXT
@@ -66,21 +65,6 @@ def test_approximate_distinct_counts_stay_within_tolerance(spark, data_root):
         assert abs(r.reviewers_estimate - t) <= max(1, 0.05 * t)
 
 
-def test_heavy_hitters_are_exact_when_small_and_bounded_when_not(spark):
-    rows = [("g1", f"w{i % 40}") for i in range(400)] + [("g1", "hot")] * 200 + [("g2", "x")] * 3
-    df = spark.createDataFrame(rows, "g string, w string").repartition(4)
-    exact = Counter((g, w) for g, w in rows)
-    for capacity, must_be_exact in ((64, True), (4, False)):
-        got = approx_top_k(df, ["g"], "w", 5, capacity=capacity).collect()
-        for r in got:
-            truth = exact[(r.g, r.w)]
-            assert r.count_estimate <= truth <= r.count_estimate + r.max_error
-            if must_be_exact:
-                assert r.count_estimate == truth and r.max_error == 0
-        top = [r.w for r in sorted(got, key=lambda r: r.rank) if r.g == "g1"]
-        assert top[0] == "hot"
-
-
 def _brute_units(text: str) -> list[str]:
     toks = [t for t in re.findall(r"[^\W_]+", text.lower()) if len(t) >= 3 and t not in keyphrases.STOP_WORDS]
     n = Counter(toks)

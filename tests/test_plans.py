@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from reviewhouse import jobs
@@ -46,3 +48,14 @@ def test_scans_read_only_needed_columns_with_filters_pushed(spark, small_dir):
     assert "PushedFilters: [IsNotNull(state), IsNotNull(city), Not(EqualTo(city,))" in plan
     plan = _plan(jobs.keyword_sidecar_violations(spark, small_dir))
     assert "raw_review.parquet], PartitionFilters: [], PushedFilters: [IsNotNull(review_id)], ReadSchema: struct<review_id:string>" in plan
+
+
+def test_the_busiest_business_is_spread_before_locations_join(spark, small_dir):
+    """Phrases and words are counted on (business, year, phrase), not on the business alone."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = jobs.business_facts_table(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert re.search(r"hashpartitioning\(business_id#\w+, year#\w+, phrase#\w+", plan)

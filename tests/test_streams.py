@@ -7,7 +7,7 @@ import os
 from collections import Counter
 
 from reviewhouse.plans import activity, incremental
-from reviewhouse.schemas import RAW_CHECKIN, RAW_REVIEW
+from reviewhouse.schemas import RAW_CHECKIN, RAW_REVIEW, RAW_TIP
 from reviewhouse.sources.store import TableStore
 from reviewhouse.streaming import jobs as streams
 
@@ -60,16 +60,18 @@ def test_review_stream_lands_each_review_once(spark, tmp_path):
     assert stored == ["r1", "r2", "r3", "r4"]
 
 
-def test_bounded_dedup_state_keeps_rows_within_the_lateness(spark, tmp_path):
-    early, mid, later = dt.datetime(2020, 1, 1), dt.datetime(2021, 6, 1), dt.datetime(2022, 1, 1)
-    first = [("r1", "u1", "b1", mid, 5, 0, 0, 0), ("r2", "u1", "b1", later, 4, 0, 0, 0)]
-    # r3 arrives about two years after a later-dated review; r1 arrives again.
-    second = [("r3", "u2", "b1", early, 3, 0, 0, 0), ("r1", "u1", "b1", mid, 5, 0, 0, 0)]
-    landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
+def test_two_streams_share_a_store(spark, tmp_path):
+    date = dt.datetime(2020, 1, 1)
     store = TableStore(spark, str(tmp_path / "store"), fresh=True)
-    _land(spark, [first, second], RAW_REVIEW, landing, 0)
-    streams.review_landing_stream(spark, landing, store, checkpoint, max_lateness="900 days").awaitTermination()
-    assert sorted(r.review_id for r in store.read("reviews").collect()) == ["r1", "r2", "r3"]
+    location = spark.createDataFrame([("b1", 1)], "business_id string, geolocation_id long")
+    for i in range(2):
+        reviews, tips = str(tmp_path / f"reviews{i}"), str(tmp_path / f"tips{i}")
+        _land(spark, [[(f"r{i}", "u1", "b1", date, 5, 0, 0, 0)]], RAW_REVIEW, reviews, 0)
+        _land(spark, [[("u1", "b1", "1", "2020-01-01", "same text")]], RAW_TIP, tips, 0)
+        streams.review_landing_stream(spark, reviews, store, str(tmp_path / f"rc{i}")).awaitTermination()
+        streams.clean_tips_stream(spark, tips, location, store, str(tmp_path / f"tc{i}")).awaitTermination()
+    assert sorted(r.review_id for r in store.read("reviews").collect()) == ["r0", "r1"]
+    assert store.read("tips").select("tip_id").distinct().count() == store.read("tips").count() == 2
 
 
 def test_business_year_stream_counts_each_review_once_across_a_replay(spark, tmp_path):
