@@ -22,7 +22,7 @@ from reviewhouse.llm.token_counts import load_tokenizer, read_tokenizer
 from reviewhouse.session import shared_dir
 
 WORD = re.compile(f"[^{WHITE_SPACE}]+")
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 1_000_000
 # Pieces of one length are numbered in this many independent groups.
 NUMBERING_GROUPS = 256
 
