@@ -11,11 +11,13 @@ import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from reviewhouse.llm.batches import WHITE_SPACE, slices_by_size
 from reviewhouse.llm.token_counts import load_tokenizer, read_tokenizer
@@ -27,18 +29,24 @@ KNOWN_WORDS = 1_000_000
 NUMBERING_GROUPS = 256
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_text: str) -> tuple[Tokenizer, dict[str, bytes]]:
+    """The tokenizer and the words it has encoded, kept for the next tasks of this Python worker."""
+    return load_tokenizer(tokenizer_text), {}
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenize every whole text, end it with ``end_id`` and cut it at ``capacity``.
 
     The tokenizer must drop white space, so that words can be encoded apart:
-    each distinct word is encoded once per task.  One row per piece: ``doc_id,
+    each distinct word is encoded once per Python worker, as long as it
+    is among the last ``KNOWN_WORDS``.  One row per piece: ``doc_id,
     piece, start, length, ids_crc32``.
     """
     tokenizer_text = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = load_tokenizer(tokenizer_text.value)
-        ids_of: dict[str, bytes] = {}
+        tokenizer, ids_of = word_encoder(tokenizer_text.value)
         end = np.array([end_id], "<u4").tobytes()
         for frame in frames:
             texts, doc_ids = frame["text"].tolist(), frame["doc_id"].tolist()
