@@ -368,11 +368,11 @@ SELECT user_id, business_id, compliment_count, date, text FROM raw_tip
 
 
 def keyword_sidecar_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """The keyphrase sidecar written as JSON Lines and as JSON arrays, read back."""
+    """The keyphrase sidecar written as JSON Lines and as one JSON array, both read back."""
     sidecar = _raw(spark, folder, "review_keywords")
     base = new_work_dir(spark, "sidecar")
     files.write_json_lines(sidecar, f"{base}/lines")
-    files.write_json_array(sidecar, f"{base}/array")
+    files.write_json_array(sidecar, f"{base}/array", single_file=True)
     lines = files.read_json_any(spark, f"{base}/lines", REVIEW_KEYWORDS)
     arrays = files.read_json_any(spark, f"{base}/array", REVIEW_KEYWORDS)
     return lines.select(F.lit("lines").alias("layout"), "review_id", "keywords").unionByName(
@@ -417,3 +417,11 @@ def warehouse_load_report(spark: SparkSession, folder: str) -> DataFrame:
     store = TableStore(spark, new_work_dir(spark, "warehouse"), fresh=True)
     report, _ = warehouse.load_warehouse(warehouse.RawInputs.from_folder(spark, folder), store)
     return report
+
+
+def warehouse_load_from_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The full warehouse load for deliveries without a sidecar: keyphrases come from the review texts."""
+    store = TableStore(spark, new_work_dir(spark, "warehouse"), fresh=True)
+    raw = warehouse.RawInputs.from_folder(spark, folder, with_text=True, with_keywords=False)
+    report, _ = warehouse.load_warehouse(raw, store)
+    return report

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewhouse.functions.text import content_hash
 
+# Copies of one row that a task numbers at a time.
+CHUNK = 10_000
+
 
 def occurrence_keys(
     df: DataFrame,
@@ -16,47 +19,23 @@ def occurrence_keys(
     out_col: str,
     salt: Column | None = None,
 ) -> DataFrame:
-    """Add a 64-bit key from a row's content and its occurrence number.
+    """The rows' ``content_cols`` with a 64-bit key from content and occurrence number.
 
     Identical rows get the occurrence numbers 0..n-1 of their content, so
     the key is the same whatever the row order or partitioning, identical
     rows get different keys, and adding rows with other content leaves
-    existing keys alone.  ``salt`` (for example a stream batch id) separates
-    keys of identical rows delivered in different units.
-
-    Numbering is split so that a hot content, even one holding a third of
-    all rows, is never gathered into one task: each input slice numbers its
-    own copies (a window partitioned by content hash *and* slice), then the
-    small per-slice counts give each slice its offset.  Only one row per
-    (content, slice) travels for the offsets.
+    existing keys alone.  ``salt`` (for example a stream batch id, a constant)
+    separates keys of identical rows delivered in different units.
+
+    Identical rows are counted, map-side first, and each count is expanded
+    into its occurrence numbers again.  Counts are dealt out in chunks, so a
+    content that holds a third of all rows is expanded by many tasks.
     """
-    h = "_content_hash"
-    part = "_slice"
-    local = "_local_index"
-    n = "_slice_count"
-    keyed = df.withColumn(h, content_hash(*content_cols)).withColumn(part, F.spark_partition_id())
-    within = Window.partitionBy(h, part).orderBy(*[F.col(c) for c in content_cols])
-    numbered = keyed.withColumn(local, F.row_number().over(within) - 1).withColumn(
-        n, F.count(F.lit(1)).over(Window.partitionBy(h, part))
-    )
-    offsets = (
-        numbered.where(F.col(local) == 0)
-        .select(h, part, n)
-        .withColumn(
-            "_offset",
-            F.coalesce(
-                F.sum(n).over(
-                    Window.partitionBy(h).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ),
-        )
-        .select(h, part, "_offset")
-    )
-    occurrence = F.col("_offset") + F.col(local)
-    key_parts = [F.col(h), occurrence] + ([salt] if salt is not None else [])
-    return (
-        numbered.join(offsets, [h, part])
-        .withColumn(out_col, F.xxhash64(*key_parts))
-        .drop(h, part, local, n, "_offset")
-    )
+    counted = df.groupBy(*content_cols).agg(F.count(F.lit(1)).alias("_copies"))
+    chunks = counted.select(
+        "*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1, F.lit(CHUNK).cast("long"))).alias("_from")
+    ).withColumn("_content_hash", content_hash(*content_cols)).repartition("_content_hash", "_from")
+    last = F.least(F.col("_from") + CHUNK, F.col("_copies")) - 1
+    numbered = chunks.withColumn("_occurrence", F.explode(F.sequence("_from", last)))
+    key_parts = [F.col("_content_hash"), F.col("_occurrence")] + ([salt] if salt is not None else [])
+    return numbered.select(*content_cols, F.xxhash64(*key_parts).alias(out_col))

@@ -9,15 +9,14 @@ drops them and is what the load writes.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reviewhouse.operators.constraints import conform, key_violations, orphans
-from reviewhouse.plans import activity, business_facts, dimensions, incremental, user_facts
+from reviewhouse.plans import activity, business_facts, dimensions, incremental, keyphrases, user_facts
 from reviewhouse.plans.activity import DAILY_CHECKINS_SQL, DAILY_CHECKINS_VALID_SQL, REVIEW_EXTRACT_SQL
 from reviewhouse.plans.business_facts import BUSINESS_FACTS_SQL
 from reviewhouse.plans.dimensions import (
@@ -29,19 +28,23 @@ from reviewhouse.plans.user_facts import USERS_FACTS_LOADABLE_SQL, USERS_FACTS_S
 from reviewhouse.schemas import FOREIGN_KEYS, PRIMARY_KEYS, RAW_SCHEMAS, TABLE_SCHEMAS
 from reviewhouse.sources import files, jdbc
 from reviewhouse.sources.raw import read_raw
-from reviewhouse.sources.store import TableStore
+from reviewhouse.sources.store import Staged, TableStore
 
 
 @dataclass
 class RawInputs:
-    """The seven raw inputs of the warehouse."""
+    """The raw inputs of the warehouse.
+
+    Without a keyphrase sidecar (``keywords``), the load extracts the phrases
+    from the review texts.
+    """
 
     business: DataFrame
     checkin: DataFrame
     user: DataFrame
     tip: DataFrame
     review: DataFrame
-    keywords: DataFrame
+    keywords: DataFrame | None = None
     text: DataFrame | None = None
 
     @classmethod
@@ -51,36 +54,40 @@ class RawInputs:
         business_json: str,
         checkin_json: str,
         tip_csv: str,
-        keywords_json: str,
+        keywords_json: str | None = None,
         jdbc_url: str | None = None,
         jdbc_properties: dict[str, str] | None = None,
         users: DataFrame | None = None,
         reviews: DataFrame | None = None,
         review_text_json: str | None = None,
+        user_table: str = '"user"',
+        review_table: str = '"review"',
     ) -> "RawInputs":
         """The inputs in their delivery formats.
 
         Businesses and check-ins are JSON Lines, tips CSV with a header, the
         keyphrase sidecar JSON Lines or JSON arrays, review texts JSON
-        arrays; users and reviews come from database tables ``user`` and
-        ``review`` at ``jdbc_url`` (or as DataFrames), read in parallel
-        slices by year of sign-up and review date.  Every file source is
+        arrays; users and reviews come from the database tables
+        ``user_table`` and ``review_table`` at ``jdbc_url`` (or as DataFrames),
+        read in parallel slices by year of sign-up and review date.  Every file source is
         read with its declared schema.
         """
         if users is None or reviews is None:
             if jdbc_url is None:
                 raise ValueError("pass jdbc_url, or users and reviews as DataFrames")
             if users is None:
-                users = jdbc.read_table_by_year(spark, jdbc_url, "user", "member_since", jdbc_properties)
+                users = jdbc.read_table_by_year(spark, jdbc_url, user_table, "member_since", jdbc_properties)
             if reviews is None:
-                reviews = jdbc.read_table_by_year(spark, jdbc_url, "review", "date", jdbc_properties)
+                reviews = jdbc.read_table_by_year(spark, jdbc_url, review_table, "date", jdbc_properties)
         return cls(
             business=files.read_json_lines(spark, business_json, RAW_SCHEMAS["raw_business"]),
             checkin=files.read_json_lines(spark, checkin_json, RAW_SCHEMAS["raw_checkin"]),
             user=conform(users, RAW_SCHEMAS["raw_user"]),
             tip=files.read_csv(spark, tip_csv, [f.name for f in RAW_SCHEMAS["raw_tip"].fields]),
             review=conform(reviews, RAW_SCHEMAS["raw_review"]),
-            keywords=files.read_json_any(spark, keywords_json, RAW_SCHEMAS["review_keywords"]),
+            keywords=(
+                files.read_json_any(spark, keywords_json, RAW_SCHEMAS["review_keywords"]) if keywords_json else None
+            ),
             text=(
                 files.read_json_array(spark, review_text_json, RAW_SCHEMAS["review_text"])
                 if review_text_json else None
@@ -88,55 +95,69 @@ class RawInputs:
         )
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, with_text: bool = False) -> "RawInputs":
+    def from_folder(
+        cls, spark: SparkSession, folder: str, with_text: bool = False, with_keywords: bool = True
+    ) -> "RawInputs":
+        """The inputs from a folder with one Parquet file each."""
         return cls(
             business=read_raw(spark, folder, "raw_business"),
             checkin=read_raw(spark, folder, "raw_checkin"),
             user=read_raw(spark, folder, "raw_user"),
             tip=read_raw(spark, folder, "raw_tip"),
             review=read_raw(spark, folder, "raw_review"),
-            keywords=read_raw(spark, folder, "review_keywords"),
+            keywords=read_raw(spark, folder, "review_keywords") if with_keywords else None,
             text=read_raw(spark, folder, "review_text") if with_text else None,
         )
 
 
-def build_tables(raw: RawInputs, loadable: bool = False, key_tips: bool = True) -> dict[str, DataFrame]:
-    """The eight warehouse tables, in load order (parents first).
+def parent_tables(raw: RawInputs) -> dict[str, DataFrame]:
+    """The tables that refer to no other."""
+    return {
+        "business": dimensions.business_dimension(raw.business),
+        "geolocation": dimensions.geolocation_dimension(raw.business),
+        "users": dimensions.user_dimension(raw.user),
+    }
 
-    ``key_tips=False`` leaves ``tip_id`` NULL, for checks that only look at
-    the tips' references and need not pay for numbering them.
-    """
-    business = dimensions.business_dimension(raw.business)
-    geolocation = dimensions.geolocation_dimension(raw.business)
-    location = dimensions.business_location(raw.business, geolocation)
-    reviews = activity.review_extract(raw.review)
-    users = dimensions.user_dimension(raw.user)
-    checkins = (
-        activity.daily_checkins_valid(raw.checkin) if loadable else activity.daily_checkins(raw.checkin)
-    )
+
+def event_tables(raw: RawInputs, location: DataFrame, loadable: bool, key_tips: bool = True) -> dict[str, DataFrame]:
+    """Check-ins, tips and reviews."""
     if key_tips:
         tips = activity.clean_tips(raw.tip, location)
     else:
         tips = activity.typed_kept_tips(raw.tip, location).withColumn("tip_id", F.lit(None).cast("long"))
-    attached = business_facts.review_keywords_attached(reviews, raw.keywords)
-    facts = business_facts.business_facts(attached, location)
-    review_year = user_facts.user_review_year(reviews)
-    tip_year = user_facts.user_tip_year(activity.typed_kept_tips(raw.tip, location))
-    ufacts = user_facts.users_facts(users, review_year, tip_year)
-    if loadable:
-        ufacts = user_facts.users_facts_loadable(ufacts)
     return {
-        "business": business,
-        "geolocation": geolocation,
-        "checkins": checkins,
-        "users": users,
+        "checkins": (activity.daily_checkins_valid if loadable else activity.daily_checkins)(raw.checkin),
         "tips": tips,
-        "reviews": reviews,
-        "business_facts": facts,
-        "users_facts": ufacts,
+        "reviews": activity.review_extract(raw.review),
+    }
+
+
+def fact_tables(
+    reviews: DataFrame, tips: DataFrame, users: DataFrame, keywords: DataFrame, location: DataFrame, loadable: bool
+) -> dict[str, DataFrame]:
+    """The yearly facts, from the tables that they summarise."""
+    attached = business_facts.review_keywords_attached(reviews, keywords)
+    by_user = user_facts.users_facts(users, user_facts.user_review_year(reviews), user_facts.user_tip_year(tips))
+    return {
+        "business_facts": business_facts.business_facts(attached, location),
+        "users_facts": user_facts.users_facts_loadable(by_user) if loadable else by_user,
     }
 
 
+def build_tables(raw: RawInputs, loadable: bool = False, key_tips: bool = True) -> dict[str, DataFrame]:
+    """The eight warehouse tables, planned from the raw inputs without writing any.
+
+    ``key_tips=False`` leaves ``tip_id`` NULL, for checks that only look at
+    the tips' references and need not pay for numbering them.
+    """
+    tables = parent_tables(raw)
+    location = dimensions.business_location(raw.business, tables["geolocation"])
+    tables |= event_tables(raw, location, loadable, key_tips)
+    tips = activity.typed_kept_tips(raw.tip, location)
+    keywords = raw.keywords if raw.keywords is not None else keyphrases.extract_keyphrases(raw.text)
+    return tables | fact_tables(tables["reviews"], tips, tables["users"], keywords, location, loadable)
+
+
 def table_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Duplicate and NULL primary keys of every table, as one report."""
     parts = [key_violations(tables[name], name, PRIMARY_KEYS[name]) for name in TABLE_SCHEMAS]
@@ -153,20 +174,8 @@ def table_orphans(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 LOAD_ORDER = list(TABLE_SCHEMAS)
-# Parents, then the tables that refer to them, then the facts.
-LOAD_WAVES = [
-    ["business", "geolocation", "users"],
-    ["checkins", "tips", "reviews"],
-    ["business_facts", "users_facts"],
-]
+KEYWORDS_TABLE = "review_keywords"
 VIOLATIONS_TABLE = "load_violations"
-VIOLATIONS_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("check_name", T.StringType()),
-    T.StructField("column_name", T.StringType()),
-    T.StructField("key_value", T.ArrayType(T.StringType())),
-    T.StructField("rows", T.LongType()),
-])
 
 
 def _table_checks(name: str, table: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
@@ -195,37 +204,46 @@ def _table_checks(name: str, table: DataFrame, parents: dict[str, DataFrame]) ->
 def load_warehouse(raw: RawInputs, store: TableStore) -> tuple[DataFrame, DataFrame]:
     """Build and write all eight tables; return the load report and violations.
 
-    All eight targets are reset first, so a rerun after a stop starts from
-    empty tables and ends exactly like one clean run.  Each table is
-    conformed to its declared schema and written into staged folders that
-    readers do not see yet, in waves: parents, then the tables that refer to
-    them, then the facts (tables of one wave are written side by side).  The key checks and
-    the reference checks (against the staged parents) then run as one job
-    over the written files, so no table is computed twice, and their
-    findings go to ``load_violations`` rather than failing the load.
-    Finally all tables are published in one commit: readers see the old
-    warehouse or the new one, never a mix.  The report gives the rows
-    stored per table.
+    Tables are built in waves: parents, then the tables that refer to them,
+    then the facts, which read the tables of the earlier waves instead of the
+    raw inputs.  Each table is conformed to its declared schema and written
+    into a staged folder that readers do not see.  Before the next wave, the
+    staged tables' keys and references are checked; findings go to
+    ``load_violations`` rather than failing the load.
+
+    At the end one commit replaces the contents of all targets: readers see
+    the old warehouse or the new one, never a mix, and a load that stops
+    half-way leaves the old one in place for a rerun to replace.
+
+    Without a keyphrase sidecar the phrases are extracted from the review
+    texts and stored as ``review_keywords``.  The report gives the rows stored
+    per table.
     """
-    store.reset({**TABLE_SCHEMAS, VIOLATIONS_TABLE: VIOLATIONS_SCHEMA})
-    tables = build_tables(raw, loadable=True)
-    staged = {}
-    # Tables of one wave do not refer to each other, so their Spark jobs run
-    # side by side; a wave starts only when the previous one is written.
-    with ThreadPoolExecutor(max_workers=max(len(w) for w in LOAD_WAVES)) as pool:
-        for wave in LOAD_WAVES:
-            futures = {
-                name: pool.submit(store.stage, name, conform(tables[name], TABLE_SCHEMAS[name])) for name in wave
-            }
-            for name, future in futures.items():
-                staged[name] = future.result()
-    written = {name: store.staged_rows(staged[name]) for name in LOAD_ORDER}
-    checks = reduce(DataFrame.unionByName, [_table_checks(name, written[name], written) for name in LOAD_ORDER])
-    violations = store.stage(VIOLATIONS_TABLE, checks)
-    rows = store.commit_all([staged[name] for name in LOAD_ORDER] + [violations])
-    spark = raw.business.sparkSession
-    report = spark.createDataFrame(
-        [(name, rows[name]) for name in LOAD_ORDER], "table_name string, rows_written bigint"
+    staged: dict[str, Staged] = {}
+    written: dict[str, DataFrame] = {}
+    found: list[DataFrame] = []
+
+    def write(tables: dict[str, DataFrame]) -> None:
+        # Tables of one wave do not refer to each other, so they are written side by side.
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            stored = pool.map(lambda name: store.stage(name, conform(tables[name], TABLE_SCHEMAS[name])), tables)
+            staged.update(zip(tables, stored, strict=True))
+        written.update((name, store.staged_rows(staged[name])) for name in tables)
+        checks = reduce(DataFrame.unionByName, [_table_checks(name, written[name], written) for name in tables])
+        found.append(store.staged_rows(store.stage(VIOLATIONS_TABLE, checks)))
+
+    if raw.keywords is None:
+        phrases = conform(keyphrases.extract_keyphrases(raw.text), RAW_SCHEMAS[KEYWORDS_TABLE])
+        staged[KEYWORDS_TABLE] = store.stage(KEYWORDS_TABLE, phrases)
+        raw = replace(raw, keywords=store.staged_rows(staged[KEYWORDS_TABLE]))
+    write(parent_tables(raw))
+    location = dimensions.business_location(raw.business, written["geolocation"])
+    write(event_tables(raw, location, loadable=True))
+    write(fact_tables(written["reviews"], written["tips"], written["users"], raw.keywords, location, loadable=True))
+    violations = store.stage(VIOLATIONS_TABLE, reduce(DataFrame.unionByName, found))
+    rows = store.commit_all([*staged.values(), violations])
+    report = raw.business.sparkSession.createDataFrame(
+        [(name, rows[name]) for name in staged], "table_name string, rows_written bigint"
     )
     return report, store.read(VIOLATIONS_TABLE)
 

@@ -38,11 +38,12 @@ def test_content_keys_are_unique_stable_and_partition_free(spark, small_dir):
     assert all(grown[p] == n for p, n in _pairs(keyed).items())
 
 
-def test_hot_copies_spread_over_slices_still_get_distinct_keys(spark):
+def test_hot_copies_get_distinct_keys_whatever_the_chunks(spark, monkeypatch):
     hot = [("u", "b", "1", "2020-01-01", "same tip")] * 300
     other = [(f"u{i}", "b", "1", "2020-01-01", f"tip {i}") for i in range(50)]
     df = spark.createDataFrame(hot + other, RAW_TIP)
     a = occurrence_keys(df.repartition(6), COLS, "tip_id").collect()
+    monkeypatch.setattr("reviewhouse.operators.keys.CHUNK", 7)
     b = occurrence_keys(df.repartition(2), COLS, "tip_id").collect()
     assert len({r.tip_id for r in a}) == 350
     assert {r.tip_id for r in a} == {r.tip_id for r in b}
