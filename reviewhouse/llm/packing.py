@@ -8,6 +8,7 @@ of the collection; pieces then look up their places in parallel.
 from __future__ import annotations
 
 import re
+import struct
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -29,6 +30,19 @@ KNOWN_WORDS = 1_000_000
 NUMBERING_GROUPS = 256
 
 
+def words_of(text: str) -> list[str]:
+    """The runs of ``text`` between white space."""
+    # str.split is faster, but also splits at these four, which tokenizers keep.
+    if any(separator in text for separator in "\x1c\x1d\x1e\x1f"):
+        return WORD.findall(text)
+    return text.split()
+
+
+def id_bytes(ids: list[int]) -> bytes:
+    """Token ids as little-endian 32-bit numbers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 @lru_cache(maxsize=1)
 def word_encoder(tokenizer_text: str) -> tuple[Tokenizer, dict[str, bytes]]:
     """The tokenizer and the words it has encoded, kept for the next tasks of this Python worker."""
@@ -47,16 +61,16 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer, ids_of = word_encoder(tokenizer_text.value)
-        end = np.array([end_id], "<u4").tobytes()
+        end = id_bytes([end_id])
         for frame in frames:
             texts, doc_ids = frame["text"].tolist(), frame["doc_id"].tolist()
             for part in slices_by_size(texts, 2_000_000):
-                words = [WORD.findall(text) for text in texts[part]]
+                words = [words_of(text) for text in texts[part]]
                 if len(ids_of) > KNOWN_WORDS:
                     ids_of.clear()
                 new = list(set().union(*words) - ids_of.keys())
                 encoded = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                ids_of.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(new, encoded, strict=True))
+                ids_of.update((word, id_bytes(e.ids)) for word, e in zip(new, encoded, strict=True))
                 rows = []
                 for doc_id, own in zip(doc_ids[part], words, strict=True):
                     ids = b"".join([*map(ids_of.__getitem__, own), end])
