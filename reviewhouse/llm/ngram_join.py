@@ -21,6 +21,9 @@ from reviewhouse.llm.components import components
 MISS = 1e-9
 # N-grams in the same order along this many steps lead into the same subtree.
 DEPTH = 5
+# Sets of few n-grams seldom agree on so many steps, and some cannot; those of
+# up to SHORT n-grams also follow paths of SHORT_DEPTH steps.
+SHORT, SHORT_DEPTH = 14, 2
 # N-grams of the documents that one task joins at a time, at most about twice this.
 TREE_NGRAMS = 400_000
 
@@ -34,15 +37,15 @@ def ngram_sets(texts: list[str], words: int) -> Iterator[np.ndarray]:
             yield np.unique(chain_hashes(own, min(words, len(own)))) if len(own) else own
 
 
-def paths(ngrams: np.ndarray, trees: int) -> np.ndarray:
+def paths(ngrams: np.ndarray, trees: int, depth: int) -> np.ndarray:
     """The set's path into each of several prefix trees, as hashes.
 
     Every tree orders all n-grams in its own way; the path is made of the
-    first ``DEPTH`` n-grams of the set in that order.
+    first ``depth`` n-grams of the set in that order.
     """
     out = np.zeros(trees, np.uint64)
     orders = mix(np.arange(1, trees + 1, dtype=np.uint64)) | np.uint64(1)
-    depth = min(DEPTH, len(ngrams))
+    depth = min(depth, len(ngrams))
     for at in range(0, trees, 8):
         ranks = mix(ngrams[:, None] * orders[None, at:at + 8])
         top = np.sort(np.partition(ranks, depth - 1, axis=0)[:depth], axis=0)
@@ -51,9 +54,18 @@ def paths(ngrams: np.ndarray, trees: int) -> np.ndarray:
     return out
 
 
-def n_trees(percent: int) -> int:
-    """Trees needed so that a link at the threshold shares a path in one of them."""
-    return math.ceil(math.log(MISS) / math.log(1 - (percent / 100) ** DEPTH))
+def n_trees(percent: int, depth: int, unions: range) -> int:
+    """Trees needed so that two linked sets share a path in one of them.
+
+    They share a path if the first ``depth`` n-grams of their union belong to
+    both.  ``unions`` are the sizes that the union can have.
+    """
+    common = {union: -(-percent * union // 100) for union in unions}
+    chances = [math.comb(n, depth) / math.comb(union, depth) for union, n in common.items() if n < union]
+    if not chances:
+        return 0
+    chance = min(chances)
+    return math.ceil(math.log(MISS) / math.log(1 - chance))
 
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> list[int]:
@@ -161,7 +173,7 @@ class _Tree:
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents whose ``words``-word n-gram sets are at least ``percent`` % alike.
+    """Group documents whose ``words``-word n-gram sets are at least ``percent`` % alike (51 to 99).
 
     Takes ``doc_id`` and ``text`` and returns ``doc_id, n_ngrams,
     component_id``: the size of the set and the smallest ``doc_id`` reachable by
@@ -177,7 +189,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     3. Texts travel once to their block, where ``linked_sets`` joins them
        exactly.  Blocks above ``TREE_NGRAMS`` are joined part by part.
     """
-    trees = n_trees(percent)
+    if not 50 < percent < 100:
+        raise ValueError(f"percent must be from 51 to 99, not {percent}")
+    # Shares repeat with every hundred n-grams and only grow more favourable.
+    trees = n_trees(percent, DEPTH, range(SHORT + 1, SHORT + 101))
+    short_trees = n_trees(percent, SHORT_DEPTH, range(SHORT_DEPTH, SHORT + 1))
     rows = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
     def file(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -185,7 +201,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             found = []
             for doc_id, own in zip(frame["doc_id"], ngram_sets(frame["text"].tolist(), words), strict=True):
                 digest = (np.bitwise_xor.reduce(own), mix(own).sum(dtype=np.uint64)) if len(own) else (0, 0)
-                way = paths(own, trees).view(np.int64) if len(own) else None
+                way = paths(own, trees, DEPTH).view(np.int64) if len(own) else None
+                if 0 < len(own) <= SHORT:
+                    way = np.append(way, paths(own, short_trees, SHORT_DEPTH).view(np.int64))
                 found.append((doc_id, len(own), *(int(np.uint64(x).view(np.int64)) for x in digest), way))
             yield pd.DataFrame(found, columns=["doc_id", "n_ngrams", "digest", "digest2", "paths"])
 

@@ -93,6 +93,16 @@ def test_prefix_tree_finds_all_links():
         assert linked_sets(sets, percent) == list(reachable(range(120), links).values())
 
 
+def test_short_texts_link_at_the_threshold(spark, documents):
+    rows = []
+    for i in range(300):
+        # Sets of n - 1 and n n-grams with n from 5 to 14.
+        text = [f"w{i}x{k}" for k in range(9 + i % 10)]
+        rows += [(2 * i, " ".join(text[:-1])), (2 * i + 1, " ".join(text))]
+    found = near_duplicates(documents(rows), words=5, percent=80).collect()
+    assert {row.doc_id: row.component_id for row in found} == {doc_id: doc_id // 2 * 2 for doc_id, _ in rows}
+
+
 def test_components_of_long_paths(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 200), (200, 150), (300, 300)]
     got = dict(map(tuple, components(spark.createDataFrame(edges, "a long, b long")).collect()))
