@@ -1,13 +1,16 @@
-"""Command line: run the warehouse load or one named job.
+"""Command line: run the warehouse load, refresh one table, or run one job.
 
     python -m reviewhouse load SOURCE_DIR STORE_ROOT
+    python -m reviewhouse refresh JOB SOURCE_DIR STORE_ROOT [--table NAME]
     python -m reviewhouse run JOB SOURCE_DIR OUTPUT_PATH
     python -m reviewhouse list
 
 ``SOURCE_DIR`` holds the raw inputs as Parquet files.  ``load`` builds the
 eight warehouse tables into the versioned store at ``STORE_ROOT`` and
 prints the per-table row report and the number of key or reference
-violations; ``run`` writes one job's result as Parquet to a new folder.
+violations; ``refresh`` replaces one table of the store by a job's result (a
+dimension, a fact table, rejected rows) and prints the rows written; ``run``
+writes one job's result as Parquet to a new folder.
 Use ``spark-submit -m``-style launchers or plain ``python -m`` with the
 cluster's Spark configuration; ``--local`` starts a local session.
 """
@@ -40,6 +43,11 @@ def main(argv: list[str] | None = None) -> int:
     load = sub.add_parser("load", help="build and write the warehouse")
     load.add_argument("source_dir")
     load.add_argument("store_root")
+    refresh = sub.add_parser("refresh", help="run one job and replace a table of the store by its result")
+    refresh.add_argument("job", choices=job_names())
+    refresh.add_argument("source_dir")
+    refresh.add_argument("store_root")
+    refresh.add_argument("--table", help="name of the table; the job's name if left out")
     run = sub.add_parser("run", help="run one job and write its result as Parquet")
     run.add_argument("job", choices=job_names())
     run.add_argument("source_dir")
@@ -65,7 +73,18 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{row.table_name}\t{row.rows_written}")
         print(f"violations\t{violations.count()}")
         return 0
-    getattr(jobs, args.job)(spark, args.source_dir).write.mode("errorifexists").parquet(args.output_path)
+    result = getattr(jobs, args.job)(spark, args.source_dir)
+    if args.command == "refresh":
+        from reviewhouse.operators.constraints import conform
+        from reviewhouse.schemas import TABLE_SCHEMAS
+        from reviewhouse.sources.store import TableStore
+
+        table = args.table or args.job
+        if table in TABLE_SCHEMAS:
+            result = conform(result, TABLE_SCHEMAS[table])
+        print(f"{table}\t{TableStore(spark, args.store_root).overwrite(table, result)}")
+        return 0
+    result.write.mode("errorifexists").parquet(args.output_path)
     return 0
 
 

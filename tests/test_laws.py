@@ -279,3 +279,22 @@ def test_command_line_load_and_run(spark, small_dir, tmp_path, capsys):
     assert {k: v for k, v in report.items() if k != "violations"} == expected
     assert main(["--local", "run", "business_year", small_dir, str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == jobs.business_year(spark, small_dir).count()
+
+
+def test_command_line_replaces_single_tables(spark, small_dir, tmp_path, capsys):
+    from reviewhouse.__main__ import main
+
+    root = str(tmp_path / "store")
+    tables = {
+        "business_dimension": "business", "geolocation_dimension": "geolocation", "user_dimension": "users",
+        "review_extract": "reviews", "daily_checkins": "checkins", "clean_tips": "tips",
+        "business_facts_table": "business_facts", "users_facts_loadable": "users_facts",
+        "tip_quarantine": "tip_quarantine", "checkin_token_quarantine": "checkin_token_quarantine",
+    }
+    # The last one replaces what the first one stored.
+    for job, table in [*tables.items(), ("business_dimension", "business")]:
+        assert main(["--local", "refresh", job, small_dir, root, "--table", table]) == 0
+        rows = getattr(jobs, job)(spark, small_dir).count()
+        assert capsys.readouterr().out == f"{table}\t{rows}\n"
+        assert rows > 0
+        assert TableStore(spark, root).read(table).count() == rows
