@@ -172,6 +172,52 @@ class _Tree:
         return found
 
 
+def first_blocks(members: DataFrame) -> DataFrame:
+    """Where the sets of each component meet first: ``doc_id, n_ngrams, block``.
+
+    Takes ``component, doc_id, n_ngrams``.  A large component is cut into
+    parts; the first part goes to all others, so that about twice the
+    component's n-grams are sent, however large it is.
+    """
+    parts = members.groupBy("component").agg(F.ceil(F.sum("n_ngrams") / TREE_NGRAMS).alias("parts"))
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
+    meets = F.when((part == 0) & (F.col("parts") > 1), F.sequence(F.lit(1).cast("long"), F.col("parts") - 1)).otherwise(F.array(part))
+    return members.join(parts, "component").select("doc_id", "n_ngrams", "component", F.explode(meets).alias("part")).select(
+        "doc_id", "n_ngrams", F.xxhash64("component", "part").alias("block"))
+
+
+def open_blocks(inside: DataFrame) -> DataFrame:
+    """Where sets of different groups meet that share a subtree: ``doc_id, n_ngrams, block``.
+
+    Takes ``component, tree, path, doc_id, n_ngrams, group``.  The largest group
+    of a subtree only has to meet the others there.  A component's sets meet
+    subtree by subtree or all at once, whichever sends fewer n-grams.
+    """
+
+    def dealt(members: DataFrame, *unit: str) -> DataFrame:
+        sizes = members.groupBy(*unit, "group").agg(F.sum("n_ngrams").alias("n")).groupBy(*unit).agg(
+            F.max(F.struct("n", "group")).alias("main"), F.sum("n").alias("n")
+        ).where("n > main.n").select(
+            *unit, F.col("main.group").alias("main"), F.ceil(F.col("main.n") / TREE_NGRAMS).alias("n_main"),
+            F.ceil((F.col("n") - F.col("main.n")) / TREE_NGRAMS).alias("n_other"),
+        )
+        # The parts of the other groups are numbered first.
+        is_main, key = F.col("group") == F.col("main"), F.xxhash64("doc_id")
+        part = F.when(is_main, F.col("n_other") + F.pmod(key, "n_main")).otherwise(F.pmod(key, "n_other"))
+        partners = F.when(is_main, F.col("n_other")).otherwise(F.col("n_other") + F.col("n_main"))
+        return members.join(sizes, [*unit]).select(
+            "component", "doc_id", "n_ngrams", "group", F.xxhash64(*unit).alias("unit"), part.alias("part"), partners.alias("partners"))
+
+    by_tree = dealt(inside, "component", "tree", "path")
+    at_once = dealt(by_tree.select("component", "doc_id", "n_ngrams", "group").distinct(), "component")
+    sent = F.sum(F.col("n_ngrams") * F.col("partners"))
+    ways = by_tree.withColumn("way", F.lit(0)).union(at_once.withColumn("way", F.lit(1)))
+    best = ways.groupBy("component", "way").agg(sent.alias("sent")).groupBy("component").agg(F.min_by("way", F.struct("sent", "way")).alias("way"))
+    met = ways.join(best, ["component", "way"]).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("partners") - 1)))
+    return met.where("part != other").select(
+        "doc_id", "n_ngrams", F.xxhash64("unit", F.least("part", "other"), F.greatest("part", "other")).alias("block"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose ``words``-word n-gram sets are at least ``percent`` % alike (51 to 99).
 
@@ -186,8 +232,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     2. Each set follows its path into ``n_trees`` prefix trees with different
        global orders.  Sets that meet in some subtree, directly or through
        others, form a block; a link is missed with probability ``MISS``.
-    3. Texts travel once to their block, where ``linked_sets`` joins them
-       exactly.  Blocks above ``TREE_NGRAMS`` are joined part by part.
+    3. Texts travel to their block, where ``linked_sets`` joins them exactly.
+       Blocks above ``TREE_NGRAMS`` are cut into parts that all meet the first
+       one, which already connects a large group of near copies.  Then only
+       sets of different groups that share a subtree still have to meet.
     """
     if not 50 < percent < 100:
         raise ValueError(f"percent must be from 51 to 99, not {percent}")
@@ -218,14 +266,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     meeting = steps.groupBy("tree", "path").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
     blocks = components(steps.join(meeting, ["tree", "path"]).select(F.col("doc_id").alias("a"), "b"))
 
-    # A block's parts meet in pairs; a block of one part is joined at once.
-    blocks = blocks.join(sets.select(F.col("doc_id").alias("id"), "n_ngrams"), "id")
-    parts = blocks.groupBy("component").agg(F.ceil(F.sum("n_ngrams") / TREE_NGRAMS).alias("parts"))
-    part = F.pmod(F.xxhash64("id"), F.col("parts"))
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    placed = blocks.join(parts, "component").select("id", "component", part.alias("part"), other.alias("other")).select(
-        F.col("id").alias("doc_id"), F.xxhash64("component", F.least("part", "other"), F.greatest("part", "other")).alias("block")
-    )
+    members = blocks.join(sets.select(F.col("doc_id").alias("id"), "n_ngrams"), "id").withColumnRenamed("id", "doc_id")
 
     def join(frame: pd.DataFrame) -> pd.DataFrame:
         ids, sets = frame["doc_id"].tolist(), list(ngram_sets(frame["text"].tolist(), words))
@@ -238,10 +279,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             links += [(ids[i], ids[own[j]]) for i, j in zip(own, linked_sets([sets[i] for i in own], percent), strict=True)]
         return pd.DataFrame(links, columns=["a", "b"])
 
-    # A call joins many small blocks, or few large ones.
-    calls = 1 + (blocks.agg(F.sum("n_ngrams")).first()[0] or 0) // TREE_NGRAMS
-    texts = rows.join(placed, "doc_id").dropDuplicates(["doc_id", "block"])
-    links = texts.groupBy(F.pmod("block", F.lit(calls))).applyInPandas(join, f"a {id_type}, b {id_type}")
+    def links_in(placed: DataFrame) -> DataFrame:
+        # A call joins many small blocks, or few large ones.
+        calls = 1 + (placed.agg(F.sum("n_ngrams")).first()[0] or 0) // TREE_NGRAMS
+        texts = rows.join(placed.select("doc_id", "block"), "doc_id").dropDuplicates(["doc_id", "block"])
+        return texts.groupBy(F.pmod("block", F.lit(calls))).applyInPandas(join, f"a {id_type}, b {id_type}")
+
+    links = links_in(first_blocks(members))
+    # Up to two parts have met completely.
+    large = members.groupBy("component").agg(F.sum("n_ngrams").alias("n")).where(F.col("n") > 2 * TREE_NGRAMS)
+    if not large.isEmpty():
+        known = components(links).select(F.col("id").alias("doc_id"), F.col("component").alias("group"))
+        grouped = members.join(large.select("component"), "component").join(known, "doc_id", "left").withColumn(
+            "group", F.coalesce("group", "doc_id"))
+        inside = steps.join(meeting.select("tree", "path"), ["tree", "path"]).join(grouped, "doc_id")
+        links = known.select(F.col("doc_id").alias("a"), F.col("group").alias("b")).union(links_in(open_blocks(inside).checkpoint()))
     linked = components(links).withColumnsRenamed({"id": "first"})
     groups = firsts.join(linked, "first", "left").select(*same, F.coalesce("component", "first").alias("_group"))
     return filed.join(groups, same, "left").select(

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from reviewhouse.llm.components import components
-from reviewhouse.llm.ngram_join import linked_sets, near_duplicates
+from reviewhouse.llm.ngram_join import linked_sets, near_duplicates, ngram_sets
 from reviewhouse.llm.substring_dedup import cut_repeats, remove_repeats
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -82,6 +82,28 @@ def test_large_blocks_are_joined_in_parts(documents, monkeypatch):
     assert {tuple(r) for r in near_duplicates(documents(rows), 3, 90).collect()} == whole
 
 
+def test_many_near_copies_do_not_gather_in_a_task(documents, monkeypatch, tmp_path):
+    text = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join([*text, f"end{i}"])) for i in range(600)]
+    # Half of the passage with other words: in the same subtrees, but not alike.
+    rows += [(1000 + i, " ".join([*text[:45], *(f"x{i}y{k}" for k in range(15))])) for i in range(5)]
+    log, sets_of_texts = tmp_path / "sizes", ngram_sets
+
+    def measured(texts, words):
+        sets = list(sets_of_texts(texts, words))
+        with log.open("a") as out:
+            out.write(f"{sum(map(len, sets))}\n")
+        return iter(sets)
+
+    monkeypatch.setattr("reviewhouse.llm.ngram_join.TREE_NGRAMS", 1500)
+    monkeypatch.setattr("reviewhouse.llm.ngram_join.ngram_sets", measured)
+    found = near_duplicates(documents(rows, partitions=60), words=5, percent=80).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: 0 if i < 1000 else i for i, _ in rows}
+    sizes = [int(line) for line in log.read_text().split()]
+    assert max(sizes) < 12 * 1500
+    assert sum(sizes) < 6 * 605 * 57
+
+
 def test_prefix_tree_finds_all_links():
     pick = np.random.default_rng(3)
     for percent in (60, 80, 90):
