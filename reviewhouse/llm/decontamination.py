@@ -70,9 +70,10 @@ def find_items(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.
 
     Takes ``doc_id, text`` and ``item_id, text``; returns for each document and
     item the most similar window: ``doc_id, item_id, start_word, n_words,
-    similarity``.  Only windows that share a shingle with some item, at the
-    place it has there, are fingerprinted: all others have nothing in common
-    with any item.
+    similarity``.  A window starts with a shingle of some item, at whatever place
+    the item has it, or ends with the document.  It is fingerprinted if it holds
+    enough item shingles to reach ``min_similarity``; no other window is more
+    similar to an item.
 
     A document shorter than the item is one window.  An item of fewer than ``SHINGLE_WORDS`` words is one shingle and only
     matches a text of just these words.  NULL or wordless texts and items match
@@ -84,14 +85,19 @@ def find_items(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.
     ).where("n_words > 0").distinct()
     texts = docs.select("doc_id", words_of(F.col("text")).alias("words")).select("doc_id", shingles_of("words").alias("shingles"))
 
-    places = items.select(F.posexplode_outer("shingles").alias("place", "shingle"), F.size("shingles").alias("length")).distinct()
-    if places.count() <= MAX_BROADCAST_SHINGLES:
-        places = F.broadcast(places)
+    wanted_shingles = items.select(F.explode_outer("shingles").alias("shingle"), F.size("shingles").alias("length")).distinct()
+    if wanted_shingles.count() <= MAX_BROADCAST_SHINGLES:
+        wanted_shingles = F.broadcast(wanted_shingles)
     # The outer form keeps Spark from computing the shingles twice, in a filter for empty arrays.
-    hits = texts.select("doc_id", F.size("shingles").alias("size"), F.posexplode_outer("shingles").alias("position", "shingle")).join(places, "shingle")
+    hits = texts.select("doc_id", F.size("shingles").alias("size"), F.posexplode_outer("shingles").alias("position", "shingle")).join(wanted_shingles, "shingle")
+    # So many shingles must be shared to reach the similarity; a short document is one window.
+    width = F.least("size", "length")
+    need = F.greatest(F.lit(1), F.ceil((width + F.col("length")) * min_similarity / (1 + min_similarity) - 1e-9).cast("int"))
+    found = hits.groupBy("doc_id", "size", "length").agg(F.sort_array(F.collect_set("position")).alias("positions")).select(
+        "doc_id", "length", "positions", width.alias("width"), need.alias("need"), (F.col("size") - width).alias("last"))
+    full = F.filter("positions", lambda at, i: F.get(F.col("positions"), i + F.col("need") - 1) < at + F.col("width"))
     # A window stays inside its document, even if the item's passage is cut off there.
-    start = F.greatest(F.lit(0), F.least(F.col("position") - F.col("place"), F.col("size") - F.col("length")))
-    starts = hits.select("doc_id", start.alias("start"), "length")
+    starts = found.select("doc_id", "length", F.explode(full).alias("at"), "last").select("doc_id", F.least("at", "last").alias("start"), "length")
     wanted = starts.groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("windows"))
 
     windows = texts.join(wanted, "doc_id").select("doc_id", "shingles", F.explode("windows").alias("at")).select(

@@ -53,3 +53,13 @@ def test_planted_items_are_found(spark, documents):
     assert clean.columns == docs.columns
     assert {r["doc_id"] for r in clean.collect()} == {d for d, _ in rows} - {d for d, _ in want}
     assert find_items(docs.limit(0), benchmark).count() == 0 and decontaminate(docs, benchmark.limit(0)).count() == len(rows)
+
+
+def test_items_in_another_order_are_found(spark, documents):
+    # A made-up item whose two sentences are swapped inside a longer document.
+    first, second = [f"a{i}" for i in range(30)], [f"b{i}" for i in range(29)]
+    around = [f"c{i}" for i in range(100)]
+    benchmark = spark.createDataFrame([(1, " ".join(first + second))], "item_id long, text string")
+    docs = documents([(7, " ".join(around[:50] + second + first + around[50:])), (8, " ".join(around + first))])
+    found = find_items(docs, benchmark).collect()
+    assert [(r["doc_id"], r["item_id"], r["start_word"], round(r["similarity"], 3)) for r in found] == [(7, 1, 50, 0.864)]
