@@ -23,6 +23,8 @@ from reviewhouse.llm.batches import chain_hashes, mix, slices_by_size, word_hash
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Text bytes whose windows one task compares at a time.
 GROUP_BYTES = 10_000_000
+# Text bytes, and the least share of all texts, in which frequent symbols are looked for.
+SAMPLE_BYTES, SAMPLE_SHARE = 20_000_000, 0.01
 
 
 def recompress(words: np.ndarray, begins: np.ndarray, rounds: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -59,12 +61,17 @@ def recompress(words: np.ndarray, begins: np.ndarray, rounds: int) -> tuple[np.n
     return name, low, high
 
 
-def window_symbols(words: np.ndarray, begins: np.ndarray, window: int) -> np.ndarray:
+def _rounds(window: int) -> int:
+    return max(1, window.bit_length() - 3)
+
+
+def window_symbols(words: np.ndarray, begins: np.ndarray, window: int, frequent: np.ndarray) -> np.ndarray:
     """For the window at every word, its least symbol that no word outside had a say in.
 
-    Windows without such a symbol get 0.
+    Symbols in ``frequent`` are passed over.  Windows without another get 0.
     """
-    name, low, high = recompress(words, begins, max(1, window.bit_length() - 3))
+    name, low, high = recompress(words, begins, _rounds(window))
+    name = np.where(np.isin(name, frequent), np.iinfo(np.uint64).max, name)
     starts = np.arange(max(len(words) - window + 1, 0))
     at, end = np.searchsorted(low, starts), np.searchsorted(high, starts + window, side="right")
     least = np.full(len(starts), np.iinfo(np.uint64).max, np.uint64)
@@ -96,6 +103,36 @@ def _repeats(doc: np.ndarray, key: np.ndarray) -> np.ndarray:
     return out
 
 
+def frequent_symbols(docs: DataFrame, window: int, n_bytes: int, groups: int) -> np.ndarray:
+    """Symbols that could draw the windows of several of ``groups`` equal groups to themselves.
+
+    They are estimated from a sample of the texts.  They only decide where
+    windows meet, not which windows are equal.
+    """
+    if groups == 1:
+        return np.zeros(0, np.uint64)
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            texts = frame["text"].tolist()
+            for part in slices_by_size(texts, 1_500_000):
+                words, first = word_hashes(texts[part])
+                begins = np.zeros(len(words) + 1, bool)
+                begins[first] = True
+                symbols, n = np.unique(recompress(words, begins[:-1], _rounds(window))[0], return_counts=True)
+                # The row without a symbol counts the words.
+                yield pd.DataFrame({"symbol": pd.array([*symbols.view(np.int64), None], "Int64"), "n": np.append(n, len(words))})
+
+    share = min(1.0, max(SAMPLE_SHARE, SAMPLE_BYTES / n_bytes))
+    counts = docs.select("text").dropna().sample(share, seed=1).mapInPandas(count, "symbol long, n long").groupBy("symbol").agg(
+        F.sum("n").alias("n")).persist()
+    n_words = counts.where("symbol IS NULL").agg(F.sum("n")).first()[0] or 0
+    # A symbol draws at most the windows around its places.
+    found = counts.where("symbol IS NOT NULL").where(F.col("n") * window * groups > 4 * n_words).select("symbol").collect()
+    counts.unpersist()
+    return np.array([row["symbol"] for row in found], np.int64).view(np.uint64)
+
+
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     """Windows of ``window`` words that also start in a document with a smaller ``doc_id``.
 
@@ -104,11 +141,13 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
 
     Tasks settle repeats among their own documents first and send on only the
     first document's windows, so that a passage that a third of all documents
-    share does not gather anywhere.  A window is sent as 40 bits of its hash
+    share does not gather anywhere.  Windows meet by a symbol that is not
+    frequent, or else by their own hash.  A window is sent as 40 bits of its hash
     beside its 64-bit symbol.
     """
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1, n_bytes // GROUP_BYTES)
+    frequent = frequent_symbols(docs, window, n_bytes, groups)
     schema = "part int, doc binary, text_check binary, start binary, n binary, symbol binary, windows binary"
     fields = [("doc", np.int64), ("text_check", np.uint32), ("start", np.int32), ("n", np.int32), ("symbol", np.uint64)]
 
@@ -119,7 +158,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
                 words, first = word_hashes(texts[part])
                 begins = np.zeros(len(words) + 1, bool)
                 begins[first] = True
-                symbol = window_symbols(words, begins[:-1], window)
+                symbol = window_symbols(words, begins[:-1], window, frequent)
                 hashes = chain_hashes(words, window)
                 owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
                 at = np.flatnonzero(owner[:len(hashes)] == owner[window - 1:])

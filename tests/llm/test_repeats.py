@@ -8,6 +8,8 @@ import re
 import numpy as np
 import pytest
 
+from reviewhouse.llm import substring_dedup
+from reviewhouse.llm.batches import word_hashes
 from reviewhouse.llm.components import components
 from reviewhouse.llm.ngram_join import linked_sets, near_duplicates, ngram_sets
 from reviewhouse.llm.substring_dedup import cut_repeats, remove_repeats
@@ -149,6 +151,28 @@ def test_passages_equal_brute_force(documents, window):
     assert got == want
 
 
+def test_a_frequent_word_does_not_gather_windows(documents, monkeypatch, tmp_path):
+    # The word with the least hash would draw every window that holds it.
+    candidates = [f"the{i}" for i in range(500)]
+    common = candidates[int(np.argmin(word_hashes(candidates)[0]))]
+    pick = random.Random(2)
+    texts = [[common if pick.random() < 0.2 else f"w{pick.randrange(20_000)}" for _ in range(300)] for _ in range(200)]
+    texts.append(texts[0][100:140])
+    rows = [(i, " ".join(text)) for i, text in enumerate(texts)]
+    log, repeats = tmp_path / "sizes", substring_dedup._repeats
+
+    def measured(doc, key):
+        with log.open("a") as out:
+            out.write(f"{len(doc)}\n")
+        return repeats(doc, key)
+
+    monkeypatch.setattr(substring_dedup, "GROUP_BYTES", sum(len(text) for _, text in rows) // 40)
+    monkeypatch.setattr(substring_dedup, "_repeats", measured)
+    found = substring_dedup.repeated_windows(documents(rows, partitions=100), 13).collect()
+    assert {(r["doc_id"], r["start"] + k) for r in found for k in range(r["n"])} == {(200, k) for k in range(28)}
+    assert max(int(line) for line in log.read_text().split()) < 200 * 300 // 8
+
+
 def test_rows_and_columns_stay(documents):
     text = " ".join(f"w{i}" for i in range(60))
     docs = documents([(1, text), (2, text + "  end"), (2, "other\ttext"), (None, text), (3, None)])
