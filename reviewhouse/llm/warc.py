@@ -101,16 +101,47 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
     ).text(path)
 
 
-def _member(data: bytes, at: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``at``, and its end."""
-    unpacker = zlib.decompressobj(31)
-    content = unpacker.decompress(data[at:])
-    if not unpacker.eof:
-        raise ValueError("gzip member is cut off")
-    return content, len(data) - len(unpacker.unused_data)
+def _member(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """The content of the gzip member at ``at``, its end, and what cut it short."""
+    unpacker, content, step = zlib.decompressobj(31), [], 1 << 16
+    while at < len(data):
+        before = unpacker.copy()
+        try:
+            content.append(unpacker.decompress(data[at:at + step]))
+        except zlib.error as error:
+            if step == 1:
+                return b"".join(content), at, str(error)
+            # Byte by byte, all that stands before the damage comes out.
+            unpacker, step = before, 1
+            continue
+        at = min(at + step, len(data))
+        if unpacker.eof:
+            return b"".join(content), at - len(unpacker.unused_data), None
+    return b"".join(content), at, "gzip member is cut off"
+
+
+def _unpacked(content: bytes, need_digest: bool) -> tuple[list[dict], list[dict]]:
+    """All sound records of a member's content, and the gaps between them."""
+    found, gaps, at, gap = [], [], 0, None
+    while at < len(content):
+        try:
+            fields, end = _parse(content, at, need_digest)
+        except ValueError as error:
+            gap = gap or (at, str(error))
+            at = content.find(VERSION, at + 1)
+            if at >= 0:
+                continue
+            at = end = len(content)
+        else:
+            found.append(fields)
+        if gap:
+            gaps.append({"problem": gap[1], "problem_bytes": at - gap[0]})
+            gap = None
+        at = end
+    return found, gaps
 
 
-def _parse(data: bytes, at: int) -> tuple[dict, int]:
+def _parse(data: bytes, at: int, need_digest: bool = False) -> tuple[dict, int]:
     """The checked record at ``at`` of plain WARC data, and its end."""
     if not data.startswith(VERSION, at):
         raise ValueError("no version line")
@@ -127,6 +158,8 @@ def _parse(data: bytes, at: int) -> tuple[dict, int]:
         raise ValueError("record does not end where its length says")
     if (digest := head.get("warc-block-digest")) and digest != f"sha1:{payload_digest(block)}":
         raise ValueError("block digest differs")
+    if need_digest and not digest:
+        raise ValueError("no block digest in a damaged gzip member")
     name = lambda field: re.sub(r"^<urn:page:(.*)>$", r"\1", head[field]) if field in head else None
     payload = block.partition(b"\r\n\r\n")[2] if head.get("warc-type") == "response" else None
     length = head.get("payload-length", "")
@@ -142,32 +175,40 @@ def salvage(data: bytes) -> Iterator[dict]:
     """All sound records of an archive, plain or gzipped, and its unreadable gaps.
 
     After a failed check the search goes on at the next gzip member or version
-    line that starts a sound record.  Gaps have ``problem`` and
+    line that starts a sound record, also inside a gzip member; a broken member
+    gives the records before the damage.  Records and gaps inside a member have
+    the member's position, and such gaps count unpacked bytes.  Gaps have ``problem`` and
     ``problem_bytes`` instead of record fields.
     """
     at = 0
     gap: tuple[int, str] | None = None
     while at < len(data):
         try:
+            found, inner = [], []
             if data.startswith(GZIP_START, at):
-                content, end = _member(data, at)
-                while content.startswith(VERSION) and data.startswith(GZIP_START, end):
+                content, end, broken = _member(data, at)
+                while not broken and content.startswith(VERSION) and data.startswith(GZIP_START, end):
                     try:  # a long record goes on in the next member
                         _parse(content, 0)
                         break
                     except ValueError:
-                        more, further = _member(data, end)
-                        if more.startswith(VERSION):
+                        more, further, cut = _member(data, end)
+                        if cut or more.startswith(VERSION):
                             break
                         content, end = content + more, further
-                found, inside = [], 0
-                while inside < len(content):
-                    fields, inside = _parse(content, inside)
-                    found.append(fields)
+                found, inner = _unpacked(content, need_digest=broken is not None)
+                if broken:
+                    raise ValueError(broken)
+                if inner and not found:
+                    raise ValueError(inner[0]["problem"])
             else:
                 fields, end = _parse(data, at)
                 found = [fields]
-        except (ValueError, zlib.error) as error:
+        except ValueError as error:
+            if found and gap:
+                yield {"position": gap[0], "problem": gap[1], "problem_bytes": at - gap[0]}
+                gap = None
+            yield from ({"position": at, **fields} for fields in found)
             gap = gap or (at, str(error))
             starts = [s for s in (data.find(GZIP_START, at + 1), data.find(VERSION, at + 1)) if s >= 0]
             at = min(starts, default=len(data))
@@ -175,7 +216,7 @@ def salvage(data: bytes) -> Iterator[dict]:
         if gap:
             yield {"position": gap[0], "problem": gap[1], "problem_bytes": at - gap[0]}
             gap = None
-        yield from ({"position": at, **fields} for fields in found)
+        yield from ({"position": at, **fields} for fields in [*found, *inner])
         at = end
     if gap:
         yield {"position": gap[0], "problem": gap[1], "problem_bytes": len(data) - gap[0]}

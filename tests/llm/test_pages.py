@@ -51,6 +51,22 @@ def test_damage_costs_only_the_records_it_hits(packed):
     assert gaps == [(len(parts[0]), len(parts[1])), (sum(map(len, parts[:5])), len(parts[5]) - 30)]
 
 
+def test_damage_inside_a_shared_member_costs_one_record():
+    # Made-up records in one gzip member, then deliberately corrupted or cut off.
+    bodies = [hashlib.sha512(b"%d" % i).hexdigest().encode() * 20 for i in range(6)]
+    records = [warc.record(str(i), "http://x/", body, warc.payload_digest(body), None) for i, body in enumerate(bodies)]
+    damaged = [*records[:2], records[2].replace(bodies[2][:50], b"?" * 50, 1), *records[3:]]
+    found = list(warc.salvage(warc.compress(b"".join(damaged))))
+    assert [row["page_id"] for row in found if "page_id" in row] == ["0", "1", "3", "4", "5"]
+    assert [row["problem_bytes"] for row in found if "problem" in row] == [len(records[2])]
+    whole = warc.compress(b"".join(records))
+    found = list(warc.salvage(whole[:-30] + warc.compress(records[0])))
+    assert [row["page_id"] for row in found if "page_id" in row][:5] == ["0", "1", "2", "3", "4"]
+    assert found[-1]["page_id"] == "0"
+    found = list(warc.salvage(whole[:-30]))
+    assert [row.get("page_id") for row in found] == ["0", "1", "2", "3", "4", None]
+
+
 def test_rules_decide_before_the_model(spark):
     urls = ["https://A.Example.org/es/1?q", "http://example.org/en/12", "http://x.org", "http://x.org/", "http://notorg/",
             "http://a.com/fr/2#x", "http://a.com/de/2", "http://com/de/", "ftp://u@h:80?x/y", "no address", None, "://", "a://b\nc/d"]
