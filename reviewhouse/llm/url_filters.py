@@ -5,13 +5,13 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewhouse.session import shared_dir
+
 # (rule, verdict); a rule is a host, then the start of a path.
 RULES = (
     ("org/", "allow"),
@@ -43,26 +43,25 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> tuple[Column, Colu
     return rule, verdict
 
 
-def lexicon(pages: DataFrame, max_words: int) -> dict[str, int]:
-    """The ``max_words`` most frequent words of the pages' visible text, with their counts."""
+def lexicon(pages: DataFrame) -> DataFrame:
+    """All words of the pages' visible text with their counts: ``piece, n``."""
     text = F.lower(F.regexp_replace(F.col("html"), r"<[^>]*>", " "))
-    words = pages.select(F.explode(F.split(text, r"[^\p{L}]+")).alias("word")).where("word != ''")
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(max_words)
-    return {row["word"]: row["count"] for row in top.collect()}
+    words = pages.select(F.explode(F.split(text, r"[^\p{L}]+")).alias("piece")).where("piece != ''")
+    return words.groupBy("piece").agg(F.count("*").alias("n"))
 
 
-def segmenter(counts: dict[str, int]):
+def segmenter(counts: dict[str, int], total: int | None = None):
     """A function that splits joined words at the likeliest places.
 
     Viterbi search over unigram probabilities; an unknown stretch costs more
     with every character, so that it stays whole only if no words fit.
+    ``total`` is the count of all words, if ``counts`` holds only some.
     """
-    total = sum(counts.values()) + 1
+    total = (sum(counts.values()) if total is None else total) + 1
     costs = {word: math.log(total / n) for word, n in counts.items()}
     longest = max(map(len, costs), default=1)
     unknown = math.log(total) + 1
 
-    @lru_cache(maxsize=100_000)
     def split(name: str) -> tuple[str, ...]:
         best = [(0.0, 0)]
         for end in range(1, len(name) + 1):
@@ -80,68 +79,71 @@ def segmenter(counts: dict[str, int]):
     return split
 
 
-def url_words(host: str, path: str, split) -> list[str]:
-    """The words of a host and, marked with a slash, of a path; digits become ``0``."""
-    names = re.findall(r"[^\W\d_]+|\d+", host)
-    segments = re.findall(r"[^\W\d_]+|\d+", path.lower())
-    mark = lambda word: "0" if word[0].isdigit() else word
-    return [mark(w) for name in names for w in split(name)] + ["/" + mark(w) for s in segments for w in split(s)]
+def url_names(host: str, path: str) -> list[tuple[str, str]]:
+    """The names in a host and, marked with a slash, in a path: runs of letters or of digits."""
+    name = re.compile(r"[^\W\d_]+|\d+")
+    return [("", n) for n in name.findall(host)] + [("/", n) for n in name.findall(path.lower())]
 
 
-def judge_urls(pages: DataFrame, rules=RULES, max_words: int = 50_000) -> DataFrame:
+def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     """Judge every address of ``pages`` (``page_id, url, html``).
 
     Returns ``page_id, host, path, rule, verdict, block_score``.  The longest
     matching rule decides.  Addresses without a rule are judged by a
     multinomial naive Bayes model over their words, learned from all addresses
-    that the rules decide; host names are first split into words that are
-    frequent in the pages.  A NULL address or one without ``://`` has an empty
+    that the rules decide; names are first split into words of the pages, and
+    digits count as ``0``.  A NULL address or one without ``://`` has an empty
     host and path and gets the verdict that the rules give more often; with
     nothing to learn from, everything without a rule is allowed.  Repeated
     rows give repeated results and other columns are ignored.
 
-    ``max_words`` bounds both the lexicon and the model that tasks receive.
+    Words and weights stay in tables: a distinct name is split with just the
+    words that it can hold.
     """
-    spark = pages.sparkSession
+    shared_dir(pages.sparkSession)
     url = F.col("url")
     parts = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     ruled = parts.select("*", rule.alias("rule"), verdict.alias("_verdict"))
-    words = spark.sparkContext.broadcast(lexicon(pages, max_words))
+    counts = lexicon(pages).checkpoint()
+    total, longest = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.max(F.length("piece")), F.lit(0))).first()
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        split = segmenter(words.value)
+    def names_in(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [(word, says) for host, path, says in frame.itertuples(index=False)
-                     for word in ["", *url_words(host, path, split)]]
-            yield pd.DataFrame(found, columns=["word", "verdict"]).value_counts().reset_index(name="n")
-
-    labelled = ruled.where(F.col("_verdict").isNotNull()).select("host", "path", "_verdict")
-    totals = labelled.mapInPandas(count, "word string, verdict string, n long").groupBy("word").pivot(
-        "verdict", ["allow", "block"]).agg(F.sum("n")).fillna(0)
-    # The empty word counts the addresses themselves.
-    top = totals.orderBy(F.col("word") != "", F.desc(F.col("allow") + F.col("block")), "word").limit(max_words + 1)
-    model = {row["word"]: (row["allow"], row["block"]) for row in top.collect()}
-    n_urls = np.array(model.pop("", (1, 0)), float)
-    n_words = np.array(list(model.values()), float).reshape(-1, 2).sum(axis=0) + len(model) + 1
-    weights = {word: math.log((block + 1) / n_words[1]) - math.log((allow + 1) / n_words[0])
-               for word, (allow, block) in model.items()}
-    prior = math.log((n_urls[1] + 1) / (n_urls[0] + 1))
-    learned = spark.sparkContext.broadcast((weights, prior))
-
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        split = segmenter(words.value)
-        weights, prior = learned.value
+            found = [(*row, *name) for row in frame.itertuples(index=False) for name in url_names(row.host, row.path)]
+            yield pd.DataFrame(found, columns=["host", "path", "says", "times", "mark", "name"])
+
+    def pieces_of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            odds = np.array([prior + sum(weights.get(w, 0.0) for w in url_words(host, path, split))
-                             for host, path in zip(frame["host"], frame["path"], strict=True)])
-            own = pd.Series(np.where(odds > 0, "block", "allow"), frame.index, dtype=object)
-            yield frame.drop(columns="_verdict").assign(
-                verdict=frame["_verdict"].where(frame["_verdict"].notna(), own),
-                block_score=1 / (1 + np.exp(-np.clip(odds, -700, 700))),
-            )
-
-    id_type = parts.schema["page_id"].dataType.simpleString()
-    return ruled.mapInPandas(
-        score, f"page_id {id_type}, host string, path string, rule string, verdict string, block_score double"
+            for name in frame["name"]:
+                pieces = {name[i:k] for i in range(len(name)) for k in range(i + 1, min(len(name), i + longest) + 1)}
+                yield pd.DataFrame({"name": name, "piece": sorted(pieces)}, dtype=object)
+
+    @F.udf("array<string>")
+    def split(name, known):
+        words = segmenter({row["piece"]: row["n"] for row in known or ()}, total)(name)
+        return ["0" if word[0].isdigit() else word for word in words]
+
+    addresses = ruled.groupBy("host", "path", F.col("_verdict").alias("says")).agg(F.count("*").alias("times")).checkpoint()
+    names = addresses.mapInPandas(names_in, "host string, path string, says string, times long, mark string, name string")
+    distinct = names.select("name").distinct()
+    known = distinct.mapInPandas(pieces_of, "name string, piece string").join(counts, "piece").groupBy("name").agg(
+        F.collect_list(F.struct("piece", "n")).alias("known"))
+    words = distinct.join(known, "name", "left").select("name", split("name", "known").alias("words"))
+    used = names.join(words, "name").select("host", "path", "says", "times", "mark", F.explode("words").alias("word")).select(
+        "host", "path", "says", "times", F.concat("mark", "word").alias("word")).checkpoint()
+
+    allow, block = (F.coalesce(F.sum(F.when(F.col("says") == says, F.col("times"))), F.lit(0)).alias(says) for says in ("allow", "block"))
+    learned = used.where("says IS NOT NULL").groupBy("word").agg(allow, block)
+    n_allow, n_block, n_words = learned.agg(F.coalesce(F.sum("allow"), F.lit(0)), F.coalesce(F.sum("block"), F.lit(0)), F.count("*")).first()
+    urls_allow, urls_block = addresses.agg(allow, block).first()
+    # With nothing to learn from, one allowed address is assumed.
+    prior = math.log((urls_block + 1) / ((urls_allow or int(not urls_block)) + 1))
+    weight = F.log((F.col("block") + 1) / (n_block + n_words + 1)) - F.log((F.col("allow") + 1) / (n_allow + n_words + 1))
+    odds = used.join(learned.select("word", weight.alias("weight")), "word").groupBy("host", "path").agg(F.sum("weight").alias("odds"))
+    own = F.lit(prior) + F.coalesce("odds", F.lit(0.0))
+    return ruled.join(odds, ["host", "path"], "left").select(
+        "page_id", "host", "path", "rule",
+        F.coalesce("_verdict", F.when(own > 0, "block").otherwise("allow")).alias("verdict"),
+        (1 / (1 + F.exp(-F.greatest(F.lit(-700.0), F.least(F.lit(700.0), own))))).alias("block_score"),
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import itertools
 import re
 
 import pytest
@@ -89,3 +90,13 @@ def test_joined_words_are_split():
     split = segmenter({"red": 5, "fox": 5, "the": 50, "here": 9, "re": 3})
     assert split("theredfox") == ("the", "red", "fox")
     assert "".join(split("zzredzz")) == "zzredzz"
+
+
+def test_rare_words_of_a_large_vocabulary_split_names(spark):
+    common = " ".join(map("".join, itertools.product("cdfghijklmnopqs", repeat=4)))
+    rules = (("yy/", "allow"), ("xx/", "block"))
+    # "braze" has the letters of "zebra", so only whole words tell them apart.
+    urls = ["http://brazebraze.yy/"] * 2 + ["http://zebra.xx/"] * 2 + ["http://zebra.net/"]
+    rows = [(i, url, f"{common} {common} zebra braze" if i == 0 else None) for i, url in enumerate(urls)]
+    got = {row["page_id"]: row["verdict"] for row in judge_urls(make_pages(spark, rows), rules).collect()}
+    assert got == {0: "allow", 1: "allow", 2: "block", 3: "block", 4: "block"}
