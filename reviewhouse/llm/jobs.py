@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewhouse.llm import (
-    decontamination, fingerprints, language_id, ngram_join, packing, substring_dedup, token_counts, toxicity, url_filters, warc,
+    decontamination, fingerprints, language_id, ngram_join, packing, substring_dedup, token_counts, toxicity, url_filters,
+    vector_codes, vector_dedup, warc,
 )
 from reviewhouse.session import new_work_dir
 
@@ -97,3 +98,13 @@ def page_archive_records(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("page_id").cast(id_type), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast(id_type),
     )
+
+
+def embedding_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding as 16 code bytes, with its coding error and that of its label."""
+    return vector_codes.encode(_table(spark, source_dir, "embeddings"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Embeddings of one label grouped by cosines of 0.93 and more."""
+    return vector_dedup.near_duplicates(_table(spark, source_dir, "embeddings"), least_cosine=0.93)
