@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewhouse.operators.constraints import conform
-from reviewhouse.plans import activity, business_facts, dimensions, insights, keyphrases, user_facts
-from reviewhouse.plans import warehouse
-from reviewhouse.schemas import REVIEW_KEYWORDS, REVIEWS
+from reviewhouse.plans import (
+    activity, business_facts, dimensions, fact_refresh, insights, keyphrases, opening_hours, ratings, user_facts, warehouse,
+)
+from reviewhouse.schemas import REVIEW_KEYWORDS, REVIEWS, TABLE_SCHEMAS
 from reviewhouse.session import new_work_dir, shared_dir
 from reviewhouse.sources import files, jdbc
 from reviewhouse.sources.raw import read_raw
@@ -304,6 +305,38 @@ def keyword_sidecar_violations(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# --- ratings and data quality ---------------------------------------------------------------
+
+def opening_hours_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Check-ins per business, and those made while it is listed as closed."""
+    return opening_hours.opening_hours_check(
+        business_dimension(spark, folder), activity.checkin_events(_raw(spark, folder, "raw_checkin"))
+    )
+
+
+def business_fair_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rating of every business, and what it would be with equally strict reviewers."""
+    return ratings.fair_ratings(_reviews(spark, folder))
+
+
+def category_word_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rating of the reviews with each keyphrase word, per business category."""
+    return ratings.category_word_ratings(
+        business_dimension(spark, folder), _reviews(spark, folder), _raw(spark, folder, "review_keywords")
+    )
+
+
+def review_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of reviews of a business that follow each other within a day."""
+    return ratings.review_bursts(_reviews(spark, folder))
+
+
+def tips_after_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Every tip with its author's latest earlier review of the business."""
+    tips = activity.typed_kept_tips(_raw(spark, folder, "raw_tip"), _location(spark, folder))
+    return ratings.tips_after_review(tips, _reviews(spark, folder))
+
+
 # --- review texts and keyphrases ------------------------------------------------------------
 
 def keyphrase_gate(spark: SparkSession, folder: str) -> DataFrame:
@@ -425,3 +458,16 @@ def warehouse_load_from_text(spark: SparkSession, folder: str) -> DataFrame:
     raw = warehouse.RawInputs.from_folder(spark, folder, with_text=True, with_keywords=False)
     report, _ = warehouse.load_warehouse(raw, store)
     return report
+
+
+def warehouse_incremental_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Both fact tables after a later review delivery, with the business-years and user-years that it refreshed."""
+    store = TableStore(spark, new_work_dir(spark, "fact-refresh"), fresh=True)
+    raw = warehouse.RawInputs.from_folder(spark, folder)
+    location, users = _location(spark, folder), _users(spark, folder)
+    tips = activity.typed_kept_tips(raw.tip, location)
+    store.overwrite("reviews", conform(activity.review_extract(raw.review), REVIEWS))
+    for name, facts in warehouse.fact_tables(store.read("reviews"), tips, users, raw.keywords, location, loadable=True).items():
+        store.overwrite(name, conform(facts, TABLE_SCHEMAS[name]))
+    delivery = _raw(spark, folder, "review_delivery")
+    return fact_refresh.refreshed_facts(store, fact_refresh.refresh_facts(store, delivery, raw.keywords, location, users, tips))

@@ -59,6 +59,24 @@ FROM (SELECT DISTINCT state, city FROM raw_business WHERE city IS NOT NULL AND c
 """
 
 
+def new_locations(raw_business: DataFrame, geolocation: DataFrame) -> DataFrame:
+    """Locations of newly delivered businesses that ``geolocation`` lacks, numbered on from its highest id.
+
+    Stored ids stay as they are.  Pairs are compared exactly and a NULL state
+    equals a NULL state; the new ones are numbered without gaps in the order
+    of ``geolocation_dimension``, from 1 if nothing is stored.
+    """
+    pairs = raw_business.where(_usable_city()).select("state", "city").distinct()
+    stored = geolocation.select(F.col("state").alias("_state"), F.col("city").alias("_city"))
+    missing = pairs.join(stored, F.col("state").eqNullSafe(F.col("_state")) & (F.col("city") == F.col("_city")), "left_anti")
+    highest = geolocation.agg(F.coalesce(F.max("geolocation_id"), F.lit(0)).alias("highest"))
+    numbered = dense_sequence(missing, [F.col("state").asc_nulls_first(), F.col("city").asc()], "place")
+    # One row, so the cross join only adds a column.
+    return numbered.crossJoin(F.broadcast(highest)).select(
+        (F.col("place") + F.col("highest")).cast("int").alias("geolocation_id"), "state", "city"
+    )
+
+
 def business_location(raw_business: DataFrame, geolocation: DataFrame) -> DataFrame:
     """Location key of each business with a non-NULL state and a usable city.
 

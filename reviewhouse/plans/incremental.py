@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from reviewhouse.operators.constraints import conform
 from reviewhouse.plans.activity import daily_checkins_valid, review_extract
-from reviewhouse.schemas import CHECKINS, REVIEWS
+from reviewhouse.plans.dimensions import new_locations
+from reviewhouse.schemas import CHECKINS, GEOLOCATION, REVIEWS
 from reviewhouse.sources.store import TableStore
 
 
@@ -89,3 +90,12 @@ def add_checkin_batch(
         folded = conform(_sum_by_key(both, ["business_id", "date"], ["checkins_count"]), CHECKINS)
         return store.overwrite(table, folded, token=token)
     return store.append(table, counts, token=token)
+
+
+def add_locations(store: TableStore, raw_business: DataFrame, table: str = "geolocation") -> int:
+    """Add the locations of delivered businesses to the stored dimension; returns how many were new.
+
+    Stored facts keep their location keys, and a repeated delivery adds nothing.
+    """
+    staged = store.stage(table, conform(new_locations(raw_business, store.read(table)), GEOLOCATION))
+    return store.commit(staged, "append") if staged.rows else 0

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewhouse.operators.constraints import conform, key_violations, orphans
-from reviewhouse.plans import activity, business_facts, dimensions, incremental, keyphrases, user_facts
+from reviewhouse.plans import activity, business_facts, dimensions, fact_refresh, incremental, keyphrases, user_facts
 from reviewhouse.plans.activity import DAILY_CHECKINS_SQL, DAILY_CHECKINS_VALID_SQL, REVIEW_EXTRACT_SQL
 from reviewhouse.plans.business_facts import BUSINESS_FACTS_SQL
 from reviewhouse.plans.dimensions import (
@@ -258,6 +258,8 @@ def register_views(store: TableStore, names: list[str] | None = None) -> list[st
     readers = {
         "reviews": lambda name: incremental.read_reviews(store, name),
         "checkins": lambda name: incremental.read_daily_checkins(store, name),
+        "business_facts": lambda name: fact_refresh.read_facts(store, name),
+        "users_facts": lambda name: fact_refresh.read_facts(store, name),
     }
     registered = []
     for name in names or LOAD_ORDER:

@@ -48,6 +48,7 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "raw_review": RAW_REVIEW,
     "raw_checkin": RAW_CHECKIN,
     "raw_tip": RAW_TIP,
+    "review_delivery": RAW_REVIEW,
     "review_text": REVIEW_TEXT,
     "review_keywords": REVIEW_KEYWORDS,
 }

@@ -183,12 +183,12 @@ class TableStore:
         self._append_log([(staged.name, mode, staged.folder, token, staged.rows, staged.schema.json())])
         return staged.rows
 
-    def commit_all(self, staged: list[Staged]) -> dict[str, int]:
-        """Publish several staged tables as their new contents in one commit.
+    def commit_all(self, staged: list[Staged], mode: str = "overwrite") -> dict[str, int]:
+        """Publish several staged tables as their new contents (or appends) in one commit.
 
         Readers see either all of the new versions or none of them.
         """
-        self._append_log([(t.name, "overwrite", t.folder, None, t.rows, t.schema.json()) for t in staged])
+        self._append_log([(t.name, mode, t.folder, None, t.rows, t.schema.json()) for t in staged])
         return {t.name: t.rows for t in staged}
 
     def reset(self, schemas: dict[str, T.StructType]) -> None:

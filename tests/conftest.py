@@ -10,6 +10,7 @@ from reviewhouse.session import build_session
 
 RAW_TABLES = [
     "raw_business", "raw_user", "raw_review", "raw_checkin", "raw_tip", "review_text", "review_keywords",
+    "review_delivery",
 ]
 
 
