@@ -31,12 +31,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewhouse.functions.text import TOKEN_PATTERN, adjacent_pairs, tokens, word_count
 from reviewhouse.operators.ranking import ordered_array, top_k_per_group
-from reviewhouse.session import shared_dir
 
 MIN_WORDS = 30
 FIRST_N = 1000
@@ -62,9 +61,13 @@ def distinct_texts(review_text: DataFrame) -> DataFrame:
 
     The texts are hash-partitioned by review_id before duplicates are
     removed, so the corpus is shuffled once and every later aggregate,
-    window or join keyed by (review_id, ...) reuses that partitioning.
+    window or join keyed by (review_id, ...) reuses that partitioning.  The
+    number of partitions is fixed, because the rows made of a text are many
+    times its size: partitions joined by the size of the texts would be few
+    and slow.
     """
-    return review_text.select("review_id", "text").repartition("review_id").distinct()
+    partitions = int(review_text.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return review_text.select("review_id", "text").repartition(partitions, "review_id").distinct()
 
 
 def keyphrase_gate(review_text: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -196,55 +199,43 @@ def keyphrase_rank(
 ) -> DataFrame:
     """Rank of every unit of every eligible text: (review_id, unit, unit_count, rank).
 
-    ``rank`` is a scaled integer (``SCALE`` is one whole text's worth).
-    Each round reads the previous ranks once: every unit meets its
-    out-edges in one left join and emits its own prior plus one share per
-    edge, and one aggregate per (review_id, unit) forms the new rank.
+    ``rank`` is a scaled integer (``SCALE`` is one whole text's worth).  It
+    starts at the unit's share of the text; in each round a unit keeps 15 % of
+    that and gets 85 % of what the units before it pass on, each of which
+    divides its rank among the units that follow it.
+
+    A text's graph is gathered in one row, whose size is bounded by the text,
+    so all rounds run inside that row and nothing is joined or shuffled.
     """
-    texts = eligible_texts(review_text, min_words)
-    # The unit sequences, then the graph and the priors, are written once
-    # to the checkpoint folder: every round reads them instead of deriving
-    # them again, and a lost executor replays only the rounds.
-    shared_dir(texts.sparkSession)
-    units = keyphrase_units(texts, stop_words).checkpoint().repartition("review_id")
+    units = keyphrase_units(eligible_texts(review_text, min_words), stop_words)
     in_order = Window.partitionBy("review_id").orderBy("pos")
-    links = units.withColumn("dst", F.lead("unit", 1).over(in_order)).where(F.col("dst").isNotNull())
-    edges = (
-        links.groupBy("review_id", F.col("unit").alias("src"), "dst")
-        .agg(F.count(F.lit(1)).alias("w"))
-        .withColumn("w_out", F.sum("w").over(Window.partitionBy("review_id", "src")))
+    numbered = units.withColumn("number", F.dense_rank().over(Window.partitionBy("review_id").orderBy("unit")) - 1)
+    links = numbered.withColumn("before", F.lag("number").over(in_order)).groupBy("review_id", "number", "unit", "before").agg(
+        F.count("*").alias("times")
+    ).withColumn("times_out", F.sum("times").over(Window.partitionBy("review_id", "before")))
+    passed_on = F.when(F.col("before").isNotNull(), F.struct("before", "times", "times_out"))
+    nodes = links.groupBy("review_id", "number", "unit").agg(
+        F.sum("times").alias("unit_count"), F.collect_list(passed_on).alias("inflows")
     )
-    freq = units.groupBy("review_id", "unit").agg(F.count(F.lit(1)).alias("unit_count"))
     total = F.sum("unit_count").over(Window.partitionBy("review_id"))
-    ranks = freq.withColumn("prior", ((F.col("unit_count") * F.lit(SCALE)) / total).cast("long")).withColumn(
-        "rank", F.col("prior")
-    )
-    edges = edges.checkpoint().repartition("review_id")
-    ranks = ranks.checkpoint().repartition("review_id")
-    own = F.struct(
-        F.col("unit").alias("unit"), F.col("unit_count").alias("unit_count"),
-        F.col("prior").alias("prior"), F.lit(0).cast("long").alias("share"),
-    )
-    passed = F.struct(
-        F.col("dst").alias("unit"), F.lit(None).cast("long").alias("unit_count"),
-        F.lit(None).cast("long").alias("prior"),
-        ((F.col("rank") * F.col("w")) / F.col("w_out")).cast("long").alias("share"),
+    nodes = nodes.withColumn("prior", ((F.col("unit_count") * F.lit(SCALE)) / total).cast("long"))
+    graphs = nodes.groupBy("review_id").agg(
+        F.array_sort(F.collect_list(F.struct("number", "unit", "unit_count", "prior", "inflows"))).alias("nodes")
     )
-    for _ in range(rounds):
-        out = ranks.join(edges.withColumnRenamed("src", "unit"), ["review_id", "unit"], "left")
-        parts = out.select(
-            "review_id",
-            F.explode(F.when(F.col("dst").isNull(), F.array(own)).otherwise(F.array(own, passed))).alias("p"),
-        ).select("review_id", "p.*")
-        ranks = parts.groupBy("review_id", "unit").agg(
-            F.max("unit_count").alias("unit_count"),
-            F.max("prior").alias("prior"),
-            F.sum("share").alias("inflow"),
-        ).select(
-            "review_id", "unit", "unit_count", "prior",
-            ((F.col("prior") * 15 + F.col("inflow") * 85) / 100).cast("long").alias("rank"),
-        )
-    return ranks.select("review_id", "unit", "unit_count", "rank")
+
+    def next_ranks(ranks: Column, _: Column) -> Column:
+        def rank(node: Column) -> Column:
+            inflow = F.aggregate(
+                node["inflows"], F.lit(0).cast("long"),
+                lambda sum_, link: sum_ + (F.get(ranks, link["before"]) * link["times"] / link["times_out"]).cast("long"),
+            )
+            return ((node["prior"] * 15 + inflow * 85) / 100).cast("long")
+
+        return F.transform("nodes", rank)
+
+    ranks = F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), F.col("nodes.prior"), next_ranks) if rounds else F.col("nodes.prior")
+    ranked = F.zip_with("nodes", ranks, lambda node, rank: F.struct(node["unit"], node["unit_count"], rank.alias("rank")))
+    return graphs.select("review_id", F.inline(ranked).alias("unit", "unit_count", "rank"))
 
 
 def select_keyphrases(ranks: DataFrame, k: int = 10) -> DataFrame:

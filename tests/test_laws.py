@@ -96,6 +96,34 @@ def test_keyphrase_units_match_a_direct_reading_of_the_rule(spark):
     assert got == {rid: _brute_units(text) for rid, text in texts}
 
 
+def _direct_ranks(units: list[str], rounds: int) -> dict[str, int]:
+    """Ranks worked out unit by unit, with whole-number divisions as the job has them."""
+    n, after = Counter(units), Counter(zip(units, units[1:]))
+    out = Counter(units[:-1])
+    prior = {unit: n[unit] * keyphrases.SCALE // len(units) for unit in n}
+    ranks = prior
+    for _ in range(rounds):
+        ranks = {
+            unit: (prior[unit] * 15 + 85 * sum(ranks[a] * w // out[a] for (a, b), w in after.items() if b == unit)) // 100
+            for unit in n
+        }
+    return ranks
+
+
+def test_keyphrase_rank_values_equal_a_direct_calculation(spark, small_dir):
+    table = jobs._raw(spark, small_dir, "review_text").where("length(text) < 3000")
+    eligible = {r.review_id: r.text for r in keyphrases.eligible_texts(table).collect()}
+    # Invented text: one unit alone, which passes its rank to itself.
+    extra = spark.createDataFrame([("same", "word " * 40)], REVIEW_TEXT)
+    for rounds in (0, 1, keyphrases.ROUNDS):
+        got = {}
+        for r in keyphrases.keyphrase_rank(table.unionByName(extra), rounds=rounds).collect():
+            got.setdefault(r.review_id, {})[r.unit] = r.rank
+        expected = {review_id: _direct_ranks(_brute_units(text), rounds) for review_id, text in eligible.items()}
+        expected["same"] = _direct_ranks(_brute_units("word " * 40), rounds)
+        assert got == {review_id: ranks for review_id, ranks in expected.items() if ranks}
+
+
 def test_keyphrase_extraction_is_deterministic_and_gated(spark, small_dir):
     text = jobs._raw(spark, small_dir, "review_text")
     a = {r.review_id: r.keywords for r in keyphrases.extract_keyphrases(text).collect()}
