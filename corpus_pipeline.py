@@ -18,7 +18,7 @@ from reviewhouse.session import new_work_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the documents that are less than 30 % likely to be toxic, judged by the labelled ones."""
     labels = spark.read.parquet(f"{source_dir}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(docs, labels)
     return docs.where(toxicity.toxicity(F.col("text"), model, spark) < 0.3)
 
 

@@ -1,8 +1,8 @@
 """Interpolated Kneser-Ney character models of words, one for each label.
 
-N-grams are counted in parallel over all labelled texts; the counts make a
-model of bounded size, stored as sorted arrays of n-gram hashes, that tasks
-use to price words under every label at once.
+N-grams are counted in parallel over the labelled texts, of which a stated
+number per label is enough; the counts make a model, stored as sorted arrays of
+n-gram hashes, that tasks use to price words under every label at once.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewhouse.llm.batches import slices_by_size, span_hashes
@@ -156,13 +156,30 @@ class WordCosts:
                 yield own, self.costs[np.fromiter(map(self.index.__getitem__, own), np.int64, len(own))]
 
 
-def fit(docs: DataFrame, order: int, once_per_text: bool = False, max_grams: int = 1_000_000, **options) -> CharModel | None:
+def labels_of(rows: DataFrame) -> dict[str, int]:
+    """How many rows each ``label`` has; NULL is none."""
+    return {row["label"]: row["count"] for row in rows.where("label IS NOT NULL").groupBy("label").count().collect()}
+
+
+def sampled(counts: dict[str, int], docs_per_label: int) -> Column:
+    """Whether a row is in the training sample: about ``docs_per_label`` rows of each label, by the hash of ``doc_id``.
+
+    Labels with fewer rows keep all of them.
+    """
+    if not counts:
+        return F.lit(False)
+    shares = F.create_map(*[F.lit(x) for label, n in counts.items() for x in (label, min(docs_per_label / n, 1.0))])
+    # The hash spread over 0 to 1.
+    place = F.xxhash64("doc_id") / 2.0 ** 64 + 0.5
+    return F.coalesce(place <= shares[F.col("label")], F.lit(False))
+
+
+def fit(docs: DataFrame, order: int, once_per_text: bool = False, **options) -> CharModel | None:
     """Train on all of ``docs`` (``label, text``); None if there is nothing to learn.
 
-    ``max_grams`` bounds the model that every task receives: beyond it, the
-    rarest n-grams are left to the shorter ones.  ``options`` go to
-    ``CharModel``.
+    The model holds every n-gram of the texts, so its size, which every task
+    receives, is bounded by how many documents are passed in.  ``options`` go
+    to ``CharModel``.
     """
-    counts = ngram_counts(docs, order, once_per_text).orderBy(F.desc("n"), "label", "gram").limit(max_grams)
-    table = counts.toPandas()
+    table = ngram_counts(docs, order, once_per_text).toPandas()
     return CharModel(table, order, **options) if len(table) else None

@@ -64,7 +64,7 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of those that are not held out."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")
     labels = _table(spark, source_dir, "labels").select("doc_id", "toxic").where(~held_out())
-    model = toxicity.train(docs.join(labels, "doc_id"))
+    model = toxicity.train(docs, labels)
     scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.toxicity(F.col("text"), model, spark).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 

@@ -10,11 +10,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewhouse.llm.char_models import CharModel, WordCosts, fit
+from reviewhouse.llm.char_models import CharModel, WordCosts, fit, labels_of, sampled
 
 UNKNOWN = "und"
 # Characters of evidence that the confidence counts at most.
 EVIDENCE = 20
+FEW_DOCS = 100
 
 
 @dataclass
@@ -25,18 +26,27 @@ class LanguageModel:
     limits: dict[str, float] = field(default_factory=dict)
 
 
-def train(docs: DataFrame, order: int = 4, calibration_docs: int = 5_000) -> LanguageModel:
-    """Learn languages from all of ``docs`` (``text, lang``) with both values.
+def train(docs: DataFrame, order: int = 4, docs_per_label: int = 200_000, calibration_docs: int = 5_000) -> LanguageModel:
+    """Learn languages from ``docs`` (``doc_id, text, lang``) with both a text and a language.
+
+    At most about ``docs_per_label`` documents of a language are read, chosen
+    by the hash of their id, and all of a rarer one.
 
     The limit for rejection is the cost that 99.5 % of a language's own
-    documents stay below, measured on the ``calibration_docs`` documents with
-    the smallest text hash.
+    documents stay below.  It is measured on documents that the models did not
+    learn from: a tenth of each language, of which ``calibration_docs`` in all
+    are used.  Languages with fewer than ``FEW_DOCS`` documents keep none back
+    and reject nothing.
     """
-    labelled = docs.select(F.col("lang").cast("string").alias("label"), "text").dropna()
-    model = LanguageModel(fit(labelled, order))
+    labelled = docs.select("doc_id", F.col("lang").cast("string").alias("label"), "text").where("text IS NOT NULL")
+    counts = labels_of(labelled)
+    chosen = labelled.where(sampled(counts, docs_per_label))
+    common = [label for label, n in counts.items() if n >= FEW_DOCS]
+    kept_back = F.col("label").isin(common) & (F.pmod(F.xxhash64("text"), F.lit(10)) == 0)
+    model = LanguageModel(fit(chosen.where(~kept_back), order))
     if model.characters:
-        sample = labelled.orderBy(F.xxhash64("text"), "label").limit(calibration_docs)
-        found = identify(sample.withColumnRenamed("label", "doc_id"), model).where("doc_id = lang_pred")
+        sample = chosen.where(kept_back).orderBy(F.xxhash64("text"), "label").limit(calibration_docs)
+        found = identify(sample.select(F.col("label").alias("doc_id"), "text"), model).where("doc_id = lang_pred")
         limits = found.groupBy("lang_pred").agg(F.percentile("cost", 0.995).alias("limit")).collect()
         model.limits = {row["lang_pred"]: row["limit"] for row in limits}
     return model

@@ -11,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewhouse.llm.char_models import CharModel, WordCosts, fit
+from reviewhouse.llm.char_models import CharModel, WordCosts, fit, labels_of, sampled
 
 ORDINARY, TOXIC = "0", "1"
 
@@ -69,15 +69,23 @@ def _fit_weights(found: pd.DataFrame, steps: int = 30) -> np.ndarray:
     return weights
 
 
-def train(docs: DataFrame, order: int = 5, calibration_docs: int = 20_000) -> ToxicityModel:
-    """Learn from all of ``docs`` (``text``, ``toxic`` 0 or 1) with both values.
+def train(
+    docs: DataFrame, labels: DataFrame, order: int = 5, docs_per_label: int = 200_000, calibration_docs: int = 20_000,
+) -> ToxicityModel:
+    """Learn from the ``docs`` (``doc_id, text``) that ``labels`` (``doc_id, toxic``) calls toxic (1) or ordinary (0).
+
+    At most about ``docs_per_label`` documents of each class are read, chosen
+    by the hash of their id.  That bounds the list of ids, so it is broadcast
+    and no text is shuffled.
 
     A tenth of the texts, by their hash, is kept from the character models;
     at most ``calibration_docs`` of these, those with the smallest hash, fit
     the final weights.  Without documents of both classes every score is the
     share of toxic ones, or 0.
     """
-    labelled = docs.select(F.col("toxic").cast("int").cast("string").alias("label"), "text").dropna()
+    classes = labels.select("doc_id", F.col("toxic").cast("int").cast("string").alias("label")).dropna()
+    chosen = classes.where(sampled(labels_of(classes), docs_per_label))
+    labelled = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
     held = F.pmod(F.xxhash64("text"), F.lit(10)) == 0
     characters = fit(labelled.where(~held), order, once_per_text=True, own_from=3, prior=10)
     if characters is None or characters.labels != [ORDINARY, TOXIC]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 import numpy as np
@@ -9,8 +10,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from reviewhouse.llm import jobs, language_id, toxicity
-from reviewhouse.llm.char_models import CharModel
+from reviewhouse.llm import char_models, jobs, language_id, toxicity
+from reviewhouse.llm.char_models import DISCOUNT, CharModel
 
 
 def test_probabilities_sum_to_one():
@@ -47,7 +48,57 @@ def test_odd_texts_and_nothing_learned(spark, documents):
     nothing = language_id.train(docs.limit(0))
     assert {row["lang_pred"] for row in language_id.identify(docs, nothing).collect()} == {"und"}
     for toxic in (0, 1):
-        one_class = toxicity.train(docs.withColumn("toxic", F.lit(toxic)))
+        one_class = toxicity.train(docs, docs.select("doc_id", F.lit(toxic).alias("toxic")).distinct())
         score = toxicity.toxicity(F.col("text"), one_class, spark).alias("found")
         scores = [row["found"] for row in docs.select(score).collect()]
         assert len(scores) == 6 and all(round(score) == toxic for score in scores)
+
+
+def direct_cost(words: list[str], word: str, order: int) -> float:
+    """Interpolated Kneser-Ney cost of a word, by the textbook formula over the plain list of a label's words."""
+    grams = [" " * (order - 1) + w + " " for w in words]
+    grams = [w[i:i + order] for w in grams for i in range(len(w) - order + 1)]
+    characters = {gram[-1] for gram in grams}
+
+    def chance(context: str, character: str) -> float:
+        if len(context) == order - 1:
+            seen = grams  # the longest n-grams count as often as they occur, shorter ones by what they follow
+        else:
+            seen = [gram[-len(context) - 1:] for gram in longer[len(context) + 1]]
+        after = [gram[-1] for gram in seen if gram[:-1] == context]
+        shorter = chance(context[1:], character) if context else 1 / (len(characters) + 1)
+        if not after:
+            return shorter
+        return (max(after.count(character) - DISCOUNT, 0) + DISCOUNT * len(set(after)) * shorter) / len(after)
+
+    longer = {order - 1: set(grams)}
+    for length in range(order - 2, -1, -1):
+        longer[length] = {gram[1:] for gram in longer[length + 1]}
+    padded = " " * (order - 1) + word + " "
+    return -sum(math.log(chance(padded[i:i + order - 1], padded[i + order - 1])) for i in range(len(word) + 1))
+
+
+@pytest.mark.parametrize("order", [2, 4])
+def test_word_costs_equal_the_textbook_formula(spark, order):
+    texts = {"a": "the cat, the hat and the other cat sat", "b": "der hut und die katze, die Katze saß da"}
+    docs = spark.createDataFrame(list(texts.items()), "label string, text string")
+    model = char_models.fit(docs, order)
+    # What no label has seen is shared among the characters of all, so each label is compared in a model of its own.
+    alphabet = {c for text in texts.values() for w in char_models.words_of(text) for c in w + " "}
+    assert model.n_characters == len(alphabet) + 1
+    words = ["the", "katze", "hat", "xyz", "c"]
+    for label, text in texts.items():
+        alone = char_models.fit(docs.where(docs.label == label), order)
+        got = alone.costs(words)[:, 0]
+        assert got == pytest.approx([direct_cost(char_models.words_of(text), w, order) for w in words], rel=1e-5)
+
+
+def test_a_rare_label_keeps_all_its_ngrams(spark):
+    """Sampling thins out only the label with many documents."""
+    rows = [(i, "common", f"wort{'abcdefghij'[i % 10]}") for i in range(2000)] + [(5000 + i, "rare", f"seldom{'xyz'[i]}") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, label string, text string")
+    chosen = docs.where(char_models.sampled(char_models.labels_of(docs), 200))
+    n = {row["label"]: row["count"] for row in chosen.groupBy("label").count().collect()}
+    assert n["rare"] == 3 and 120 < n["common"] < 280
+    grams = {row["gram"] for row in char_models.ngram_counts(chosen.where("label = 'rare'"), 4).collect()}
+    assert grams == {f"   seldom{c} "[i:i + 4] for c in "xyz" for i in range(8)}
