@@ -13,12 +13,14 @@ import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from reviewhouse.llm.batches import WHITE_SPACE, slices_by_size
 from reviewhouse.llm.token_counts import load_tokenizer, read_tokenizer
@@ -26,6 +28,10 @@ from reviewhouse.session import shared_dir
 
 WORD = re.compile(f"[^{WHITE_SPACE}]+")
 KNOWN_WORDS = 1_000_000
+# Punctuation that can end a word, apart from the apostrophe, which some tokenizers join to letters.
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+# Words whose ids show whether a tokenizer ignores case, works on bytes and parts letters from punctuation.
+PROBES = ["The", "tokens,", "\u00c9t\u00e9", "na\u00efve?!", "\u0436\u0443\u043a."]
 # Pieces of one length are numbered in this many independent groups.
 NUMBERING_GROUPS = 256
 
@@ -43,10 +49,70 @@ def id_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def stem_and_marks(word: str) -> tuple[str, str]:
+    """A word's letters in lower case and the punctuation after them; or nothing and nothing, if it is made otherwise.
+
+    Only letters up to the Cyrillic ones count: which signs are letters is
+    settled there in every version of Unicode.
+    """
+    stem = word.rstrip(MARKS)
+    if stem.isascii():
+        return (stem.lower(), word[len(stem):]) if stem.isalpha() else ("", "")
+    # Capital sigma has two small forms, and the dotted capital I becomes a letter and a sign.
+    plain = stem.isalpha() and max(stem) < "\u0500" and "\u03a3" not in stem and "\u0130" not in stem
+    return (stem.lower(), word[len(stem):]) if plain and is_normalized("NFC", stem) else ("", "")
+
+
+class _Stems(dict):
+    """Token ids, as bytes, of lower-case letters, straight from the tokenizer's model."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.model, self.as_bytes = tokenizer.model, ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def __missing__(self, stem: str) -> bytes:
+        text = stem if stem.isascii() else self.as_bytes.pre_tokenize_str(stem)[0][0]
+        ids = self[stem] = id_bytes([token.id for token in self.model.tokenize(text)])
+        return ids
+
+
+class WordIds(dict):
+    """Token ids, as bytes, of words, worked out when a word is first asked for.
+
+    A tokenizer spends most of its time on finding out what a word is made of.
+    Where it ignores case and parts letters from punctuation, as ``PROBES``
+    tell, "The", "the" and "the," share the ids of their letters; other words
+    are encoded as a whole.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer, self.stems, self.marks = tokenizer, _Stems(tokenizer), {"": b""}
+        self.apart = all(self._in_parts(*stem_and_marks(word)) == self._whole(word) for word in PROBES)
+
+    def _whole(self, word: str) -> bytes:
+        return id_bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
+
+    def _in_parts(self, stem: str, marks: str) -> bytes:
+        if marks not in self.marks:
+            self.marks[marks] = self._whole(marks)
+        return self.stems[stem] + self.marks[marks]
+
+    def __missing__(self, word: str) -> bytes:
+        stem, marks = stem_and_marks(word) if self.apart else ("", "")
+        ids = self[word] = self._in_parts(stem, marks) if stem else self._whole(word)
+        return ids
+
+    def shrink(self) -> None:
+        """Forget everything once more than ``KNOWN_WORDS`` words are known."""
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+            self.stems.clear()
+            self.marks = {"": b""}
+
+
 @lru_cache(maxsize=1)
-def word_encoder(tokenizer_text: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    """The tokenizer and the words it has encoded, kept for the next tasks of this Python worker."""
-    return load_tokenizer(tokenizer_text), {}
+def word_ids(tokenizer_text: str) -> WordIds:
+    """The ids of words met so far, kept for the next tasks of this Python worker."""
+    return WordIds(load_tokenizer(tokenizer_text))
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -60,20 +126,15 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     tokenizer_text = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, ids_of = word_encoder(tokenizer_text.value)
+        ids_of = word_ids(tokenizer_text.value)
         end = id_bytes([end_id])
         for frame in frames:
             texts, doc_ids = frame["text"].tolist(), frame["doc_id"].tolist()
             for part in slices_by_size(texts, 2_000_000):
-                words = [words_of(text) for text in texts[part]]
-                if len(ids_of) > KNOWN_WORDS:
-                    ids_of.clear()
-                new = list(set().union(*words) - ids_of.keys())
-                encoded = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                ids_of.update((word, id_bytes(e.ids)) for word, e in zip(new, encoded, strict=True))
+                ids_of.shrink()
                 rows = []
-                for doc_id, own in zip(doc_ids[part], words, strict=True):
-                    ids = b"".join([*map(ids_of.__getitem__, own), end])
+                for doc_id, text in zip(doc_ids[part], texts[part], strict=True):
+                    ids = b"".join(map(ids_of.__getitem__, words_of(text))) + end
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                         body = ids[at:at + 4 * capacity]
                         rows.append((doc_id, piece, at // 4, len(body) // 4, zlib.crc32(body)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from collections import Counter
 
@@ -10,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from reviewhouse.llm.packing import pack, plan_sequences
+from reviewhouse.llm.packing import WordIds, id_bytes, pack, plan_sequences
 from reviewhouse.llm.token_counts import token_counts
 
 # Made-up texts with odd white space, special strings, marks and emoji.
@@ -61,6 +62,18 @@ def test_packing_is_complete_and_gapless(documents, texts, tokenizers_dir):
     assert len(sequences) <= 1.02 * total / 2048 + 1
 
 
+@pytest.mark.parametrize(("name", "apart"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+def test_word_ids_equal_the_library(tokenizers_dir, name, apart):
+    """Made-up words of letters, marks and digits that are easy to take apart wrongly."""
+    tokenizer = Tokenizer.from_file(os.path.join(tokenizers_dir, name))
+    pick, signs = random.Random(1), "aAst\u00e9\u00c9\u00df\u03a3\u03c3\u03c2\u0130\u0131K\u212a\u01c5\u0416\u0436\u0374\ufb01\u0301'\u2019.,!<|>#_-%0\u0661\u00b2\u00bd"
+    words = {"".join(pick.choices(signs, k=pick.randrange(1, 7))) for _ in range(20_000)}
+    words |= {"don't", "DON'T,", "<|endoftext|>", "a<|ENDOFTEXT|>", "x's.", "a'S"}
+    ids_of = WordIds(tokenizer)
+    assert ids_of.apart == apart
+    assert [w for w in words if ids_of[w] != id_bytes(tokenizer.encode(w, add_special_tokens=False).ids)] == []
+
+
 def test_large_pieces_are_matched_in_pairs():
     places = plan_sequences({6: 2, 5: 1, 4: 3}, 10)
     # Both sixes take a four each, the five takes the last four.
