@@ -30,7 +30,7 @@ TREE_NGRAMS = 400_000
 
 def ngram_sets(texts: list[str], words: int) -> Iterator[np.ndarray]:
     """The sorted, distinct n-gram hashes of each text; a shorter text is one n-gram."""
-    for part in slices_by_size(texts, 1_500_000):
+    for part in slices_by_size(texts, 400_000):
         hashes, first = word_hashes(texts[part], lower=True)
         for begin, end in zip(first[:-1], first[1:], strict=True):
             own = hashes[begin:end]

@@ -22,7 +22,7 @@ from reviewhouse.llm.batches import chain_hashes, mix, slices_by_size, word_hash
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Text bytes whose windows one task compares at a time.
-GROUP_BYTES = 10_000_000
+GROUP_BYTES = 5_000_000
 # Text bytes, and the least share of all texts, in which frequent symbols are looked for.
 SAMPLE_BYTES, SAMPLE_SHARE = 20_000_000, 0.01
 
@@ -115,7 +115,7 @@ def frequent_symbols(docs: DataFrame, window: int, n_bytes: int, groups: int) ->
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             texts = frame["text"].tolist()
-            for part in slices_by_size(texts, 1_500_000):
+            for part in slices_by_size(texts, 400_000):
                 words, first = word_hashes(texts[part])
                 begins = np.zeros(len(words) + 1, bool)
                 begins[first] = True
@@ -154,7 +154,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             texts, ids = frame["text"].tolist(), frame["doc_id"].to_numpy(np.int64)
-            for part in slices_by_size(texts, 1_500_000):
+            for part in slices_by_size(texts, 400_000):
                 words, first = word_hashes(texts[part])
                 begins = np.zeros(len(words) + 1, bool)
                 begins[first] = True
