@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 
 from reviewhouse.session import shared_dir
 
+# Characters of names and their parts that a task passes on at a time.
+FRAME_CHARACTERS = 10_000_000
+
 # (rule, verdict); a rule is a host, then the start of a path.
 RULES = (
     ("org/", "allow"),
@@ -59,14 +63,14 @@ def segmenter(counts: dict[str, int], total: int | None = None):
     """
     total = (sum(counts.values()) if total is None else total) + 1
     costs = {word: math.log(total / n) for word, n in counts.items()}
-    longest = max(map(len, costs), default=1)
+    lengths = sorted({len(word) for word in costs})
     unknown = math.log(total) + 1
 
     def split(name: str) -> tuple[str, ...]:
         best = [(0.0, 0)]
         for end in range(1, len(name) + 1):
             options = [(best[end - 1][0] + unknown * 2, end - 1)]
-            for start in range(max(0, end - longest), end):
+            for start in (end - length for length in lengths if length <= end):
                 if (cost := costs.get(name[start:end])) is not None:
                     options.append((best[start][0] + cost, start))
             best.append(min(options))
@@ -98,7 +102,8 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     rows give repeated results and other columns are ignored.
 
     Words and weights stay in tables: a distinct name is split with just the
-    words that it can hold.
+    words that it can hold.  What is looked up by a name, word or address is
+    stored first, so that the rows of a frequent one can be split over tasks.
     """
     shared_dir(pages.sparkSession)
     url = F.col("url")
@@ -106,7 +111,8 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     ruled = parts.select("*", rule.alias("rule"), verdict.alias("_verdict"))
     counts = lexicon(pages).checkpoint()
-    total, longest = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.max(F.length("piece")), F.lit(0))).first()
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    lengths = sorted(row[0] for row in counts.select(F.length("piece")).distinct().collect())
 
     def names_in(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -114,22 +120,36 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
             yield pd.DataFrame(found, columns=["host", "path", "says", "times", "mark", "name"])
 
     def pieces_of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: list[tuple[str, str]] = []
+        characters = 0
         for frame in frames:
             for name in frame["name"]:
-                pieces = {name[i:k] for i in range(len(name)) for k in range(i + 1, min(len(name), i + longest) + 1)}
-                yield pd.DataFrame({"name": name, "piece": sorted(pieces)}, dtype=object)
-
-    @F.udf("array<string>")
-    def split(name, known):
-        words = segmenter({row["piece"]: row["n"] for row in known or ()}, total)(name)
-        return ["0" if word[0].isdigit() else word for word in words]
+                for length in lengths[:bisect_right(lengths, len(name))]:
+                    found += [(name, piece) for piece in {name[i:i + length] for i in range(len(name) - length + 1)}]
+                    characters += (len(name) - length + 1) * (len(name) + length)
+                    if characters > FRAME_CHARACTERS:
+                        yield pd.DataFrame(found, columns=["name", "piece"])
+                        found, characters = [], 0
+        yield pd.DataFrame(found, columns=["name", "piece"], dtype=object)
+
+    def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            words = []
+            for name, pieces, n in zip(frame["name"], frame["pieces"], frame["n"], strict=True):
+                known = {} if pieces is None else dict(zip(pieces, n, strict=True))
+                words.append(["0" if word[0].isdigit() else word for word in segmenter(known, total)(name)])
+            yield pd.DataFrame({"name": frame["name"], "words": words})
 
     addresses = ruled.groupBy("host", "path", F.col("_verdict").alias("says")).agg(F.count("*").alias("times")).checkpoint()
     names = addresses.mapInPandas(names_in, "host string, path string, says string, times long, mark string, name string")
-    distinct = names.select("name").distinct()
+    # A fixed number of partitions, as a name is far smaller than all that it can hold.
+    partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = names.select("name").distinct().repartition(partitions, "name")
     known = distinct.mapInPandas(pieces_of, "name string, piece string").join(counts, "piece").groupBy("name").agg(
         F.collect_list(F.struct("piece", "n")).alias("known"))
-    words = distinct.join(known, "name", "left").select("name", split("name", "known").alias("words"))
+    words = distinct.join(known, "name", "left").select(
+        "name", F.col("known.piece").alias("pieces"), F.col("known.n").alias("n")
+    ).mapInPandas(split, "name string, words array<string>").checkpoint()
     used = names.join(words, "name").select("host", "path", "says", "times", "mark", F.explode("words").alias("word")).select(
         "host", "path", "says", "times", F.concat("mark", "word").alias("word")).checkpoint()
 
@@ -140,7 +160,8 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     # With nothing to learn from, one allowed address is assumed.
     prior = math.log((urls_block + 1) / ((urls_allow or int(not urls_block)) + 1))
     weight = F.log((F.col("block") + 1) / (n_block + n_words + 1)) - F.log((F.col("allow") + 1) / (n_allow + n_words + 1))
-    odds = used.join(learned.select("word", weight.alias("weight")), "word").groupBy("host", "path").agg(F.sum("weight").alias("odds"))
+    weights = learned.select("word", weight.alias("weight")).checkpoint()
+    odds = used.join(weights, "word").groupBy("host", "path").agg(F.sum("weight").alias("odds")).checkpoint()
     own = F.lit(prior) + F.coalesce("odds", F.lit(0.0))
     return ruled.join(odds, ["host", "path"], "left").select(
         "page_id", "host", "path", "rule",

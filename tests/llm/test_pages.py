@@ -5,7 +5,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import itertools
+import math
 import re
+from collections import Counter
 
 import pytest
 
@@ -100,3 +102,51 @@ def test_rare_words_of_a_large_vocabulary_split_names(spark):
     rows = [(i, url, f"{common} {common} zebra braze" if i == 0 else None) for i, url in enumerate(urls)]
     got = {row["page_id"]: row["verdict"] for row in judge_urls(make_pages(spark, rows), rules).collect()}
     assert got == {0: "allow", 1: "allow", 2: "block", 3: "block", 4: "block"}
+
+
+def direct_words(name: str, counts: Counter, total: int) -> list[str]:
+    """The likeliest split of a name, found by trying all of them."""
+    if not name:
+        return []
+    options = []
+    for cuts in itertools.product([False, True], repeat=len(name) - 1):
+        words, start = [], 0
+        for end in [*(i + 1 for i, cut in enumerate(cuts) if cut), len(name)]:
+            words.append(name[start:end])
+            start = end
+        if all(word in counts or len(word) == 1 for word in words):
+            options.append((sum(math.log(total / counts[w]) if w in counts else 2 * math.log(total) + 2 for w in words), words))
+    return ["0" if word[0].isdigit() else word for word in min(options)[1]]
+
+
+def test_learned_verdicts_equal_a_direct_calculation(spark):
+    """Made-up pages: addresses under rules teach the words, the others are judged by them."""
+    html = "<p>red shoes and blue shoes, cheap cars; cheap red cars and news</p>"
+    ruled = {"redshoes.org/": "allow", "news.org/": "allow", "bluenews.org/": "allow", "example.org/es/cheapcars": "block", "x.com/de/cheapshoes1": "block"}
+    others = ["cheapcars.net", "rednews.net", "zzcheap.io/cars", "bluenews.io/red22"]
+    urls = [f"http://{address}" for address in [*ruled, *others]]
+    pages = spark.createDataFrame([(i, url, html) for i, url in enumerate(urls)], "page_id long, url string, html string")
+    counts = Counter({word: n * len(urls) for word, n in Counter(re.findall(r"[a-z]+", html.replace("p>", ">"))).items()})
+    total = sum(counts.values()) + 1
+
+    def words(address: str) -> list[str]:
+        host, _, path = address.partition("/")
+        found = [word for name in re.findall(r"[a-z]+|\d+", host) for word in direct_words(name, counts, total)]
+        return found + ["/" + word for name in re.findall(r"[a-z]+|\d+", path) for word in direct_words(name, counts, total)]
+
+    seen = {says: Counter(w for address, s in ruled.items() if s == says for w in words(address)) for says in ("allow", "block")}
+    known = set(seen["allow"]) | set(seen["block"])
+    size = {says: sum(n.values()) + len(known) + 1 for says, n in seen.items()}
+    got = {row["page_id"]: row for row in judge_urls(pages).collect()}
+    for i, address in enumerate([*ruled, *others]):
+        odds = math.log(3 / 4) + sum(
+            math.log((seen["block"][w] + 1) / size["block"]) - math.log((seen["allow"][w] + 1) / size["allow"]) for w in words(address) if w in known
+        )
+        assert got[i]["block_score"] == pytest.approx(1 / (1 + math.exp(-odds)))
+        assert got[i]["verdict"] == ruled.get(address, "block" if odds > 0 else "allow")
+
+
+def test_very_long_names_of_addresses(spark):
+    """A page may hold a word as long as a name; only parts as long as some word are tried."""
+    pages = spark.createDataFrame([(1, f"http://{'ab' * 2500}.net/", f"<p>{'q' * 1500} ab ba</p>")], "page_id long, url string, html string")
+    assert [row["verdict"] for row in judge_urls(pages).collect()] == ["allow"]
