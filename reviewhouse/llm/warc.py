@@ -17,6 +17,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewhouse.session import shared_dir
+
+# An archive is read back as one value, which cannot be above 2 GB.
+ARCHIVE_BYTES = 1_500_000_000
+HEADER_BYTES = 1_000
+
 GZIP_START = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -73,14 +79,17 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
     largest ``page_id`` are all stored whole, and a NULL ``page_id`` refers to
     an equal page that has one.
 
-    Only digests are grouped, after partial aggregation, so that a payload
-    shared by many pages does not gather anywhere.
+    Only digests are grouped, after partial aggregation, and stored before the
+    join, so that the pages that share a payload can be split over tasks.  An
+    archive holds at most as many records as keep it below ``ARCHIVE_BYTES``.
     """
+    shared_dir(pages.sparkSession)
     html = F.coalesce(F.col("html"), F.lit(""))
+    longest = pages.agg(F.max(F.coalesce(F.octet_length("html"), F.lit(0)) + 3 * F.coalesce(F.octet_length("url"), F.lit(0)))).first()[0] or 0
     keyed = pages.select("page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("_sha1"))
     stored = keyed.where(F.octet_length("html") >= min_revisit_bytes).groupBy("_sha1").agg(
         F.max("page_id").alias("_stored")
-    )
+    ).checkpoint()
     joined = keyed.join(stored, "_sha1", "left").select(
         F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page_id"), "url", "html",
         F.when(~F.col("page_id").eqNullSafe(F.col("_stored")), F.col("_stored").cast("string")).alias("refers_to"),
@@ -98,7 +107,7 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
     # The text writer adds the zero byte that ends each member.
     joined.mapInPandas(members, "value binary").select(F.col("value").cast("string")).write.option(
         "lineSep", "\0"
-    ).text(path)
+    ).option("maxRecordsPerFile", max(1, ARCHIVE_BYTES // (longest + HEADER_BYTES))).text(path)
 
 
 def _member(data: bytes, at: int) -> tuple[bytes, int, str | None]:
