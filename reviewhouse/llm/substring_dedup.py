@@ -23,6 +23,8 @@ from reviewhouse.llm.batches import chain_hashes, mix, slices_by_size, word_hash
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Text bytes whose windows one task compares at a time.
 GROUP_BYTES = 5_000_000
+# Repeated windows that a task remembers.
+KNOWN_WINDOWS = 500_000
 # Text bytes, and the least share of all texts, in which frequent symbols are looked for.
 SAMPLE_BYTES, SAMPLE_SHARE = 20_000_000, 0.01
 
@@ -103,6 +105,43 @@ def _repeats(doc: np.ndarray, key: np.ndarray) -> np.ndarray:
     return out
 
 
+class _Passages:
+    """Windows that a task has met in several documents, with the smallest of these.
+
+    They spare it from sending a common passage again with every slice of text.
+    Once there are more than ``KNOWN_WINDOWS``, it starts anew, which only means
+    that more is sent.
+    """
+
+    def __init__(self) -> None:
+        self.keys, self.docs = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def repeats(self, doc: np.ndarray, key: np.ndarray) -> np.ndarray:
+        """Whether a smaller document, here or earlier, has the same key."""
+        if not len(key):
+            return np.zeros(0, bool)
+        found = _repeats(doc, key)
+        if len(self.keys):
+            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            known = self.keys[at] == key
+            found |= known & (self.docs[at] < doc)
+            np.minimum.at(self.docs, at[known], doc[known])
+        else:
+            known = np.zeros(len(key), bool)
+        shared = np.unique(key[found & ~known])
+        if len(shared):
+            at = np.minimum(np.searchsorted(shared, key), len(shared) - 1)
+            own = shared[at] == key
+            least = np.full(len(shared), np.iinfo(np.int64).max)
+            np.minimum.at(least, at[own], doc[own])
+            if len(self.keys) + len(shared) > KNOWN_WINDOWS:
+                self.keys, self.docs = shared, least
+            else:
+                place = np.searchsorted(self.keys, shared)
+                self.keys, self.docs = np.insert(self.keys, place, shared), np.insert(self.docs, place, least)
+        return found
+
+
 def frequent_symbols(docs: DataFrame, window: int, n_bytes: int, groups: int) -> np.ndarray:
     """Symbols that could draw the windows of several of ``groups`` equal groups to themselves.
 
@@ -142,8 +181,8 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     Tasks settle repeats among their own documents first and send on only the
     first document's windows, so that a passage that a third of all documents
     share does not gather anywhere.  Windows meet by a symbol that is not
-    frequent, or else by their own hash.  A window is sent as 40 bits of its hash
-    beside its 64-bit symbol.
+    frequent, or else by their own hash.  A window is sent as 40 bits of a second
+    hash beside those 64 bits.
     """
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1, n_bytes // GROUP_BYTES)
@@ -152,6 +191,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     fields = [("doc", np.int64), ("text_check", np.uint32), ("start", np.int32), ("n", np.int32), ("symbol", np.uint64)]
 
     def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        passages = _Passages()
         for frame in frames:
             texts, ids = frame["text"].tolist(), frame["doc_id"].to_numpy(np.int64)
             for part in slices_by_size(texts, 400_000):
@@ -159,14 +199,14 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
                 begins = np.zeros(len(words) + 1, bool)
                 begins[first] = True
                 symbol = window_symbols(words, begins[:-1], window, frequent)
-                hashes = chain_hashes(words, window)
+                hashes, second = chain_hashes(words, window), chain_hashes(words ^ np.uint64(1), window)
                 owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
                 at = np.flatnonzero(owner[:len(hashes)] == owner[window - 1:])
-                symbol, hashes, owner = symbol[at], hashes[at], owner[at]
+                symbol, hashes, second, owner = symbol[at], hashes[at], second[at], owner[at]
                 symbol = np.where(symbol == 0, hashes, symbol)
                 doc, start = ids[part][owner], at - first[owner]
                 check = np.array([zlib.crc32(t.encode("utf-8", "replace")) for t in texts[part]], np.uint32)[owner]
-                settled = _repeats(doc, hashes)
+                settled = passages.repeats(doc, hashes)
                 rows = []
                 for known in (True, False):
                     own = np.flatnonzero(settled == known)
@@ -176,7 +216,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
                     # Settled repeats only pass through; any group will do.
                     group = (doc if known else symbol)[head].astype(np.uint64) % np.uint64(groups)
                     order = np.argsort(group, kind="stable")
-                    low = (hashes[own] & np.uint64((1 << 40) - 1)).view(np.uint8).reshape(-1, 8)[:, :5]
+                    low = (second[own] & np.uint64((1 << 40) - 1)).view(np.uint8).reshape(-1, 8)[:, :5]
                     for these in np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if len(order) else []:
                         values = (doc[head], check[head], start[head], n, symbol[head])
                         packed = [v[these].astype(t).tobytes() for v, (_, t) in zip(values, fields, strict=True)]

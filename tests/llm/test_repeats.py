@@ -151,6 +151,21 @@ def test_passages_equal_brute_force(documents, window):
     assert got == want
 
 
+def test_common_passages_are_settled_within_a_task(monkeypatch):
+    """Only a key's smallest document has to be sent on, and it always is."""
+    monkeypatch.setattr(substring_dedup, "KNOWN_WINDOWS", 40)
+    rng, passages = np.random.default_rng(4), substring_dedup._Passages()
+    seen, sent = {}, 0
+    for _ in range(200):
+        doc, key = rng.integers(0, 1000, 30), rng.integers(0, 45, 30).astype(np.uint64)
+        settled = passages.repeats(doc, key)
+        for d, k in zip(doc.tolist(), key.tolist()):
+            seen.setdefault(k, set()).add(d)
+        assert all(d > min(seen[k]) for d, k in zip(doc[settled].tolist(), key[settled].tolist()))
+        sent += (~settled).sum()
+    assert sent < 200 * 30 / 2
+
+
 def test_a_frequent_word_does_not_gather_windows(documents, monkeypatch, tmp_path):
     # The word with the least hash would draw every window that holds it.
     candidates = [f"the{i}" for i in range(500)]
