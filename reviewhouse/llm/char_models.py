@@ -20,7 +20,7 @@ from reviewhouse.llm.batches import slices_by_size, span_hashes
 
 WORD = re.compile(r"[^\W\d_]+")
 DISCOUNT = 0.75
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 200_000
 
 
 def words_of(text: str) -> list[str]:

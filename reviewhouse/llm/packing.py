@@ -12,7 +12,6 @@ import struct
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from functools import lru_cache
 from unicodedata import is_normalized
 
 import numpy as np
@@ -27,7 +26,7 @@ from reviewhouse.llm.token_counts import load_tokenizer, read_tokenizer
 from reviewhouse.session import shared_dir
 
 WORD = re.compile(f"[^{WHITE_SPACE}]+")
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 400_000
 # Punctuation that can end a word, apart from the apostrophe, which some tokenizers join to letters.
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 # Words whose ids show whether a tokenizer ignores case, works on bytes and parts letters from punctuation.
@@ -109,24 +108,18 @@ class WordIds(dict):
             self.marks = {"": b""}
 
 
-@lru_cache(maxsize=1)
-def word_ids(tokenizer_text: str) -> WordIds:
-    """The ids of words met so far, kept for the next tasks of this Python worker."""
-    return WordIds(load_tokenizer(tokenizer_text))
-
-
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenize every whole text, end it with ``end_id`` and cut it at ``capacity``.
 
     The tokenizer must drop white space, so that words can be encoded apart:
-    each distinct word is encoded once per Python worker, as long as it
-    is among the last ``KNOWN_WORDS``.  One row per piece: ``doc_id,
+    each distinct word is encoded once per task, as long as it is among the
+    last ``KNOWN_WORDS``.  One row per piece: ``doc_id,
     piece, start, length, ids_crc32``.
     """
     tokenizer_text = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids_of = word_ids(tokenizer_text.value)
+        ids_of = WordIds(load_tokenizer(tokenizer_text.value))
         end = id_bytes([end_id])
         for frame in frames:
             texts, doc_ids = frame["text"].tolist(), frame["doc_id"].tolist()
