@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from reviewhouse.operators.constraints import conform
 from reviewhouse.plans import (
-    activity, business_facts, dimensions, fact_refresh, insights, keyphrases, opening_hours, ratings, user_facts, warehouse,
+    activity, business_facts, coordination, dimensions, fact_refresh, insights, keyphrases, opening_hours, ratings, spellings,
+    user_facts, warehouse,
 )
 from reviewhouse.schemas import REVIEW_KEYWORDS, REVIEWS, TABLE_SCHEMAS
 from reviewhouse.session import new_work_dir, shared_dir
@@ -383,6 +384,19 @@ def business_facts_from_text(spark: SparkSession, folder: str) -> DataFrame:
     return business_facts.business_facts(attached, _location(spark, folder))
 
 
+def location_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every location with the main spelling of its city."""
+    shared_dir(spark)
+    business = _raw(spark, folder, "raw_business")
+    geolocation = dimensions.geolocation_dimension(business).checkpoint()
+    return spellings.location_spellings(geolocation, dimensions.business_location(business, geolocation))
+
+
+def coordinated_reviewers(spark: SparkSession, folder: str) -> DataFrame:
+    """Users who keep reviewing the same businesses at about the same time as others."""
+    return coordination.coordinated_reviewers(_reviews(spark, folder))
+
+
 # --- sources, sinks and loads -----------------------------------------------------------------
 
 def tip_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Every stream reads files as they land in a folder, processes each
 micro-batch with ``foreachBatch`` and commits the result to the table store
-with the stream's checkpoint and the batch id as token.  Spark records the files of each batch in the
+with the stream's id and the batch number as token.  Spark records the files of each batch in the
 checkpoint before running it, so after a stop the restarted query replays
 an unfinished batch with the same id and the same files; the store skips
 ids it already committed.  Together that gives exactly-once tables without
@@ -11,8 +11,6 @@ any manual clean-up.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,9 +43,12 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) ->
     return writer.start()
 
 
-def _token(checkpoint: str, batch_id: int) -> str:
-    """A batch's identity: batch numbers start anew with every checkpoint."""
-    stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+def _token(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """A batch's identity: the id that Spark keeps in the stream's checkpoint, and the batch number.
+
+    Batch numbers start anew with every checkpoint, also with a new one at the same path.
+    """
+    stream = spark.read.schema("id string").json(f"{checkpoint.rstrip('/')}/metadata").first().id
     return f"stream-{stream}-batch-{batch_id:012d}"
 
 
@@ -76,7 +77,7 @@ def daily_checkins_stream(
     stream = read_landing(spark, landing, RAW_CHECKIN)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incremental.add_checkin_batch(store, table, batch, _token(checkpoint, batch_id))
+        incremental.add_checkin_batch(store, table, batch, _token(spark, checkpoint, batch_id))
 
     return _start(stream, merge, checkpoint, available_now)
 
@@ -112,7 +113,7 @@ def business_year_stream(
     fresh = reviews.dropDuplicates(["review_id"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        token = _token(checkpoint, batch_id)
+        token = _token(spark, checkpoint, batch_id)
         if _replayed(store, table, batch, token):
             return
         partials = batch.groupBy("business_id", F.year("date").alias("year")).agg(
@@ -146,7 +147,7 @@ def review_landing_stream(
     fresh = read_landing(spark, landing, RAW_REVIEW).dropDuplicates(["review_id"])
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        token = _token(checkpoint, batch_id)
+        token = _token(spark, checkpoint, batch_id)
         if not _replayed(store, table, batch, token):
             store.append(table, conform(batch, REVIEWS), token=token)
 
@@ -166,7 +167,7 @@ def clean_tips_stream(
     stream = read_landing(spark, landing, RAW_TIP)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        token = _token(checkpoint, batch_id)
+        token = _token(spark, checkpoint, batch_id)
         kept = activity.kept_tips(batch, business_location).select(*activity.RAW_TIP_COLUMNS)
         keyed = occurrence_keys(kept, activity.RAW_TIP_COLUMNS, "tip_id", salt=F.lit(token))
         typed = keyed.select(
@@ -193,7 +194,7 @@ def keyphrase_stream(
     texts = read_landing(spark, landing, REVIEW_TEXT).dropDuplicates(["review_id"])
 
     def extract(batch: DataFrame, batch_id: int) -> None:
-        token = _token(checkpoint, batch_id)
+        token = _token(spark, checkpoint, batch_id)
         if _replayed(store, table, batch, token):
             return
         # The extraction reads the batch more than once; keeping it cached

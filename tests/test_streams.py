@@ -93,3 +93,15 @@ def test_business_year_stream_counts_each_review_once_across_a_replay(spark, tmp
     streams.business_year_stream(spark, landing, store, checkpoint).awaitTermination()
     got = {(r.business_id, r.year): (r.review_count, r.stars) for r in streams.review_partials_table(store).collect()}
     assert got == {("b1", 2020): (2, 5.0), ("b1", 2021): (1, 3.0), ("b2", 2021): (1, 2.0)}
+
+
+def test_a_new_checkpoint_at_an_old_path_is_a_new_stream(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"), fresh=True)
+    date = dt.datetime(2020, 1, 1)
+    checkpoint = tmp_path / "checkpoint"
+    for i in range(2):
+        landing = str(tmp_path / f"landing{i}")
+        _land(spark, [[(f"r{i}", "u1", "b1", date, 5, 0, 0, 0)]], RAW_REVIEW, landing, 0)
+        streams.review_landing_stream(spark, landing, store, str(checkpoint)).awaitTermination()
+        checkpoint.rename(tmp_path / f"old{i}")
+    assert sorted(r.review_id for r in store.read("reviews").collect()) == ["r0", "r1"]
