@@ -158,6 +158,11 @@ def business_top_words(spark: SparkSession, folder: str) -> DataFrame:
     return business_facts.business_top_words(business_word_counts(spark, folder))
 
 
+def business_top_words_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifteen most frequent words of each located business-year, estimated in bounded memory."""
+    return business_facts.business_top_words_approx(_attached(spark, folder), _location(spark, folder))
+
+
 def business_facts_table(spark: SparkSession, folder: str) -> DataFrame:
     """The business_facts table: review count, mean rating and top keywords per located business-year."""
     return business_facts.business_facts(_attached(spark, folder), _location(spark, folder))

@@ -174,6 +174,26 @@ SELECT business_id, year, rank, word, word_count FROM (
 """
 
 
+def business_top_words_approx(attached: DataFrame, business_location: DataFrame, tracked: int = 10_000) -> DataFrame:
+    """The fifteen most frequent words of each located business-year, estimated in bounded memory.
+
+    Words are those of ``business_word_counts`` without the empty one.  Each
+    group keeps a sketch of at most ``tracked`` words instead of a row for every
+    word, also while tasks combine their parts.  Counts are exact for groups
+    with fewer than three quarters of that many words; beyond it they may be too high, by
+    no more than about 3.5 / ``tracked`` of the group's word occurrences.  Which of several equally frequent
+    words come last is left to the sketch.
+    """
+    words = _phrase_words(_dated(attached)).where(F.col("word") != "")
+    top = words.groupBy(*GROUP).agg(F.expr(f"approx_top_k(word, {TOP_WORDS}, {tracked})").alias("top"))
+    ordered = F.expr("array_sort(top, (a, b) -> CASE WHEN a.count != b.count THEN int(sign(b.count - a.count)) "
+                     "WHEN a.item < b.item THEN -1 ELSE 1 END)")
+    ranked = top.join(business_location.select("business_id"), "business_id", "left_semi")
+    return ranked.select(*GROUP, F.posexplode(ordered).alias("at", "entry")).select(
+        *GROUP, (F.col("at") + 1).alias("rank"), F.col("entry.item").alias("word"), F.col("entry.count").alias("word_count")
+    )
+
+
 def _facts(dated: DataFrame, business_location: DataFrame, top_words: DataFrame, default: Column) -> DataFrame:
     measures = _measures(dated).join(business_location, "business_id")
     keywords = ordered_array(top_words, GROUP, "rank", "word", "keywords")
