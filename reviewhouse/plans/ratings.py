@@ -75,19 +75,15 @@ def fair_ratings(reviews: DataFrame, tolerance: float = 1e-5, max_rounds: int =
         pull = _seen_by_reviewers(moved.select("user_id", "business_id", "n", "value"), "value")
         change = weight * F.col("step") - F.col("pull")
         sums = Observation()
-        # What the next residual comes to follows from these sums, so a round is one job.
         applied = state.join(pull, "business_id").withColumn("change", change).drop("pull").observe(
-            sums, F.sum(F.col("step") * F.col("change")).alias("energy"),
-            F.sum(F.col("residual") * F.col("change")).alias("cross"), F.sum(F.col("change") ** 2).alias("square"),
-            F.sum(F.col("residual") * F.col("change") / weight).alias("scaled_cross"),
-            F.sum(F.col("change") ** 2 / weight).alias("scaled_square"),
+            sums, F.sum(F.col("step") * F.col("change")).alias("energy")
         )
         applied = stored(applied, f"round-{rounds}")
-        s = sums.get
-        length = scaled / s["energy"]
-        squared = max(squared - 2 * length * s["cross"] + length ** 2 * s["square"], 0.0)
-        rescaled = max(scaled - 2 * length * s["scaled_cross"] + length ** 2 * s["scaled_square"], 0.0)
+        length = scaled / sums.get["energy"]
         residual = F.col("residual") - length * F.col("change")
+        # Added up anew from the stored rows: a sum carried on from round to round keeps the
+        # rounding errors of the large first ones, and with many businesses never gets small.
+        squared, rescaled = applied.agg(F.sum(residual ** 2), F.sum(residual ** 2 / weight)).first()
         state = applied.select(
             "business_id", "n", "stars", (F.col("quality") + length * F.col("step")).alias("quality"), residual.alias("residual"),
             (residual / weight + rescaled / scaled * F.col("step")).alias("step"),

@@ -52,6 +52,13 @@ def test_fair_ratings_equal_the_direct_solution(spark, data_root, data_set):
         assert got[business_id].fair_stars == pytest.approx(fair, rel=1e-4)
 
 
+def test_fair_ratings_settle_far_below_the_first_error(spark):
+    draw = random.Random(5)
+    rows = reviews(spark, [(str(i), f"u{draw.randrange(40)}", f"b{draw.randrange(15)}", DAY, draw.randint(1, 5)) for i in range(600)])
+    got = {r.business_id: r.fair_stars for r in ratings.fair_ratings(rows, tolerance=1e-11, max_rounds=40).collect()}
+    assert got == pytest.approx(solved(rows.collect()), abs=1e-10)
+
+
 def test_fair_ratings_of_equal_or_no_reviews(spark):
     same = reviews(spark, [(str(i), f"u{i % 3}", f"b{i % 2}", None, 4) for i in range(9)])
     assert {(r.mean_stars, r.fair_stars) for r in ratings.fair_ratings(same).collect()} == {(4.0, 4.0)}
