@@ -1,8 +1,9 @@
 """File sources and sinks: JSON Lines, JSON arrays and CSV.
 
 Readers take a declared schema, so no inference pass runs over the data.
-JSON arrays and multi-line CSV cannot be split inside a file, so their
-readers spread the rows over the cluster right after the scan; writers
+Multi-line CSV, and JSON arrays without a line for each element, cannot be
+split inside a file, so their readers spread the rows over the cluster right
+after the scan; writers
 produce one file per partition so both sides stay parallel.
 """
 
@@ -73,17 +74,38 @@ def write_json_array(df: DataFrame, path: str, single_file: bool = False) -> Non
     framed.write.mode("errorifexists").text(path)
 
 
+def _elements_by_line(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The elements of JSON arrays in which no element reaches over a line's end, else None.
+
+    JSON has no line breaks inside strings, so if every line holds whole
+    objects only, these are the elements.
+    """
+    # Read up to the first object only: the array may be one very long line.
+    start = spark.read.option("lineSep", "{").text(path).first()
+    if start is None or "\n" not in start["value"]:
+        return None
+    line = F.btrim("value", F.lit(" \t\r,"))
+    lines = spark.read.text(path).select(line.alias("line")).where("line NOT IN ('', '[', ']')")
+    elements = F.from_json(F.concat(F.lit("["), "line", F.lit("]")), T.ArrayType(schema))
+    whole = F.col("line").startswith("{") & F.col("line").endswith("}") & elements.isNotNull()
+    return lines.select(F.inline(elements)) if lines.where(~whole).isEmpty() else None
+
+
 def read_json_array(
     spark: SparkSession, path: str, schema: T.StructType, partitions: int | None = None
 ) -> DataFrame:
     """Files that each hold one JSON array, one row per element.
 
-    A whole-file array is parsed by one task per file; the rows are then
-    spread by round-robin repartitioning so later work runs in parallel.
+    Arrays whose elements each stay within a line, as ``write_json_array``
+    makes them, are read in parallel pieces.  Any other array is parsed by one
+    task per file.  Rows that come from few tasks are spread by round-robin
+    repartitioning, so later work runs in parallel.
     """
-    rows = spark.read.schema(schema).option("multiLine", "true").json(path)
+    rows = _elements_by_line(spark, path, schema)
+    if rows is None:
+        rows = spark.read.schema(schema).option("multiLine", "true").json(path)
     target = partitions or spark.sparkContext.defaultParallelism
-    return rows.repartition(target)
+    return rows if not partitions and rows.rdd.getNumPartitions() >= target else rows.repartition(target)
 
 
 def detect_json_layout(spark: SparkSession, path: str) -> str:

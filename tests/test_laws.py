@@ -176,6 +176,20 @@ def test_json_array_round_trip(spark, tmp_path, single_file):
     assert sorted((r.review_id, r.keywords) for r in back.collect()) == sorted(rows, key=lambda r: r[0])
 
 
+def test_one_json_array_is_read_in_pieces(spark, tmp_path):
+    rows = [(f"r{i}", f'{{"a"}}, [\n{i}]\u2028' * 20) for i in range(500)]
+    path = str(tmp_path / "array")
+    files.write_json_array(spark.createDataFrame(rows, REVIEW_TEXT), path, single_file=True)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        back = files.read_json_array(spark, path, REVIEW_TEXT)
+        assert back.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
+        assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_store_replaces_appends_and_skips_replayed_tokens(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
     a = spark.createDataFrame([(1,), (2,)], "x int")
