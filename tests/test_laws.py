@@ -190,6 +190,18 @@ def test_one_json_array_is_read_in_pieces(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+@pytest.mark.parametrize("text", [
+    '[{"review_id": "a", "text": "x"}, {"review_id": "b", "text": null}]',
+    '[\n  {\n    "review_id": "a",\n    "text": "x"\n  },\n  {"review_id": "b"}\n]\n',
+    '[\n{"review_id": "a", "text": "x", "more": [{"review_id": "c"}\n,{"review_id": "d"}]}\n,{"review_id": "b"}]',
+    '[\n{"review_id": "a", "text": "x"}, {"review_id": "b"}\n]',
+])
+def test_json_arrays_in_any_layout(spark, tmp_path, text):
+    (tmp_path / "array.json").write_text(text)
+    back = files.read_json_array(spark, str(tmp_path / "array.json"), REVIEW_TEXT)
+    assert sorted(tuple(r) for r in back.collect()) == [("a", "x"), ("b", None)]
+
+
 def test_store_replaces_appends_and_skips_replayed_tokens(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
     a = spark.createDataFrame([(1,), (2,)], "x int")
