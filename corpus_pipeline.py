@@ -25,9 +25,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the first document of each group whose five-word n-grams are 80 % alike."""
     groups = ngram_join.near_duplicates(docs, words=5, percent=80)
-    kept = groups.where("doc_id IS NULL OR doc_id = component_id").select(F.col("doc_id").alias("kept_id"))
-    first = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    return first.dropDuplicates(["doc_id", "text"])
+    # Joined by equal ids, texts are already dealt by doc_id when repeated rows are dropped, and move once.
+    kept = docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return kept.dropDuplicates(["doc_id", "text"]).union(docs.where("doc_id IS NULL").dropDuplicates(["text"]))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -261,8 +261,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     ).checkpoint()
     same = ["n_ngrams", "digest", "digest2"]
     firsts = filed.where("n_ngrams > 0 AND doc_id IS NOT NULL").groupBy(same).agg(F.min("doc_id").alias("first"))
-    sets = filed.join(firsts.withColumnRenamed("first", "doc_id"), [*same, "doc_id"], "left_semi").dropDuplicates(["doc_id"])
-    steps = sets.select("doc_id", F.posexplode("paths").alias("tree", "path"))
+    # The paths are long: they move once, when it is known whose are needed.
+    sets = filed.select("doc_id", *same).join(
+        firsts.withColumnRenamed("first", "doc_id"), [*same, "doc_id"], "left_semi"
+    ).dropDuplicates(["doc_id"]).checkpoint()
+    steps = filed.join(sets, [*same, "doc_id"], "left_semi").select("doc_id", F.posexplode("paths").alias("tree", "path"))
     meeting = steps.groupBy("tree", "path").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
     blocks = components(steps.join(meeting, ["tree", "path"]).select(F.col("doc_id").alias("a"), "b"))
 

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from reviewhouse.llm import substring_dedup
 from reviewhouse.llm.batches import word_hashes
 from reviewhouse.operators.components import components
@@ -196,3 +197,17 @@ def test_rows_and_columns_stay(documents):
     assert out.columns == docs.columns
     assert sorted(map(str, (r["text"] for r in out.collect()))) == sorted(map(str, [text, "end", "other\ttext", text, None]))
     assert remove_repeats(docs.limit(0)).count() == 0 and near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_pipeline_moves_texts_by_id_only(spark):
+    docs = spark.createDataFrame(
+        [(1, "a b c d e f"), (1, "a b c d e f"), (2, "A b c d e f"), (None, "x"), (None, "x")], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert not re.search(r"hashpartitioning\(doc_id#\d+L?, text", plan)
+        assert {tuple(r) for r in kept.collect()} == {(1, "a b c d e f"), (None, "x")} and kept.count() == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
