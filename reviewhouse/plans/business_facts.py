@@ -194,26 +194,60 @@ def business_top_words_approx(attached: DataFrame, business_location: DataFrame,
     )
 
 
-def _facts(dated: DataFrame, business_location: DataFrame, top_words: DataFrame, default: Column) -> DataFrame:
-    measures = _measures(dated).join(business_location, "business_id")
-    keywords = ordered_array(top_words, GROUP, "rank", "word", "keywords")
-    return measures.join(keywords, GROUP, "left").select(
-        "business_id", "geolocation_id", "year", "review_count", "stars",
-        F.coalesce(F.col("keywords"), default).alias("keywords"),
+def _facts(attached: DataFrame, business_location: DataFrame, counted: Column, default: Column) -> DataFrame:
+    """Measures and top words of each located business-year, in one pass over the attached reviews.
+
+    Reviews are joined with their phrases once, as measures and words are
+    counted together: each review and each of its phrases becomes a row, a
+    review with a NULL phrase and, in turn, a NULL word, whose row carries the
+    measures of its business-year.  ``counted`` says which ``word`` counts.
+    """
+    own = ["review_count", "stars_total", "stars_n"]
+    is_review = F.col("place") == 0
+    phrases = (
+        _dated(attached)
+        .select(*GROUP, "stars", F.posexplode(F.concat(F.array(F.lit(None).cast("string")), "keywords")).alias("place", "phrase"))
+        .where(is_review | F.col("phrase").isNotNull())
+        .groupBy(*GROUP, "phrase").agg(
+            F.count(F.when(is_review, 1)).alias("review_count"),
+            F.sum(F.when(is_review, F.col("stars"))).alias("stars_total"),
+            F.count(F.when(is_review, F.col("stars"))).alias("stars_n"),
+        )
+    )
+    words = phrases.select(*GROUP, *own, F.explode_outer(F.split("phrase", " ", -1)).alias("word"))
+    counts = words.where(F.col("word").isNull() | counted).groupBy(*GROUP, "word").agg(
+        F.count(F.lit(1)).alias("word_count"), *[F.max(c).alias(c) for c in own]
+    )
+    # The NULL word comes first.
+    order = [F.col("word").isNotNull().asc(), F.col("word_count").desc(), F.col("word").asc()]
+    top = top_k_per_group(counts, GROUP, order, TOP_WORDS + 1)
+    ranked = F.array_sort(F.collect_list(F.when(F.col("word").isNotNull(), F.struct("rank", "word"))))
+    facts = top.groupBy(*GROUP).agg(
+        *[F.max(F.when(F.col("word").isNull(), F.col(c))).alias(c) for c in own], ranked["word"].alias("keywords")
+    )
+    return facts.join(business_location, "business_id").select(
+        "business_id", "geolocation_id", "year", "review_count", F.try_divide("stars_total", "stars_n").alias("stars"),
+        F.when(F.size("keywords") > 0, F.col("keywords")).otherwise(default).alias("keywords"),
     )
 
 
-def business_facts(attached: DataFrame, business_location: DataFrame) -> DataFrame:
+def business_facts(attached: DataFrame, business_location: DataFrame, whole: bool = True) -> DataFrame:
     """The business_facts table: one row per located business and review year.
 
     keywords lists the group's top fifteen words in rank order; a group with
-    no phrase gets [''] (its one empty word).
+    no phrase gets [''] (its one empty word).  ``whole=False`` gives the same
+    table for readers of a few columns: measures and keywords are planned
+    apart, so that Spark leaves out what is not read.
     """
+    no_phrase = F.array(F.lit(""))
+    if whole:
+        return _facts(attached, business_location, F.lit(True), no_phrase)
     dated = _dated(attached)
-    # A group without phrases has exactly one word, the empty one, so its
-    # list is the [''] default of the join; only real words are counted.
     counts = _phrase_words(dated).groupBy(*GROUP, "word").agg(F.count(F.lit(1)).alias("word_count"))
-    return _facts(dated, business_location, business_top_words(counts), F.array(F.lit("")))
+    keywords = ordered_array(business_top_words(counts), GROUP, "rank", "word", "keywords")
+    return _measures(dated).join(business_location, "business_id").join(keywords, GROUP, "left").select(
+        "business_id", "geolocation_id", "year", "review_count", "stars", F.coalesce("keywords", no_phrase).alias("keywords")
+    )
 
 
 BUSINESS_FACTS_SQL = f"""
@@ -235,12 +269,7 @@ def business_facts_drop_empty(attached: DataFrame, business_location: DataFrame)
     A business-year whose phrases give no non-empty word keeps its row with
     keywords [].
     """
-    dated = _dated(attached)
-    counts = (
-        _phrase_words(dated).where(F.col("word") != "")
-        .groupBy(*GROUP, "word").agg(F.count(F.lit(1)).alias("word_count"))
-    )
-    return _facts(dated, business_location, business_top_words(counts), _no_words())
+    return _facts(attached, business_location, F.col("word") != "", _no_words())
 
 
 BUSINESS_FACTS_DROP_EMPTY_SQL = f"""

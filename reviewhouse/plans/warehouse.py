@@ -133,13 +133,20 @@ def event_tables(raw: RawInputs, location: DataFrame, loadable: bool, key_tips:
 
 
 def fact_tables(
-    reviews: DataFrame, tips: DataFrame, users: DataFrame, keywords: DataFrame, location: DataFrame, loadable: bool
+    reviews: DataFrame, tips: DataFrame, users: DataFrame, keywords: DataFrame, location: DataFrame, loadable: bool,
+    whole: bool = True,
 ) -> dict[str, DataFrame]:
-    """The yearly facts, from the tables that they summarise."""
+    """The yearly facts, from the tables that they summarise.
+
+    With ``whole`` they are planned to be written.  Otherwise they are planned
+    for checks, of which Spark then computes the keys only.
+    """
     attached = business_facts.review_keywords_attached(reviews, keywords)
-    by_user = user_facts.users_facts(users, user_facts.user_review_year(reviews), user_facts.user_tip_year(tips))
+    # Counting distinct businesses would else move the reviews of a user twice.
+    of_users = reviews.repartition("user_id") if whole else reviews
+    by_user = user_facts.users_facts(users, user_facts.user_review_year(of_users), user_facts.user_tip_year(tips))
     return {
-        "business_facts": business_facts.business_facts(attached, location),
+        "business_facts": business_facts.business_facts(attached, location, whole),
         "users_facts": user_facts.users_facts_loadable(by_user) if loadable else by_user,
     }
 
@@ -155,7 +162,7 @@ def build_tables(raw: RawInputs, loadable: bool = False, key_tips: bool = True)
     tables |= event_tables(raw, location, loadable, key_tips)
     tips = activity.typed_kept_tips(raw.tip, location)
     keywords = raw.keywords if raw.keywords is not None else keyphrases.extract_keyphrases(raw.text)
-    return tables | fact_tables(tables["reviews"], tips, tables["users"], keywords, location, loadable)
+    return tables | fact_tables(tables["reviews"], tips, tables["users"], keywords, location, loadable, whole=False)
 
 
 def table_key_violations(tables: dict[str, DataFrame]) -> DataFrame:

@@ -7,6 +7,8 @@ import re
 import pytest
 
 from reviewhouse import jobs
+from reviewhouse.plans import activity, dimensions, incremental, warehouse
+from reviewhouse.sources.store import TableStore
 
 BATCH_JOBS = [
     "business_dimension", "geolocation_dimension", "business_location", "user_dimension", "review_extract",
@@ -50,12 +52,36 @@ def test_scans_read_only_needed_columns_with_filters_pushed(spark, small_dir):
     assert "raw_review.parquet], PartitionFilters: [], PushedFilters: [IsNotNull(review_id)], ReadSchema: struct<review_id:string>" in plan
 
 
-def test_the_busiest_business_is_spread_before_locations_join(spark, small_dir):
-    """Phrases and words are counted on (business, year, phrase), not on the business alone."""
+def _plan_without_broadcasts(spark, make) -> str:
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = jobs.business_facts_table(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        return make()._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_the_busiest_business_is_spread_before_locations_join(spark, small_dir):
+    """Phrases and words are counted on (business, year, phrase), not on the business alone."""
+    plan = _plan_without_broadcasts(spark, lambda: jobs.business_facts_table(spark, small_dir))
     assert re.search(r"hashpartitioning\(business_id#\w+, year#\w+, phrase#\w+", plan)
+
+
+def test_business_facts_join_reviews_and_phrases_once(spark, small_dir):
+    plan = _plan_without_broadcasts(spark, lambda: jobs.business_facts_table(spark, small_dir))
+    assert len(re.findall(r"hashpartitioning\(review_id#\w+, \d+\)", plan)) == 2
+
+
+def test_stored_user_facts_do_not_move_reviews_by_business(spark, small_dir):
+    raw = warehouse.RawInputs.from_folder(spark, small_dir)
+    location = dimensions.business_location(raw.business, dimensions.geolocation_dimension(raw.business))
+    tips, reviews = activity.typed_kept_tips(raw.tip, location), activity.review_extract(raw.review)
+    facts = warehouse.fact_tables(reviews, tips, raw.user, raw.keywords, location, loadable=True)["users_facts"]
+    plan = _plan_without_broadcasts(spark, lambda: facts)
+    assert not re.search(r"hashpartitioning\(user_id#\w+, \w+#\w+, business_id", plan)
+
+
+def test_reviews_in_a_single_version_are_read_as_stored(spark, small_dir, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"), fresh=True)
+    incremental.upsert_reviews(store, "reviews", jobs.review_extract(spark, small_dir))
+    assert "Exchange" not in _plan(incremental.read_reviews(store))
