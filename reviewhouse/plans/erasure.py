@@ -36,7 +36,10 @@ def erase_users(store: TableStore, requests: DataFrame, review_keywords: DataFra
     }
     facts = read_facts(store, "business_facts")
     found = [rows.join(erased, "user_id", "left_semi") for rows in tables.values()]
-    touched = found[1].select("business_id", F.year("date").alias("year")).dropna().distinct()
+    # Stored, because three later steps read it.
+    touched = store.staged_rows(store.stage(
+        "touched_business_years", found[1].select("business_id", F.year("date").alias("year")).dropna().distinct()
+    ))
 
     kept = {
         name: store.stage(name, conform(rows.join(erased, "user_id", "left_anti"), TABLE_SCHEMAS[name]))

@@ -21,7 +21,12 @@ from reviewhouse.sources.store import TableStore
 
 
 def read_reviews(store: TableStore, table: str = "reviews") -> DataFrame:
-    """The stored reviews: for each review id, the row of the latest delivery."""
+    """The stored reviews: for each review id, the row of the latest delivery.
+
+    A single version holds every id once and is read as it is.
+    """
+    if not store.pending(table):
+        return conform(store.read(table), REVIEWS)
     versioned = store.read_with_versions(table)
     latest = versioned.groupBy("review_id").agg(
         F.max_by(F.struct(*[c for c in REVIEWS.fieldNames() if c != "review_id"]), "commit_version").alias("row")
