@@ -71,3 +71,12 @@ def test_reviewers_equal_a_comparison_of_all_users(spark):
             expected[user] = (min(group), len(group), len(linked[user]))
     assert expected
     assert reviewer_groups(spark, visits) == expected
+
+
+def test_candidate_pairs_hold_numbers_instead_of_ids(spark, monkeypatch):
+    rows = [(f"{user}{i}", user, f"b{i}", dt.datetime(2020, 12, 1), 5, 0, 0, 0) for user in "uv" for i in range(3)]
+    reviews = spark.createDataFrame(rows, RAW_REVIEW)
+    stored, checkpoint = [], type(reviews).checkpoint
+    monkeypatch.setattr(type(reviews), "checkpoint", lambda df, *args: stored.append(dict(df.dtypes)) or checkpoint(df, *args))
+    assert [tuple(r) for r in coordination.meeting_pairs(reviews).collect()] == [("u", "v", 3)]
+    assert {columns["a"] for columns in stored if "a" in columns} == {"bigint"}
