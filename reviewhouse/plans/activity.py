@@ -52,9 +52,14 @@ SELECT DISTINCT review_id, user_id, business_id, date, stars, cool, funny, usefu
 def checkin_tokens(raw_checkin: DataFrame) -> DataFrame:
     """One row per packed check-in token: split on every comma, leading spaces removed.
 
-    A NULL list gives no rows and an empty list one empty token.
+    A NULL list gives no rows and an empty list one empty token.  The lists
+    are dealt out before they are unpacked: one piece of a file can hold so
+    many check-ins that a single task would count most of the table.
     """
-    return raw_checkin.select(
+    dealt = raw_checkin.select(
+        "business_id", "date", F.monotonically_increasing_id().alias("_list")
+    ).repartition("_list")
+    return dealt.select(
         "business_id", F.explode(F.split(F.col("date"), ",")).alias("token")
     ).select("business_id", F.ltrim(F.col("token")).alias("token"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from reviewhouse.functions.parsing import parse_datetime, parse_whole_number
 from reviewhouse.functions.text import word_count
@@ -208,3 +209,17 @@ def test_csv_keeps_a_lone_nul_character(spark, tmp_path):
     rows = [("\x00", "a"), ("", "b"), (None, "c")]
     files.write_csv(spark.createDataFrame(rows, "x string, y string"), str(tmp_path / "csv"))
     assert sorted(map(tuple, files.read_csv(spark, str(tmp_path / "csv"), ["x", "y"]).collect()), key=lambda r: r[1]) == rows
+
+
+def test_packed_checkins_of_one_file_piece_are_unpacked_by_many_tasks(spark):
+    lists = [(f"b{i}", "2020-01-01 10:00:00, 2020-01-02 11:00:00") for i in range(64)]
+    packed = spark.createDataFrame(lists, RAW_CHECKIN).coalesce(1)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        tasks = activity.checkin_tokens(packed).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.set(coalesce, before)
+    assert sum(t["count"] for t in tasks) == 128
+    assert max(t["count"] for t in tasks) < 100
