@@ -8,19 +8,22 @@ n-gram hashes, that tasks use to price words under every label at once.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewhouse.llm.batches import slices_by_size, span_hashes
+from reviewhouse.llm.batches import mix, slices_by_size, span_hashes
 
 WORD = re.compile(r"[^\W\d_]+")
 DISCOUNT = 0.75
 KNOWN_WORDS = 200_000
+_BASE = np.uint64(0x9E3779B97F4A7C55)
 
 
 def words_of(text: str) -> list[str]:
@@ -64,10 +67,22 @@ def ngram_counts(docs: DataFrame, order: int, once_per_text: bool = False) -> Da
     )
 
 
-def _hashes(grams: Iterable[str], length: int) -> np.ndarray:
-    codes = np.frombuffer("".join(grams).encode("utf-32-le", "surrogatepass"), "<u4")
-    starts = np.arange(0, len(codes), length) if length else np.zeros(0, int)
-    return span_hashes(codes, starts, starts + length)
+def _codes(texts: Iterable[str]) -> np.ndarray:
+    """The code points of some texts, one after another."""
+    return np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), "<u4")
+
+
+def _row_hashes(grams: np.ndarray) -> np.ndarray:
+    """A hash for every row of codes; rows without any have hash 0."""
+    n, length = grams.shape
+    starts = np.arange(n) * length
+    return span_hashes(grams.ravel(), starts, starts + length) if length else np.zeros(n, np.uint64)
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``wanted`` stand in sorted ``keys``, and whether they do."""
+    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return place, keys[place] == wanted
 
 
 class CharModel:
@@ -87,6 +102,7 @@ class CharModel:
         table = counts.pivot(index="gram", columns="label", values="n").reindex(columns=self.labels).fillna(0)
         self.n_characters = len({gram[-1] for gram in table.index}) + 1
         self.levels = []
+        steps = []
         for length in range(order, 0, -1):
             contexts, context = np.unique([gram[:-1] for gram in table.index], return_inverse=True)
             n = table.to_numpy(float)
@@ -97,63 +113,96 @@ class CharModel:
             seen = np.maximum(total, 1) + prior
             share = np.maximum(n - DISCOUNT, 0) / seen[context]
             rest = np.where(total > 0, (DISCOUNT * kinds + prior) / seen, 1.0)
-            keys, context_keys = _hashes(table.index, length), _hashes(contexts, length - 1)
-            if length == 1:
-                context_keys = np.zeros(1, np.uint64)
+            keys = _row_hashes(_codes(table.index).reshape(-1, length))
+            context_keys = _row_hashes(_codes(contexts).reshape(len(contexts), length - 1))
             by_key, by_context = np.argsort(keys), np.argsort(context_keys)
-            self.levels.append((keys[by_key], share[by_key].astype(np.float32),
-                                context_keys[by_context], rest[by_context].astype(np.float32)))
+            share, rest = share.astype(np.float32), rest.astype(np.float32)
+            steps.append((table.index, share, rest[context], by_key))
+            self.levels.append((keys[by_key], context_keys[by_context], rest[by_context]))
             follows = (table > 0).groupby([gram[1:] for gram in table.index]).sum()
             if length - 1 < own_from:
                 shared = (table > 0).any(axis=1).groupby([gram[1:] for gram in table.index]).sum()
                 follows = pd.DataFrame({label: shared for label in self.labels})
             table = follows
         self.levels.reverse()
+        # An n-gram's probability builds on that of the n-gram without its first character.
+        chance, shorter = np.full((1, len(self.labels)), 1 / self.n_characters), pd.Index([""])
+        for length, (grams, share, rest, by_key) in enumerate(reversed(steps)):
+            chance = chance[shorter.get_indexer([gram[1:] for gram in grams])] * rest + share
+            shorter = grams
+            self.levels[length] = (*self.levels[length], chance[by_key])
 
     def costs(self, words: list[str]) -> np.ndarray:
         """Each word's cost under each label; the end of the word counts as a character."""
-        if not words:
+        return self.costs_of(_codes(words), np.fromiter(map(len, words), np.int64, len(words)))
+
+    def costs_of(self, letters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Costs of the words that ``letters`` holds one after another, each of ``lengths`` characters.
+
+        A character costs the same wherever it follows the same characters, so
+        each distinct n-gram is priced once.
+        """
+        if not len(lengths):
             return np.zeros((0, len(self.labels)))
-        blank = " " * (self.order - 1)
-        codes = np.frombuffer("".join(f"{blank}{w} " for w in words).encode("utf-32-le", "surrogatepass"), "<u4")
-        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-        first = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-        at = np.arange(sizes.sum()) + np.repeat(np.arange(1, len(words) + 1) * (self.order - 1), sizes)
-        chance = np.full((len(at), len(self.labels)), 1 / self.n_characters)
-        for length, (keys, share, context_keys, rest) in enumerate(self.levels, 1):
-            context = span_hashes(codes, at + 1 - length, at) if length > 1 else np.zeros(len(at), np.uint64)
-            place = np.minimum(np.searchsorted(context_keys, context), len(context_keys) - 1)
-            known = np.flatnonzero(context_keys[place] == context)
-            chance[known] *= rest[place[known]]
-            gram = span_hashes(codes, at + 1 - length, at + 1)
-            place = np.minimum(np.searchsorted(keys, gram), len(keys) - 1)
-            known = np.flatnonzero(keys[place] == gram)
-            chance[known] += share[place[known]]
-        return np.add.reduceat(-np.log(chance), first)
-
-
-class WordCosts:
-    """Prices the words of texts, each distinct word once per task."""
-
-    def __init__(self, model: CharModel) -> None:
-        self.model = model
-        self._clear()
-
-    def _clear(self) -> None:
-        self.index: dict[str, int] = {}
-        self.costs = np.zeros((0, len(self.model.labels)), np.float32)
-
-    def texts(self, texts: list[str]) -> Iterator[tuple[list[str], np.ndarray]]:
-        """For every text its words and their costs under each label."""
-        for part in slices_by_size(texts, 2_000_000):
-            words = [words_of(text) for text in texts[part]]
-            if len(self.index) > KNOWN_WORDS:
-                self._clear()
-            new = list(set().union(*words) - self.index.keys())
-            self.index.update(zip(new, range(len(self.index), len(self.index) + len(new)), strict=True))
-            self.costs = np.concatenate([self.costs, self.model.costs(new).astype(np.float32)])
-            for own in words:
-                yield own, self.costs[np.fromiter(map(self.index.__getitem__, own), np.int64, len(own))]
+        sizes = lengths + 1
+        first = np.cumsum(sizes) - sizes
+        # The blank that ends a word is the first of those before the next one.
+        gap = max(self.order - 1, 1)
+        at = np.arange(sizes.sum()) + np.repeat(gap + (gap - 1) * np.arange(len(sizes)), sizes)
+        codes = np.full(at[-1] + 1, ord(" "), np.uint32)
+        inside = np.ones(len(at), bool)
+        inside[first + lengths] = False
+        codes[at[inside]] = letters
+        keys = np.zeros(len(codes), np.uint64)
+        for back in range(self.order):
+            keys[back:] = keys[back:] * _BASE + codes[:len(codes) - back]
+        place, distinct = pd.factorize(mix(keys[at]))
+        example = np.empty(len(distinct), np.int64)
+        example[place] = at
+        grams = codes[example[:, None] + np.arange(1 - self.order, 1)]
+        return np.add.reduceat(-np.log(self._chances(grams))[place], first)
+
+    def _chances(self, grams: np.ndarray) -> np.ndarray:
+        """The probability under each label of the last character of every n-gram, a row of codes each.
+
+        It is stored for the n-grams that were seen; others go by the longest
+        end of theirs that was.
+        """
+        chance = np.full((len(grams), len(self.labels)), 1 / self.n_characters)
+        left, unseen = np.arange(len(grams)), []
+        for length in range(self.order, 0, -1):
+            keys, _, _, seen = self.levels[length - 1]
+            place, known = _find(keys, _row_hashes(grams[left, self.order - length:]))
+            chance[left[known]] = seen[place[known]]
+            left = left[~known]
+            unseen.append(left)
+        for length, left in enumerate(reversed(unseen), 1):
+            _, context_keys, rest, _ = self.levels[length - 1]
+            place, known = _find(context_keys, _row_hashes(grams[left, self.order - length:-1]))
+            chance[left[known]] *= rest[place[known]]
+        return chance
+
+
+@cache
+def _in_words() -> np.ndarray:
+    """Whether each code point can be part of a word."""
+    found = np.zeros(sys.maxunicode + 1, bool)
+    found[_codes(WORD.findall("".join(map(chr, range(len(found))))))] = True
+    return found
+
+
+def word_costs(model: CharModel, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For every text the sizes of its words, their ends included, and their costs under each label."""
+    for part in slices_by_size(texts, 500_000):
+        lower = [f"{text.lower()} " for text in texts[part]]
+        codes = _codes(lower)
+        inside = _in_words()[codes]
+        edges = np.flatnonzero(np.diff(inside, prepend=False))
+        starts, lengths = edges[0::2], edges[1::2] - edges[0::2]
+        costs = model.costs_of(codes[inside], lengths).astype(np.float32)
+        last = np.searchsorted(starts, np.cumsum(np.fromiter(map(len, lower), np.int64, len(lower))))
+        for begin, end in zip([0, *last[:-1]], last, strict=True):
+            yield lengths[begin:end] + 1, costs[begin:end]
 
 
 def labels_of(rows: DataFrame) -> dict[str, int]:

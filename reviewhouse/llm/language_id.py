@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewhouse.llm.char_models import CharModel, WordCosts, fit, labels_of, sampled
+from reviewhouse.llm.char_models import CharModel, fit, labels_of, sampled, word_costs
 
 UNKNOWN = "und"
 # Characters of evidence that the confidence counts at most.
@@ -66,14 +66,14 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = shared.value
-        pricing = WordCosts(model.characters) if model.characters else None
         for frame in frames:
-            rows = []
-            for words, costs in pricing.texts(frame["text"].tolist()) if pricing else [([], None)] * len(frame):
-                if not any(character.isalpha() for word in words for character in word):
+            texts, rows = frame["text"].tolist(), []
+            priced = word_costs(model.characters, texts) if model.characters else [(None, None)] * len(texts)
+            for text, (sizes, costs) in zip(texts, priced, strict=True):
+                if sizes is None or not any(map(str.isalpha, text)):
                     rows.append((UNKNOWN, 0.0, None, False))
                     continue
-                n = sum(map(len, words)) + len(words)
+                n = int(sizes.sum())
                 mean = costs.sum(axis=0, dtype=float) / n
                 best = int(mean.argmin())
                 lang = model.characters.labels[best]

@@ -11,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewhouse.llm.char_models import CharModel, WordCosts, fit, labels_of, sampled
+from reviewhouse.llm.char_models import CharModel, fit, labels_of, sampled, word_costs
 
 ORDINARY, TOXIC = "0", "1"
 
@@ -27,20 +27,19 @@ class ToxicityModel:
 EVIDENCE = ["whole", "worst", "three", "size"]
 
 
-def evidence(words: list[str], costs: np.ndarray) -> tuple[float, float, float, float]:
-    """How much better the toxic model explains a text than the ordinary one.
+def evidence(sizes: np.ndarray, costs: np.ndarray) -> tuple[float, float, float, float]:
+    """How much better the toxic model explains a text than the ordinary one, from its words' sizes and costs.
 
     Differences of log-likelihoods: per character, of the whole text and of
     its most toxic word; and in sum, of its three most toxic words.  Last
     comes the logarithm of the text's length, as long texts hold more words
     that look toxic by chance.
     """
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
     gain = np.append((costs[:, 0] - costs[:, 1]).astype(float), [0.0] * 3)
-    per_character = gain[:len(words)] / sizes
+    per_character = gain[:len(sizes)] / sizes
     return (
-        gain.sum() / max(sizes.sum(), 1), max(per_character, default=0.0), np.partition(gain, -3)[-3:].sum(),
-        np.log1p(len(words)),
+        gain.sum() / max(sizes.sum(), 1), per_character.max() if len(sizes) else 0.0, np.partition(gain, -3)[-3:].sum(),
+        np.log1p(len(sizes)),
     )
 
 
@@ -49,9 +48,8 @@ def _evidence(text: Column, characters: Broadcast) -> Column:
 
     @F.pandas_udf(", ".join(f"{name} double" for name in EVIDENCE))
     def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        pricing = WordCosts(characters.value)
         for texts in batches:
-            rows = [evidence(words, costs) for words, costs in pricing.texts(texts.tolist())]
+            rows = [evidence(sizes, costs) for sizes, costs in word_costs(characters.value, texts.tolist())]
             yield pd.DataFrame(rows, columns=EVIDENCE)
 
     return weigh(F.coalesce(text, F.lit("")))

@@ -93,6 +93,24 @@ def test_word_costs_equal_the_textbook_formula(spark, order):
         assert got == pytest.approx([direct_cost(char_models.words_of(text), w, order) for w in words], rel=1e-5)
 
 
+def test_texts_are_priced_by_distinct_ngrams(monkeypatch):
+    """Whatever the number of different words, a text costs no more look-ups than it has different n-grams."""
+    model = CharModel(pd.DataFrame({"label": "a", "gram": ["  x", " xy", "xy ", "  y"], "n": [3, 3, 3, 1]}), 3)
+    words = ["".join("xyz"[n // 3 ** i % 3] for i in range(8)) for n in range(3 ** 8)]
+    alone = np.concatenate([model.costs([word]) for word in words[:50]])
+    looked_up = []
+    chances = model._chances
+    monkeypatch.setattr(model, "_chances", lambda grams: looked_up.append(len(grams)) or chances(grams))
+    # Made-up texts; separators and letter case make no difference.
+    texts = [" ".join(words), "", "½x, XY_y4!", "123 !?", "-".join(words[:50]).upper()]
+    found = list(char_models.word_costs(model, texts))
+    assert sum(looked_up) <= 4 ** 3 + 4
+    assert [len(sizes) for sizes, _ in found] == [len(char_models.words_of(text)) for text in texts]
+    assert found[2][0].tolist() == [3, 3, 2] and found[0][0].tolist() == [9] * len(words)
+    for _, costs in (found[0], found[4]):
+        assert costs[:50] == pytest.approx(alone, rel=1e-6)
+
+
 def test_a_rare_label_keeps_all_its_ngrams(spark):
     """Sampling thins out only the label with many documents."""
     rows = [(i, "common", f"wort{'abcdefghij'[i % 10]}") for i in range(2000)] + [(5000 + i, "rare", f"seldom{'xyz'[i]}") for i in range(3)]
