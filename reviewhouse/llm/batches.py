@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Unicode white space, the characters that no tokenizer joins to a word.
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -25,6 +28,18 @@ def slices_by_size(texts: Sequence[str], max_chars: int) -> Iterator[slice]:
         yield slice(start, len(texts))
 
 
+def few_at_a_time(texts: pa.Array, n_bytes: int = 1_000_000) -> Iterator[list[str]]:
+    """The texts of an Arrow array as lists of Python strings, of about ``n_bytes`` each or one text.
+
+    Strings can take several times the memory of the array, so a task that
+    needs each text once should not hold them all.
+    """
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    edges = np.flatnonzero(np.diff(np.cumsum(sizes) // n_bytes, prepend=-1, append=-1))
+    for start, end in pairwise(edges.tolist()):
+        yield texts.slice(start, end - start).to_pylist()
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly over all 64 bits (the splitmix64 finalizer)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -15,6 +15,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,30 +40,34 @@ def ngram_counts(docs: DataFrame, order: int, once_per_text: bool = False) -> Da
     """
     blank = " " * (order - 1)
 
-    def grams(counts: dict[str, Counter]) -> pd.DataFrame:
-        rows = []
+    def grams(counts: dict[str, Counter]) -> pa.RecordBatch:
+        labels, found_grams, numbers = [], [], []
         for label, words in counts.items():
             found: Counter = Counter()
             for word, n in words.items():
                 padded = f"{blank}{word} "
                 for i in range(len(word) + 1):
                     found[padded[i:i + order]] += n
-            rows += [(label, gram, n) for gram, n in found.items()]
+            labels += [label] * len(found)
+            found_grams += found.keys()
+            numbers += found.values()
         counts.clear()
-        return pd.DataFrame(rows, columns=["label", "gram", "n"])
+        columns = [pa.array(labels, pa.string()), pa.array(found_grams, pa.string()), pa.array(numbers, pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["label", "gram", "n"])
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, Counter] = defaultdict(Counter)
-        for frame in frames:
-            for label, text in zip(frame["label"], frame["text"], strict=True):
-                words = words_of(text)
+        for batch in batches:
+            for label, text in zip(batch["label"].to_pylist(), batch["text"], strict=True):
+                # One text at a time becomes a Python string.
+                words = words_of(text.as_py())
                 counts[label].update(set(words) if once_per_text else words)
                 if len(counts[label]) > KNOWN_WORDS:
                     yield grams(counts)
         yield grams(counts)
 
     rows = docs.select("label", "text").dropna()
-    return rows.mapInPandas(count, "label string, gram string, n long").groupBy("label", "gram").agg(
+    return rows.mapInArrow(count, "label string, gram string, n long").groupBy("label", "gram").agg(
         F.sum("n").alias("n")
     )
 

@@ -7,10 +7,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewhouse.llm.batches import few_at_a_time
 from reviewhouse.llm.char_models import CharModel, fit, labels_of, sampled, word_costs
 
 ORDINARY, TOXIC = "0", "1"
@@ -46,11 +48,13 @@ def evidence(sizes: np.ndarray, costs: np.ndarray) -> tuple[float, float, float,
 def _evidence(text: Column, characters: Broadcast) -> Column:
     """The evidence of a text column as a struct."""
 
-    @F.pandas_udf(", ".join(f"{name} double" for name in EVIDENCE))
-    def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf(", ".join(f"{name} double" for name in EVIDENCE))
+    def weigh(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            rows = [evidence(sizes, costs) for sizes, costs in word_costs(characters.value, texts.tolist())]
-            yield pd.DataFrame(rows, columns=EVIDENCE)
+            priced = (found for part in few_at_a_time(texts) for found in word_costs(characters.value, part))
+            rows = [evidence(sizes, costs) for sizes, costs in priced]
+            columns = np.array(rows, float).reshape(-1, len(EVIDENCE)).T
+            yield pa.StructArray.from_arrays([pa.array(column) for column in columns], EVIDENCE)
 
     return weigh(F.coalesce(text, F.lit("")))
 

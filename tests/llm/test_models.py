@@ -7,10 +7,12 @@ import os
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from reviewhouse.llm import char_models, jobs, language_id, toxicity
+from reviewhouse.llm.batches import few_at_a_time
 from reviewhouse.llm.char_models import DISCOUNT, CharModel
 
 
@@ -111,6 +113,15 @@ def test_texts_are_priced_by_distinct_ngrams(monkeypatch):
         assert costs[:50] == pytest.approx(alone, rel=1e-6)
 
 
+def test_few_texts_of_a_batch_are_strings_at_once():
+    texts = [None if i == 5 else f"text {i}" for i in range(250)] + ["long" * 100, "", "end"]
+    parts = list(few_at_a_time(pa.array(texts), n_bytes=100))
+    # The first text of a part may reach over the limit before it.
+    assert all(len(part) <= 20 and sum(len(text or "") for text in part[1:]) <= 100 for part in parts)
+    assert [text for part in parts for text in part] == texts
+    assert list(few_at_a_time(pa.array([], pa.string()))) == []
+
+
 def test_a_rare_label_keeps_all_its_ngrams(spark):
     """Sampling thins out only the label with many documents."""
     rows = [(i, "common", f"wort{'abcdefghij'[i % 10]}") for i in range(2000)] + [(5000 + i, "rare", f"seldom{'xyz'[i]}") for i in range(3)]
